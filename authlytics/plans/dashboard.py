@@ -343,3 +343,60 @@ FILTER_CATALOG_SQL = f"""{ES}
 SELECT DISTINCT 'merchant' AS kind, merchant_id AS value, merchant_name AS label FROM es
 UNION SELECT DISTINCT 'auth_status', auth_status, NULL FROM es
 UNION SELECT DISTINCT 'decline_code', decline_code, NULL FROM es WHERE decline_code IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- event-level latency
+
+def percentile_timeseries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 60,
+                          bucket_minutes: int = 1, env=None) -> DataFrame:
+    return search.percentile_timeseries(_es(spark, data_dir, as_of), as_of, minutes, bucket_minutes, env)
+
+
+PERCENTILE_TIMESERIES_SQL = f"""{ES}
+SELECT date_trunc('minute', event_ts) AS bucket_start, count(*) AS events,
+  quantile_cont(auth_latency_ms, 0.95) AS p95_latency_ms, quantile_cont(auth_latency_ms, 0.99) AS p99_latency_ms
+FROM es WHERE event_ts >= {A} - INTERVAL 60 MINUTE GROUP BY 1 ORDER BY 1"""
+
+
+def compare_p95(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None) -> DataFrame:
+    return search.compare_p95(_es(spark, data_dir, as_of), as_of, minutes, env)
+
+
+ES_CUR = f"event_ts >= {A} - INTERVAL 15 MINUTE"
+ES_PREV = f"event_ts >= {A} - INTERVAL 30 MINUTE AND event_ts < {A} - INTERVAL 15 MINUTE"
+COMPARE_P95_SQL = f"""{ES},
+p AS (SELECT quantile_cont(auth_latency_ms, 0.95) FILTER (WHERE {ES_CUR}) AS current_p95,
+      quantile_cont(auth_latency_ms, 0.95) FILTER (WHERE {ES_PREV}) AS prev_p95 FROM es)
+SELECT current_p95, prev_p95, current_p95 - prev_p95 AS delta FROM p"""
+
+
+def top_decline_codes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
+                      top_n: int = 5) -> DataFrame:
+    return search.top_decline_codes(_es(spark, data_dir, as_of), as_of, minutes, env, top_n)
+
+
+TOP_DECLINE_CODES_SQL = f"""{ES},
+g AS (SELECT decline_code, count(*) FILTER (WHERE {ES_CUR}) AS current_count,
+      count(*) FILTER (WHERE {ES_PREV}) AS prev_count FROM es WHERE decline_code IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY current_count DESC, decline_code ASC) AS INTEGER) AS rank, decline_code,
+  current_count, prev_count, current_count - prev_count AS delta
+FROM g WHERE current_count > 0 ORDER BY current_count DESC, decline_code ASC LIMIT 5"""
+
+
+def compare_mode_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15,
+                        env=None) -> DataFrame:
+    raw = raw_table(spark, data_dir)
+    return search.compare_mode_report(serving.minute_metrics(raw, as_of), serving.event_search(raw, as_of), as_of,
+                                      minutes, env)
+
+
+COMPARE_MODE_REPORT_SQL = f"""WITH k AS ({KPI_SUMMARY_SQL}), p AS ({COMPARE_P95_SQL}),
+m AS (
+  SELECT 'approval_rate' AS metric, current_approval_rate AS current, prev_approval_rate AS previous FROM k
+  UNION ALL SELECT 'decline_rate', current_decline_rate, prev_decline_rate FROM k
+  UNION ALL SELECT 'avg_latency_ms', current_avg_latency_ms, prev_avg_latency_ms FROM k
+  UNION ALL SELECT 'events', CAST(current_events AS DOUBLE), CAST(prev_events AS DOUBLE) FROM k
+  UNION ALL SELECT 'p95_latency_ms', current_p95, prev_p95 FROM p),
+d AS (SELECT *, current - previous AS delta FROM m)
+SELECT metric, current, previous, delta,
+  {_judgement_sql("'events', 'approval_rate'", "abs(delta) <= 0.01")} AS judgement FROM d"""
