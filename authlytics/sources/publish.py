@@ -66,8 +66,7 @@ def write_version(
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(version_path(root, version, name))
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/v{version}/{MARKER}")
-    fs.create(marker, True).close()
+    mark_published(spark, root, version)
     return version
 
 
@@ -85,3 +84,24 @@ def drop_versions(spark: SparkSession, root: str, versions: list[str]) -> None:
     for version in versions:
         fs, path = _fs(spark, f"{root.rstrip('/')}/v{version}")
         fs.delete(path, True)
+
+
+def mark_published(spark: SparkSession, root: str, version: str) -> None:
+    """Publish a version whose tables were written under :func:`version_path`."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/v{version}/{MARKER}")
+    fs.create(marker, True).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` in the ``column=value`` folders directly under ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))

@@ -48,11 +48,13 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("auth_latency_ms", T.IntegerType()),
 ])
 
+MAP_TYPE = T.MapType(T.StringType(), T.StringType())
+
 RAW_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("source_topic", T.StringType()),
     T.StructField("source_partition", T.IntegerType()),
     T.StructField("source_offset", T.LongType()),
-    T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("headers", MAP_TYPE),
     T.StructField("payload", T.StringType()),
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])

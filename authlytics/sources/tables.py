@@ -65,3 +65,30 @@ def clustered(df: DataFrame, cluster_by: list[str], partitions: int | None = Non
     """
     parted = df.repartitionByRange(partitions, *cluster_by) if partitions else df.repartitionByRange(*cluster_by)
     return parted.sortWithinPartitions(*cluster_by)
+
+
+# Sub-partition of the raw table naming the run or micro-batch that landed the rows.
+INGEST_BATCH = "ingest_batch"
+
+
+def land_batch(df: DataFrame, path: str, batch_label: str) -> bool:
+    """Write one ingest batch into a table partitioned by event date and batch label.
+
+    Dynamic partition overwrite replaces only this label's partitions, so a
+    micro-batch that is retried after a failure rewrites its own rows instead
+    of landing them twice, and other batches are untouched.  Returns False,
+    writing nothing, for an empty batch.
+    """
+    if df.isEmpty():
+        return False
+    out = df.withColumn(INGEST_BATCH, F.lit(batch_label))
+    if "event_ts" in df.columns and EVENT_DATE not in df.columns:
+        out = out.withColumn(EVENT_DATE, F.to_date("event_ts"))
+    keys = [EVENT_DATE, INGEST_BATCH] if EVENT_DATE in out.columns else [INGEST_BATCH]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+    return True
+
+
+def read_landed(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table written by :func:`land_batch`, with its partition columns."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
