@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from authlytics.functions.time import minus, ntz, to_datetime
 from authlytics.operators import serving
-from authlytics.operators.dedup import landing_order
+from authlytics.operators.dedup import landing_order, latest_copy
 from authlytics.sources import publish as P
 from authlytics.sources.schemas import EVENT_FIELDS, RAW_SCHEMA
 
@@ -37,11 +37,18 @@ KEEP_VERSIONS = 3
 
 
 def prune_state(rows: DataFrame, horizon_start) -> DataFrame:
-    """Drop copies behind the horizon and copies dominated by a later-landed copy."""
+    """Drop copies behind the horizon and copies dominated by a later-landed copy.
+
+    Copies sharing an event time are reduced to the latest one first, with a
+    top-1 per key that Spark also applies before the shuffle, so even an event
+    redelivered millions of times reaches the domination window as one row
+    per distinct event time.
+    """
     later = Window.partitionBy("env", "event_id").orderBy(*landing_order()).rowsBetween(
         Window.unboundedPreceding, -1)
     latest_later_ts = F.max("event_ts").over(later)
-    return (rows.filter(F.col("event_ts") >= ntz(horizon_start))
+    inside = rows.filter(F.col("event_ts") >= ntz(horizon_start))
+    return (latest_copy(inside, keys=("env", "event_id", "event_ts"))
             .withColumn("_later_ts", latest_later_ts)
             .filter(F.col("_later_ts").isNull() | (F.col("_later_ts") < F.col("event_ts")))
             .drop("_later_ts"))
