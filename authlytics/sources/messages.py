@@ -46,11 +46,19 @@ def converted(field: str, text: Column) -> Column:
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add ``_fields`` (each field as text), the typed ``_event`` and the sorted ``reasons``."""
+    """Add ``_fields`` (each field as text), the typed ``_event`` and the sorted ``reasons``.
+
+    The JSON is parsed once per message: the parse result comes out of a
+    one-element ``explode``, which the optimizer does not inline into the
+    many expressions that read its fields (it would otherwise re-parse the
+    text for each of them).
+    """
     is_object = F.json_object_keys("value").isNotNull()
-    fields = F.from_json("value", _TEXT_SCHEMA)
-    parsed = messages.withColumn("_is_object", is_object).withColumn(
-        "_fields", F.when(F.col("_is_object"), fields))
+    parse_once = F.explode(F.array(F.struct(
+        is_object.alias("is_object"), F.from_json("value", _TEXT_SCHEMA).alias("fields"))))
+    parsed = messages.select("*", parse_once.alias("_parse")).select(
+        "*", F.col("_parse.is_object").alias("_is_object"),
+        F.when(F.col("_parse.is_object"), F.col("_parse.fields")).alias("_fields")).drop("_parse")
     text = {f: F.col("_fields")[f] for f in EVENT_FIELDS}
     typed = {f: converted(f, text[f]) for f in EVENT_FIELDS}
     problems = []
