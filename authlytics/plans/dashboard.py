@@ -154,14 +154,15 @@ DECLINE_BREAKDOWN_SQL = _breakdown_sql()
 
 
 def rank_breakdown(spark: SparkSession, data_dir: str, dimension: str = "merchant_id", as_of=DEFAULT_AS_OF,
-                   minutes: float = 15, env=None, top_n: int = 20, by: str = "decline_rate",
+                   minutes: float = 15, env=None, top_n: int = 20, by: str = "events",
                    ascending: bool = False) -> DataFrame:
+    """The breakdown's rows re-sorted by ``by``; the dashboard table sorts by events until a user picks."""
     rows = decline_breakdown(spark, data_dir, dimension, as_of, minutes, env, top_n)
     return live.rank_breakdown(rows, by, ascending)
 
 
 RANK_BREAKDOWN_SQL = f"""WITH b AS ({DECLINE_BREAKDOWN_SQL})
-SELECT CAST(row_number() OVER (ORDER BY coalesce(decline_rate, 0) DESC, dimension_value ASC) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY coalesce(events, 0) DESC, dimension_value ASC) AS INTEGER) AS rank,
   dimension_value, events, decline_rate, avg_latency_ms, events_delta, decline_rate_delta, latency_delta FROM b"""
 
 

@@ -164,10 +164,11 @@ def data_quality_report(spark: SparkSession, data_dir: str, report_to: str | Non
     """
     report = quality.data_quality_report(raw_table(spark, data_dir))
     target = report_to or f"{work_root(spark)}/quality_reports"
-    stamped = report.withColumn("checked_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-                                .cast("timestamp_ntz"))
-    stamped.write.mode("append").parquet(target)
-    return report
+    checked_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    report.withColumn("checked_at", F.lit(checked_at).cast("timestamp_ntz")).write.mode("append").parquet(target)
+    # Read the stored rows back rather than recomputing the checks.
+    stored = spark.read.parquet(target).filter(F.col("checked_at") == F.lit(checked_at).cast("timestamp_ntz"))
+    return stored.select("check_name", "offending", "passed")
 
 
 _COLS = ", ".join(quality.COMPARED_COLUMNS)
