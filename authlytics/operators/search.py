@@ -7,14 +7,14 @@ every run.  Limits are top-k sorts: each task keeps its best ``limit`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlytics.functions import classify as C
 from authlytics.functions.time import minus, ntz, trunc_minutes
 from authlytics.functions import measures as M
 from authlytics.operators.dedup import latest_copy
-from authlytics.operators.live import equals_filter, judged, kpi_summary, metric_rows
+from authlytics.operators.live import equals_filter, judged, kpi_summary, metric_rows, periods
 from authlytics.operators.ranking import top
 from authlytics.operators.serving import landed_by
 from authlytics.sources.schemas import EVENT_FIELDS
@@ -183,3 +183,35 @@ def compare_mode_report(minute_metrics: DataFrame, event_search: DataFrame, as_o
         for m in ["approval_rate", "decline_rate", "avg_latency_ms", "events"]
     ] + [("p95_latency_ms", F.col("current_p95"), F.col("prev_p95"))]
     return judged(metric_rows(wide, metrics), ["events", "approval_rate"], inclusive=True)
+
+
+def issuer_outage_watch(minute_metrics: DataFrame, event_search: DataFrame, as_of, minutes: float = 15, env=None,
+                        min_events: int = 20, rise_points: float = 10.0) -> DataFrame:
+    """Issuer BINs whose decline rate rose by more than ``rise_points`` against the previous period.
+
+    Only BINs with at least ``min_events`` current events are judged (a BIN
+    without previous rows counts as 0% before).  Each flagged BIN carries its
+    most frequent current decline code (ties by code), taken from the event
+    rows because the rollup has no decline code.  Both sides are aggregated
+    per BIN before they are joined.
+    """
+    cur, prev = periods(as_of, minutes)
+    rows = minute_metrics.filter(equals_filter(env=env))
+    agg = rows.groupBy("issuer_bin").agg(
+        F.sum(F.when(cur, F.col("event_count"))).alias("_ce"), F.sum(F.when(cur, F.col("decline_count"))).alias("_cd"),
+        F.sum(F.when(prev, F.col("event_count"))).alias("_pe"), F.sum(F.when(prev, F.col("decline_count"))).alias("_pd"))
+    rate, prev_rate = M.rate("_cd", "_ce"), M.rate("_pd", "_pe")
+    rise = rate - F.coalesce(prev_rate, F.lit(0.0))
+    flagged = agg.filter((F.col("_ce") >= min_events) & (rise > rise_points)).select(
+        "issuer_bin", F.col("_ce").cast("long").alias("events"), rate.alias("decline_rate"),
+        prev_rate.alias("prev_decline_rate"), rise.alias("rise"))
+    codes = (event_search.filter(equals_filter(env=env) & F.col("decline_code").isNotNull()
+                                 & (F.col("event_ts") >= ntz(minus(as_of, minutes=minutes))))
+             .groupBy("issuer_bin", "decline_code").agg(F.count(F.lit(1)).alias("top_code_events")))
+    # A BIN has a handful of decline codes, so each window partition is tiny.
+    by_count = Window.partitionBy("issuer_bin").orderBy(F.col("top_code_events").desc(), F.col("decline_code").asc())
+    top_code = (codes.withColumn("_n", F.row_number().over(by_count)).filter(F.col("_n") == 1)
+                .select("issuer_bin", F.col("decline_code").alias("top_decline_code"), "top_code_events"))
+    return flagged.join(top_code, "issuer_bin", "left").select(
+        "issuer_bin", "events", "decline_rate", "prev_decline_rate", "rise", "top_decline_code",
+        "top_code_events").orderBy(F.col("rise").desc(), "issuer_bin")

@@ -22,8 +22,14 @@ from authlytics.operators.ranking import top
 HISTORY_DAYS = [3, 7, 14, 30]
 
 
-def _reaggregate(df: DataFrame, *keys) -> DataFrame:
-    return df.groupBy(*keys).agg(
+def reaggregate(rollup: DataFrame, *keys) -> DataFrame:
+    """Merge rollup rows (minute, hourly or daily) to any coarser grain.
+
+    Counts are summed; rates are summed counts over summed events and mean
+    latency is summed latency over summed count, so the result equals a
+    direct aggregate of the events at that grain.
+    """
+    return rollup.groupBy(*keys).agg(
         F.sum("event_count").cast("long").alias("total_events"),
         M.summed_rate("approval_count").alias("approval_rate"),
         M.summed_rate("decline_count").alias("decline_rate"),
@@ -34,13 +40,13 @@ def _reaggregate(df: DataFrame, *keys) -> DataFrame:
 def hourly_trends(hourly: DataFrame, as_of, days: float = 7) -> DataFrame:
     """Per hour x region x brand: events, approval and decline rate, mean latency."""
     rows = hourly.filter(F.col("event_hour") >= ntz(minus(as_of, days=days)))
-    return _reaggregate(rows, "event_hour", "region", "card_brand")
+    return reaggregate(rows, "event_hour", "region", "card_brand")
 
 
 def weighted_hourly_totals(hourly: DataFrame, as_of, days: float = 7) -> DataFrame:
     """Per hour: events with volume-weighted rates and mean latency."""
     rows = hourly.filter(F.col("event_hour") >= ntz(minus(as_of, days=days)))
-    return _reaggregate(rows, "event_hour").orderBy("event_hour")
+    return reaggregate(rows, "event_hour").orderBy("event_hour")
 
 
 def hourly_totals(trends: DataFrame) -> DataFrame:

@@ -401,3 +401,27 @@ m AS (
 d AS (SELECT *, current - previous AS delta FROM m)
 SELECT metric, current, previous, delta,
   {_judgement_sql("'events', 'approval_rate'", "abs(delta) <= 0.01")} AS judgement FROM d"""
+
+
+# ---------------------------------------------------------------- incident watch
+
+def issuer_outage_watch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
+                        min_events: int = 20, rise_points: float = 10.0) -> DataFrame:
+    """Issuer BINs whose decline rate jumped against the previous window, with their top decline code."""
+    raw = raw_table(spark, data_dir)
+    return search.issuer_outage_watch(serving.minute_metrics(raw, as_of), serving.event_search(raw, as_of), as_of,
+                                      minutes, env, min_events, rise_points)
+
+
+ISSUER_OUTAGE_WATCH_SQL = f"""{MM}, {ES[5:]},
+g AS (SELECT issuer_bin, sum(event_count) FILTER (WHERE {CUR}) AS ce, sum(decline_count) FILTER (WHERE {CUR}) AS cd,
+      sum(event_count) FILTER (WHERE {PREV}) AS pe, sum(decline_count) FILTER (WHERE {PREV}) AS pd FROM mm GROUP BY 1),
+f AS (SELECT issuer_bin, CAST(ce AS BIGINT) AS events, {Q.rate('cd', 'ce')} AS decline_rate,
+      {Q.rate('pd', 'pe')} AS prev_decline_rate, {Q.rate('cd', 'ce')} - coalesce({Q.rate('pd', 'pe')}, 0) AS rise
+      FROM g WHERE ce >= 20),
+c AS (SELECT issuer_bin, decline_code, count(*) AS n FROM es
+      WHERE decline_code IS NOT NULL AND event_ts >= {A} - INTERVAL 15 MINUTE GROUP BY 1, 2),
+t AS (SELECT issuer_bin, decline_code AS top_decline_code, n AS top_code_events FROM c
+      QUALIFY row_number() OVER (PARTITION BY issuer_bin ORDER BY n DESC, decline_code ASC) = 1)
+SELECT f.issuer_bin, events, decline_rate, prev_decline_rate, rise, top_decline_code, top_code_events
+FROM f LEFT JOIN t USING (issuer_bin) WHERE rise > 10"""

@@ -34,16 +34,20 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_to: s
 
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, raw_path: str, quarantine_path: str,
-                 label: str | None = None) -> tuple[str, bool]:
+                 label: str | None = None, on_error: str = "quarantine") -> tuple[str, bool]:
     """Append all valid auth messages to the raw table in one write; quarantine the rest.
 
     Nothing is deduplicated: ingesting the same records twice lands them
     twice.  The parsed batch is persisted so the messages are read and parsed
     once for both outputs.  Returns the batch label and whether any row landed.
+    With ``on_error="fail"`` nothing is written if any message cannot land.
     """
+    MS.check_on_error(on_error)
     label = label or f"batch-{new_version()}"
     parsed = MS.parse(MS.auth_records(messages)).persist()
     try:
+        if on_error == "fail":
+            MS.fail_on_invalid(parsed)
         landed = land_batch(MS.landed_rows(parsed), raw_path, label)
         land_batch(MS.quarantined_rows(parsed), quarantine_path, label)
     finally:

@@ -97,3 +97,19 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """One row per message that cannot land, with its reasons."""
     return parsed.filter(F.size("reasons") > 0).select(
         "topic", "partition", "offset", F.col("value").alias("raw_value"), "reasons")
+
+
+ON_ERROR = ("quarantine", "fail")
+
+
+def check_on_error(on_error: str) -> None:
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+
+
+def fail_on_invalid(parsed: DataFrame) -> None:
+    """Stop the run if any message cannot land (the strict alternative to quarantining)."""
+    bad = quarantined_rows(parsed).select("topic", "partition", "offset", "reasons").limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise ValueError(f"message {r.topic}/{r.partition}/{r.offset} cannot land: {', '.join(r.reasons)}")

@@ -21,12 +21,19 @@ def batch_label(epoch_id: int) -> str:
 
 
 def ingest_stream(messages: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str,
-                  trigger: dict | None = None, topic: str = MS.AUTH_TOPIC):
-    """Start the ingest query; ``trigger`` defaults to ``availableNow``."""
+                  trigger: dict | None = None, topic: str = MS.AUTH_TOPIC, on_error: str = "quarantine"):
+    """Start the ingest query; ``trigger`` defaults to ``availableNow``.
+
+    With ``on_error="fail"`` a micro-batch holding any message that cannot
+    land fails before writing, which stops the query without committing it.
+    """
+    MS.check_on_error(on_error)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         parsed = MS.parse(MS.auth_records(batch, topic)).persist()
         try:
+            if on_error == "fail":
+                MS.fail_on_invalid(parsed)
             label = batch_label(epoch_id)
             land_batch(MS.landed_rows(parsed), raw_path, label)
             land_batch(MS.quarantined_rows(parsed), quarantine_path, label)

@@ -131,3 +131,26 @@ def test_routing_keeps_every_record(spark, data_root):
     assert routed.count() == msgs.count()
     unrouted = {r.topic for r in routed.filter(F.col("target_table").isNull()).select("topic").distinct().collect()}
     assert unrouted == {"payments.auth.sandbox"}
+
+
+def test_fail_mode_writes_nothing(spark, tmp_path):
+    msgs = messages(spark, [json.dumps(GOOD), "{bad"])
+    raw, quarantine = str(tmp_path / "raw"), str(tmp_path / "quarantine")
+    try:
+        ingest_batch(spark, msgs, raw, quarantine, on_error="fail")
+        raised = False
+    except ValueError as exc:
+        raised = "unparsable" in str(exc)
+    assert raised
+    assert not (tmp_path / "raw").exists()
+
+
+def test_reaggregating_a_rollup_equals_the_direct_aggregate(spark, data_root):
+    from authlytics.operators import curated, serving
+    from authlytics.operators.trends import reaggregate
+    raw = spark.read.parquet(f"{data_root}/sf0.01/auth_raw.parquet")
+    as_of = "2026-03-02 00:00:00"
+    events = serving.latest_in_horizon(raw, as_of, hours=2)
+    via_rollup = reaggregate(serving.minute_rollup(events), "region")
+    direct = reaggregate(curated.hourly_rollup(curated.tiered(events)), "region")
+    assert sorted(map(tuple, via_rollup.collect())) == sorted(map(tuple, direct.collect()))

@@ -18,7 +18,7 @@ PAIRS = {
                      "latency_cell_range", "latency_percentiles", "serving_totals", "search_events",
                      "event_detail", "recent_failures", "advanced_event_search", "mask_sensitive_events",
                      "filter_catalog", "percentile_timeseries", "compare_p95", "top_decline_codes",
-                     "compare_mode_report"]),
+                     "compare_mode_report", "issuer_outage_watch"]),
         (curated, ["refresh_enriched", "refresh_hourly_rollup", "refresh_daily_rollup", "hourly_trends",
                    "weighted_hourly_totals", "hourly_totals", "hourly_volume_by_region", "hourly_latency_by_brand",
                    "approval_target_breaches", "latency_target_breaches", "latency_tier_distribution",

@@ -51,6 +51,9 @@ def test_issuer_outage_raises_decline_rate_and_shows_in_failures(spark):
     assert "ISSUER_UNAVAILABLE" in {r.failure_label for r in failures}
     codes = search.top_decline_codes(serving.event_search(raw, AS_OF), AS_OF).first()
     assert codes.decline_code == "ISSUER_UNAVAILABLE" and codes.delta > 0
+    watch = search.issuer_outage_watch(serving.minute_metrics(raw, AS_OF), serving.event_search(raw, AS_OF),
+                                       AS_OF).collect()
+    assert [(r.issuer_bin, r.top_decline_code) for r in watch] == [("411111", "ISSUER_UNAVAILABLE")]
 
 
 def test_merchant_spike_leads_the_breakdown_by_decline_rate(spark):
