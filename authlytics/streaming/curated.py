@@ -71,7 +71,12 @@ class RollupRefresher:
         horizon = minus(refresh_at, days=self.days)
         cut_day = horizon.date()
         touched = {d for d in touched if d >= cut_day} | {cut_day}
-        enriched = since(landed_by(read_landed(self.spark, self.store), refresh_at), horizon)
+        if P.exists(self.spark, self.store):
+            stored = read_landed(self.spark, self.store)
+        else:
+            stored = curated.tiered(self.spark.createDataFrame([], RAW_SCHEMA)).withColumn(
+                EVENT_DATE, F.to_date("event_ts"))
+        enriched = since(landed_by(stored, refresh_at), horizon)
         enriched = enriched.filter(F.col(EVENT_DATE).isin(sorted(touched)))
         entries = [(t, d, p) for t, d, p in manifest if d >= cut_day and d not in touched]
         for name, build in (("hourly", curated.hourly_rollup), ("daily", curated.daily_rollup)):
@@ -115,10 +120,13 @@ class RollupRefresher:
         return version
 
     def table(self, name: str) -> DataFrame:
+        """The published rollup: the day folders its newest manifest lists."""
+        schema = _empty_schema(self.spark, name)
         version = P.latest_version(self.spark, self.root)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
         manifest = self.spark.read.parquet(P.version_path(self.root, version, "_manifest"))
         paths = [r[0] for r in manifest.filter(F.col("table") == name).select("path").collect()]
-        schema = _empty_schema(self.spark, name)
         out = self.spark.createDataFrame([], schema)
         # One folder per day inside the horizon: a handful of paths.
         for path in paths:

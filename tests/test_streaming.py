@@ -122,3 +122,12 @@ def test_ingest_stream_lands_each_message_once_across_a_restart(spark, data_root
     assert rows(landed, cols) == rows(read_landed(spark, batch_raw), cols)
     quarantined = read_landed(spark, paths["quarantine"])
     assert landed.count() + quarantined.count() == MS.auth_records(msgs).count()
+
+
+def test_refresh_before_any_batch_publishes_empty_tables(spark, tmp_path):
+    rollups = SC.RollupRefresher(spark, str(tmp_path / "rollups"))
+    rollups.refresh(AS_OF)
+    assert rollups.table("daily").count() == 0 and rollups.table("hourly").count() == 0
+    servings = SS.ServingRefresher(spark, str(tmp_path / "serving"))
+    servings.refresh(AS_OF)
+    assert servings.table("minute_metrics").count() == 0 and servings.table("event_search").count() == 0
