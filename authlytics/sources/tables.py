@@ -42,21 +42,6 @@ def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ROUTES)
 
 
-def with_event_date(df: DataFrame) -> DataFrame:
-    """Add the UTC event date used to partition raw and curated tables."""
-    return df.withColumn(EVENT_DATE, F.to_date("event_ts"))
-
-
-def append_raw(df: DataFrame, path: str) -> None:
-    """Append rows to a raw table partitioned by event date, in one job commit.
-
-    Nothing is deduplicated.  An empty batch is skipped so that it adds no files.
-    """
-    if df.isEmpty():
-        return
-    (with_event_date(df).write.mode("append").partitionBy(EVENT_DATE).parquet(path))
-
-
 def clustered(df: DataFrame, cluster_by: list[str], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort a table by its clustering keys before writing.
 
