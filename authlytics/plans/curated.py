@@ -51,6 +51,7 @@ REFRESH_ENRICHED_SQL = Q.enriched(DEFAULT_AS_OF)
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
                           publish_to: str | None = None) -> DataFrame:
+    """The hourly rollup per hour and the eight dimensions; with ``publish_to``, published."""
     table = _hourly(spark, data_dir, as_of, days)
     if publish_to is None:
         return table
@@ -63,6 +64,7 @@ REFRESH_HOURLY_ROLLUP_SQL = Q.hourly(DEFAULT_AS_OF)
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
                          publish_to: str | None = None) -> DataFrame:
+    """The daily rollup (exact percentiles and distinct counts); with ``publish_to``, published."""
     table = _daily(spark, data_dir, as_of, days)
     if publish_to is None:
         return table
@@ -78,6 +80,7 @@ HOURLY = f"WITH h AS ({Q.hourly(DEFAULT_AS_OF)})"
 # ---------------------------------------------------------------- hourly trends
 
 def hourly_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per hour, region and brand over the last ``days``: events, approval and decline rate, latency."""
     return trends.hourly_trends(_hourly(spark, data_dir, as_of), as_of, days)
 
 
@@ -94,6 +97,7 @@ TRENDS = f"{HOURLY}, t AS ({_reagg_sql('event_hour, region, card_brand')})"
 
 
 def weighted_hourly_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per hour: events with volume-weighted approval and decline rate and mean latency."""
     return trends.weighted_hourly_totals(_hourly(spark, data_dir, as_of), as_of, days)
 
 
@@ -101,6 +105,7 @@ WEIGHTED_HOURLY_TOTALS_SQL = f"{HOURLY} {_reagg_sql('event_hour')}"
 
 
 def hourly_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per hour: summed events and the unweighted mean of the region x brand rates and latency."""
     return trends.hourly_totals(hourly_trends(spark, data_dir, as_of, days))
 
 
@@ -110,6 +115,7 @@ SELECT event_hour, CAST(sum(total_events) AS BIGINT) AS total_events, avg(approv
 
 
 def hourly_volume_by_region(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Events per hour and region over the last ``days``."""
     return trends.hourly_volume_by_region(hourly_trends(spark, data_dir, as_of, days))
 
 
@@ -118,6 +124,7 @@ SELECT event_hour, region, CAST(sum(total_events) AS BIGINT) AS total_events FRO
 
 
 def hourly_latency_by_brand(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per hour and card brand: the unweighted mean of the regions' mean latency."""
     return trends.hourly_latency_by_brand(hourly_trends(spark, data_dir, as_of, days))
 
 
@@ -127,6 +134,7 @@ SELECT event_hour, card_brand, avg(avg_latency_ms) AS avg_latency_ms FROM t GROU
 
 def approval_target_breaches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
                              target: float = 95.0) -> DataFrame:
+    """Hours whose unweighted approval rate fell below the target (95% by default), with the shortfall."""
     return trends.approval_target_breaches(hourly_totals(spark, data_dir, as_of, days), target)
 
 
@@ -136,6 +144,7 @@ SELECT event_hour, approval_rate, total_events, 95.0 - approval_rate AS shortfal
 
 def latency_target_breaches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
                             threshold_ms: float = 300.0) -> DataFrame:
+    """Hour x brand cells whose mean latency exceeded the threshold (300 ms by default)."""
     return trends.latency_target_breaches(hourly_latency_by_brand(spark, data_dir, as_of, days), threshold_ms)
 
 
@@ -146,6 +155,7 @@ SELECT event_hour, card_brand, avg_latency_ms, avg_latency_ms - 300.0 AS excess_
 # ---------------------------------------------------------------- latency patterns
 
 def latency_tier_distribution(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Events per latency tier, FAST to CRITICAL, with each tier's share."""
     return trends.latency_tier_distribution(_enriched(spark, data_dir, as_of, days))
 
 
@@ -157,6 +167,7 @@ FROM g ORDER BY tier_order"""
 
 
 def latency_by_region_hour(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Mean latency and events per region and UTC hour of day over the last ``days``."""
     return trends.latency_by_region_hour(_enriched(spark, data_dir, as_of, days), as_of, days)
 
 
@@ -166,6 +177,7 @@ SELECT region, CAST(hour(event_ts) AS INTEGER) AS hour_of_day, avg(auth_latency_
 
 
 def latency_heatmap(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Region by hour-of-day grid of mean latency, always 24 hour columns."""
     return trends.latency_heatmap(latency_by_region_hour(spark, data_dir, as_of, days))
 
 
@@ -175,6 +187,7 @@ FROM x GROUP BY region"""
 
 
 def daily_percentile_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per day: weighted mean latency and the unweighted mean of the groups' p95 and p99."""
     return trends.daily_percentile_trend(_daily(spark, data_dir, as_of), as_of, days)
 
 
@@ -185,6 +198,7 @@ FROM d WHERE event_date >= date_trunc('day', {A}) - INTERVAL 7 DAY GROUP BY 1 OR
 
 
 def daily_true_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per day: exact p95 and p99 latency over all of the day's events."""
     return trends.daily_true_percentiles(_enriched(spark, data_dir, as_of), as_of, days)
 
 
@@ -196,6 +210,7 @@ FROM e WHERE event_ts >= date_trunc('day', {A}) - INTERVAL 7 DAY GROUP BY 1 ORDE
 
 def sla_breach_days(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
                     sla_ms: float = 1000.0) -> DataFrame:
+    """Days on which mean, p95 or p99 latency crossed the SLA (1 s by default)."""
     return trends.sla_breach_days(daily_percentile_trend(spark, data_dir, as_of, days), sla_ms)
 
 
@@ -233,6 +248,7 @@ FROM r LEFT JOIN lw USING (merchant_id) WHERE r.rank <= 20 ORDER BY r.rank"""
 
 def merchant_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, top_n: int = 20,
                        n: int = 20) -> DataFrame:
+    """Display-ready week-over-week merchant rows: rounded rates and latency, change in events."""
     return trends.merchant_scorecard(merchant_week_over_week(spark, data_dir, as_of, top_n), n)
 
 

@@ -68,6 +68,7 @@ ES = f"WITH es AS ({Q.event_search(DEFAULT_AS_OF)})"
 
 def kpi_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                 merchant_id=None, region=None, card_brand=None) -> DataFrame:
+    """Volume, approval and decline rate and mean latency of the last ``minutes`` and the ones before."""
     return live.kpi_summary(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region, card_brand)
 
 
@@ -89,6 +90,7 @@ FROM mm"""
 
 def kpi_deltas(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                merchant_id=None, region=None, card_brand=None) -> DataFrame:
+    """Change of each headline KPI against the previous window, judged better, worse or flat."""
     return live.kpi_deltas(kpi_summary(spark, data_dir, as_of, minutes, env, merchant_id, region, card_brand))
 
 
@@ -110,6 +112,7 @@ SELECT metric, current, previous, delta,
 
 def latest_minute_volume(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                          merchant_id=None, region=None, card_brand=None) -> DataFrame:
+    """Events in the latest minute with rows of the current and of the previous window."""
     return live.latest_minute_volume(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region,
                                      card_brand)
 
@@ -128,6 +131,7 @@ FROM pm"""
 
 def decline_breakdown(spark: SparkSession, data_dir: str, dimension: str = "merchant_id", as_of=DEFAULT_AS_OF,
                       minutes: float = 15, env=None, top_n: int = 20) -> DataFrame:
+    """The busiest values of one dimension now, with decline rate, latency and their change."""
     return live.breakdown(_mm(spark, data_dir, as_of), dimension, as_of, minutes, env, top_n)
 
 
@@ -168,6 +172,7 @@ SELECT CAST(row_number() OVER (ORDER BY coalesce(events, 0) DESC, dimension_valu
 
 def decline_movers(spark: SparkSession, data_dir: str, dimension: str = "merchant_id", as_of=DEFAULT_AS_OF,
                    minutes: float = 15, env=None, top_n: int = 20, n: int = 8) -> DataFrame:
+    """The first ``n`` breakdown values flagged worse, better or flat in decline rate."""
     return live.decline_movers(decline_breakdown(spark, data_dir, dimension, as_of, minutes, env, top_n), n)
 
 
@@ -178,6 +183,7 @@ SELECT dimension_value, events, decline_rate, decline_rate_delta,
 
 
 def merchant_decline_rates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 30) -> DataFrame:
+    """Every merchant's events and decline rate over the window, ranked busiest first."""
     return live.merchant_decline_rates(_mm(spark, data_dir, as_of), as_of, minutes)
 
 
@@ -192,6 +198,7 @@ SELECT CAST(row_number() OVER (ORDER BY events DESC, merchant_id ASC) AS INTEGER
 
 def volume_timeseries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 60, env=None,
                       merchant_id=None, region=None, card_brand=None) -> DataFrame:
+    """Per-minute events, decline rate and mean latency of the window, for the time series chart."""
     return live.volume_timeseries(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region, card_brand)
 
 
@@ -203,6 +210,7 @@ FROM mm WHERE event_minute >= {A} - INTERVAL 60 MINUTE GROUP BY 1 ORDER BY 1 LIM
 
 
 def filter_options(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
+    """Sorted distinct values of each dimension seen recently, for the dashboard's filter lists."""
     return live.filter_options(_mm(spark, data_dir, as_of), as_of, hours)
 
 
@@ -214,6 +222,7 @@ FROM mm WHERE event_minute >= {A} - INTERVAL 24 HOUR"""
 
 def latency_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                       merchant_id=None, region=None) -> DataFrame:
+    """Six fixed latency buckets of the window, with mean latency and total events."""
     return live.latency_histogram(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region)
 
 
@@ -234,6 +243,7 @@ SELECT CAST(bucket_order AS INTEGER) AS bucket_order, bucket, CAST(coalesce(even
 
 def latency_cell_range(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                        merchant_id=None, region=None) -> DataFrame:
+    """Lowest and highest mean latency of any minute x dimension row of the window."""
     return live.latency_cell_range(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region)
 
 
@@ -244,6 +254,7 @@ SELECT min({Q.ratio('latency_sum_ms', 'latency_count')}) AS min_avg_latency_ms,
 
 def latency_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                         merchant_id=None, region=None, max_limit: int | None = 10000) -> DataFrame:
+    """Exact p50/p95/p99, min and max latency over the newest ``max_limit`` events of the window."""
     return search.latency_percentiles(_es(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region,
                                       max_limit)
 
@@ -257,6 +268,7 @@ SELECT quantile_cont(auth_latency_ms, 0.5) AS p50, quantile_cont(auth_latency_ms
 
 
 def serving_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sanity totals of both serving tables: rollup rows, events, mean latency, search rows, newest event."""
     raw = raw_table(spark, data_dir)
     return live.serving_totals(serving.minute_metrics(raw, as_of), serving.event_search(raw, as_of), as_of)
 
@@ -273,6 +285,7 @@ SELECT * FROM a, b"""
 
 def search_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, auth_status=None, payment_id=None,
                   env=None, merchant_id=None, limit: int = 100) -> DataFrame:
+    """Newest events matching exact filters (status, payment id, env, merchant), ranked."""
     return search.search_events(_es(spark, data_dir, as_of), auth_status, payment_id, env, merchant_id, limit)
 
 
@@ -294,6 +307,7 @@ EVENT_DETAIL_SQL = f"{ES} SELECT {Q.EVENT_FIELDS} FROM es {NEWEST} LIMIT 1"
 
 def recent_failures(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, statuses=("DECLINED",),
                     limit: int = 100) -> DataFrame:
+    """Newest failed authorizations, labelled with the decline code or else the status."""
     return search.recent_failures(_es(spark, data_dir, as_of), statuses, limit)
 
 
@@ -323,6 +337,7 @@ SELECT CAST(row_number() OVER ({NEWEST}) AS INTEGER) AS rank, {Q.EVENT_FIELDS} F
 
 
 def mask_sensitive_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Event search rows with payment ids and BINs masked for display."""
     return search.mask_sensitive(_es(spark, data_dir, as_of))
 
 
@@ -337,6 +352,7 @@ SELECT env, event_ts, event_id,
 
 
 def filter_catalog(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merchant id and name pairs, statuses and decline codes of the search table, for dropdowns."""
     return search.filter_catalog(_es(spark, data_dir, as_of))
 
 
@@ -350,6 +366,7 @@ UNION SELECT DISTINCT 'decline_code', decline_code, NULL FROM es WHERE decline_c
 
 def percentile_timeseries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 60,
                           bucket_minutes: int = 1, env=None) -> DataFrame:
+    """Exact p95 and p99 latency per time bucket of the window, from event rows."""
     return search.percentile_timeseries(_es(spark, data_dir, as_of), as_of, minutes, bucket_minutes, env)
 
 
@@ -360,6 +377,7 @@ FROM es WHERE event_ts >= {A} - INTERVAL 60 MINUTE GROUP BY 1 ORDER BY 1"""
 
 
 def compare_p95(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None) -> DataFrame:
+    """p95 latency of the last ``minutes`` against the ``minutes`` before, from event rows."""
     return search.compare_p95(_es(spark, data_dir, as_of), as_of, minutes, env)
 
 
@@ -373,6 +391,7 @@ SELECT current_p95, prev_p95, current_p95 - prev_p95 AS delta FROM p"""
 
 def top_decline_codes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15, env=None,
                       top_n: int = 5) -> DataFrame:
+    """Most frequent decline codes now, with their change from the previous window."""
     return search.top_decline_codes(_es(spark, data_dir, as_of), as_of, minutes, env, top_n)
 
 
@@ -386,6 +405,7 @@ FROM g WHERE current_count > 0 ORDER BY current_count DESC, decline_code ASC LIM
 
 def compare_mode_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15,
                         env=None) -> DataFrame:
+    """Now against the previous window for approval, decline, latency, volume and p95, judged."""
     raw = raw_table(spark, data_dir)
     return search.compare_mode_report(serving.minute_metrics(raw, as_of), serving.event_search(raw, as_of), as_of,
                                       minutes, env)

@@ -45,6 +45,7 @@ KPI_SUMMARY_REPLAY_SQL = _replay_sql()
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str, as_of=APPROX_AS_OF,
                                accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50/p95/p99 latency per day and region over the whole deduplicated history."""
     return replay.approx_latency_percentiles(raw_table(spark, data_dir), as_of, accuracy)
 
 

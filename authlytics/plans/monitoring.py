@@ -23,6 +23,7 @@ M = Q.ts(DEFAULT_MONITOR_AS_OF)
 # ---------------------------------------------------------------- landing monitors
 
 def latest_ingested(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last ``n`` rows to land in raw, newest first, with their lineage."""
     return monitor.latest_ingested(raw_table(spark, data_dir), n)
 
 
@@ -35,6 +36,7 @@ FROM auth_raw ORDER BY ingested_at DESC NULLS LAST, source_partition DESC NULLS
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks in each topic partition's offset sequence in raw, with the number of missing offsets."""
     return monitor.offset_gaps(raw_table(spark, data_dir))
 
 
@@ -49,6 +51,7 @@ FROM o WHERE previous_offset IS NOT NULL AND source_offset <> previous_offset +
 
 
 def ingest_heartbeat(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5) -> DataFrame:
+    """Whether rows are still landing: recent count, newest landing time, its lag and a health flag."""
     return monitor.ingest_heartbeat(raw_table(spark, data_dir), as_of, minutes)
 
 
@@ -62,6 +65,7 @@ SELECT recent_rows, latest_ingested_at,
 
 
 def ingest_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5) -> DataFrame:
+    """Rows landed per minute of ingest time over the recent span, newest minute first."""
     return monitor.ingest_rate(raw_table(spark, data_dir), as_of, minutes)
 
 
@@ -76,6 +80,7 @@ def _seconds_sql(start: str, end: str) -> str:
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF) -> DataFrame:
+    """Per environment: newest landing time, newest served minute and the serving lag between them."""
     raw = raw_table(spark, data_dir)
     return monitor.freshness(raw, serving.minute_metrics(raw, as_of), as_of)
 
@@ -88,6 +93,7 @@ SELECT r.env, raw_latest, serving_latest_minute, {_seconds_sql('serving_latest_m
 
 
 def freshness_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF) -> DataFrame:
+    """Age of raw and serving data at ``as_of``, judged green, yellow or red."""
     raw = raw_table(spark, data_dir)
     return monitor.freshness_status(raw, serving.minute_metrics(raw, as_of), as_of)
 
@@ -103,6 +109,7 @@ SELECT layer, latest, age_seconds, CASE WHEN age_seconds IS NULL THEN NULL WHEN
 # ---------------------------------------------------------------- data quality
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """NULL counts of the required columns of raw, enriched, hourly and daily tables, with pass flags."""
     raw = raw_table(spark, data_dir)
     enriched = curated.enrich(raw, as_of, 7)
     return quality.check_not_null(raw, enriched, curated.hourly_rollup(enriched), curated.daily_rollup(enriched))
@@ -123,6 +130,7 @@ SELECT table_name, column_name, null_rows, null_rows = 0 AS passed FROM n"""
 
 
 def check_unique_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids repeated in raw, on event_id alone and on (env, event_id), with copy counts."""
     return quality.check_unique_event_ids(raw_table(spark, data_dir))
 
 
@@ -134,6 +142,7 @@ SELECT 'env_event_id', env, event_id, count(*) FROM auth_raw GROUP BY env, event
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw environment and status values outside the accepted lists, with counts; no rows means passed."""
     return quality.check_accepted_values(raw_table(spark, data_dir))
 
 
@@ -146,6 +155,7 @@ WHERE auth_status IS NOT NULL AND auth_status NOT IN ('APPROVED', 'DECLINED', 'E
 
 
 def check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that landed without topic, partition or offset (backfills); no rows means passed."""
     return quality.check_lineage(raw_table(spark, data_dir))
 
 
