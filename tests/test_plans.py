@@ -41,3 +41,9 @@ def test_unused_columns_are_not_read(spark, data_root):
 def test_no_python_in_plans(spark, data_root, query):
     plan = plan_of(query(spark, f"{data_root}/sf0.001"))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_event_lookup_filters_reach_the_scan(spark, data_root):
+    plan = plan_of(dashboard.event_detail(spark, f"{data_root}/sf0.001", env="prod", event_id="e-1"))
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "EqualTo(env,prod)" in pushed and "EqualTo(event_id,e-1)" in pushed
