@@ -77,16 +77,24 @@ class RollupRefresher:
             stored = curated.tiered(self.spark.createDataFrame([], RAW_SCHEMA)).withColumn(
                 EVENT_DATE, F.to_date("event_ts"))
         enriched = since(landed_by(stored, refresh_at), horizon)
-        enriched = enriched.filter(F.col(EVENT_DATE).isin(sorted(touched)))
+        # The touched days inside the horizon feed both rollups: read them once.
+        enriched = (enriched.filter(F.col(EVENT_DATE).isin(sorted(touched)))
+                    .select(*curated.ENRICHED_COLUMNS).persist())
         entries = [(t, d, p) for t, d, p in manifest if d >= cut_day and d not in touched]
-        for name, build in (("hourly", curated.hourly_rollup), ("daily", curated.daily_rollup)):
-            path = P.version_path(self.root, version, name)
-            rebuilt = build(enriched.select(*curated.ENRICHED_COLUMNS))
-            bucket = "event_hour" if name == "hourly" else "event_date"
-            rebuilt = rebuilt.withColumn(BUCKET_DAY, F.to_date(bucket))
-            rebuilt.write.mode("overwrite").partitionBy(BUCKET_DAY).parquet(path)
-            present = P.partition_values(self.spark, path, BUCKET_DAY)
-            entries += [(name, dt.date.fromisoformat(d), f"{path}/{BUCKET_DAY}={d}") for d in present]
+        try:
+            for name, build in (("hourly", curated.hourly_rollup), ("daily", curated.daily_rollup)):
+                path = P.version_path(self.root, version, name)
+                bucket = "event_hour" if name == "hourly" else "event_date"
+                rebuilt = build(enriched).withColumn(BUCKET_DAY, F.to_date(bucket))
+                # Group each day's rows into few files: hourly by day and hour (24 tasks
+                # per day at most), daily by day (a few hundred rows per day).
+                spread = [BUCKET_DAY, "event_hour"] if name == "hourly" else [BUCKET_DAY]
+                rebuilt = rebuilt.repartition(*spread)
+                rebuilt.write.mode("overwrite").partitionBy(BUCKET_DAY).parquet(path)
+                present = P.partition_values(self.spark, path, BUCKET_DAY)
+                entries += [(name, dt.date.fromisoformat(d), f"{path}/{BUCKET_DAY}={d}") for d in present]
+        finally:
+            enriched.unpersist()
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("overwrite")
          .parquet(P.version_path(self.root, version, "_manifest")))
         (self.spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode("overwrite")
