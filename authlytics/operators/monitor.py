@@ -27,32 +27,48 @@ def latest_ingested(raw: DataFrame, n: int = 5) -> DataFrame:
 
 # Offsets are split into ranges of this many for gap detection.
 OFFSET_RANGE = 1 << 20
+# Repeated copies of one offset are reported in chunks of at most this many rows per task.
+REPEAT_CHUNK = 1 << 16
 
 
-def offset_gaps(raw: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
+def offset_gaps(raw: DataFrame, offset_range: int = OFFSET_RANGE, repeat_chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Rows whose offset is not the previous offset of their topic partition plus one.
 
-    A topic partition can hold a large share of all rows (the hot merchant's
-    partition does), so it is not windowed as a whole.  Offsets are cut into
-    fixed ranges; each range is ordered on its own, and the first row of a
-    range takes as its predecessor the highest offset of the nearest earlier
-    non-empty range, from a small per-range summary.
+    Ordering a partition's rows by offset, a distinct offset is compared with
+    the previous distinct offset, and each extra copy of an offset is reported
+    against itself (``missing = -1``).  So the work is split in three:
+
+    * copies are counted per offset first, with map-side partial aggregation,
+      so a redelivery flood collapses before any shuffle;
+    * distinct offsets are windowed per fixed offset range (a hot topic
+      partition is not one task), the first offset of a range taking the top
+      offset of the nearest earlier non-empty range from a small summary;
+    * the rows for extra copies are generated from chunked counts spread over
+      tasks, so even one offset holding a third of all rows is reported whole.
     """
     keys = ["source_topic", "source_partition"]
     rows = raw.filter(F.col("source_topic").isNotNull() & F.col("source_partition").isNotNull()
-                      & F.col("source_offset").isNotNull()).select(*keys, "source_offset")
-    rows = rows.withColumn("_range", F.expr(f"source_offset div {int(offset_range)}"))
+                      & F.col("source_offset").isNotNull())
+    offsets = (rows.groupBy(*keys, "source_offset").agg(F.count(F.lit(1)).alias("_copies"))
+               .withColumn("_range", F.expr(f"source_offset div {int(offset_range)}")))
     in_range = Window.partitionBy(*keys, "_range").orderBy("source_offset")
-    with_prev = rows.withColumn("_prev", F.lag("source_offset").over(in_range))
-    summary = rows.groupBy(*keys, "_range").agg(F.max("source_offset").alias("_top"))
+    with_prev = offsets.withColumn("_prev", F.lag("source_offset").over(in_range))
+    summary = offsets.groupBy(*keys, "_range").agg(F.max("source_offset").alias("_top"))
     carry = summary.select(*keys, "_range", F.lag("_top").over(Window.partitionBy(*keys).orderBy("_range"))
                            .alias("_carry"))
     joined = with_prev.join(carry, [*keys, "_range"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.filter(prev.isNotNull() & (F.col("source_offset") != prev + 1)).select(
-        *keys, "source_offset", prev.alias("previous_offset"),
-        (F.col("source_offset") - prev - 1).alias("missing"),
-    )
+    breaks = joined.filter(prev.isNotNull() & (F.col("source_offset") != prev + 1)).select(
+        *keys, "source_offset", prev.alias("previous_offset"), (F.col("source_offset") - prev - 1).alias("missing"))
+    chunk = int(repeat_chunk)
+    extra = F.col("_copies") - 1
+    chunks = (offsets.filter(extra > 0)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((extra - 1) / chunk).cast("long"))))
+              .withColumn("_n", F.least(F.lit(chunk).cast("long"), extra - F.col("_chunk") * chunk))
+              .repartition(*keys, "source_offset", "_chunk"))
+    repeats = chunks.select(*keys, "source_offset", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i")).select(
+        *keys, "source_offset", F.col("source_offset").alias("previous_offset"), F.lit(-1).cast("long").alias("missing"))
+    return breaks.unionByName(repeats)
 
 
 def ingest_heartbeat(raw: DataFrame, as_of, minutes: float = 5) -> DataFrame:

@@ -48,3 +48,14 @@ def test_rank_all_equals_a_global_row_number(spark):
     fast = {r.k: r.rank for r in rank_all(df, order).collect()}
     brute = {r.k: r.rank for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
     assert fast == brute
+
+
+def test_offset_flood_is_reported_once_per_extra_copy(spark):
+    # made-up redelivery flood: offset 5 lands 2,500 times
+    offsets = [3, 4] + [5] * 2500 + [9]
+    raw = raw_rows(spark, [dict(event_id="f", event_ts="2026-03-30 11:00:00", ingested_at="2026-03-30 11:00:01",
+                                source_offset=o) for o in offsets])
+    got = monitor.offset_gaps(raw, offset_range=4, repeat_chunk=300)
+    counts = {(r.source_offset, r.previous_offset, r.missing): r["count"]
+              for r in got.groupBy("source_offset", "previous_offset", "missing").count().collect()}
+    assert counts == {(5, 5, -1): 2499, (9, 5, 3): 1}
