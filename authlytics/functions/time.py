@@ -30,9 +30,23 @@ def minus(value, *, days: float = 0, hours: float = 0, minutes: float = 0) -> dt
     return to_datetime(value) - dt.timedelta(days=days, hours=hours, minutes=minutes)
 
 
+# Origin of zone-less bucket arithmetic; every event time lies after it.
+_ORIGIN = "0001-01-01 00:00:00"
+
+
 def trunc(unit: str, col) -> Column:
-    """``date_trunc`` that stays zone-less (Spark returns a zoned timestamp)."""
-    return F.date_trunc(unit, col).cast("timestamp_ntz")
+    """Start of the ``unit`` (minute, hour or day) holding a zone-less timestamp.
+
+    Whole units are counted from a fixed origin and added back, all on
+    zone-less values, so buckets do not depend on the session time zone
+    (``date_trunc`` would go through a zoned timestamp).
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    unit = unit.upper()
+    if unit not in ("MINUTE", "HOUR", "DAY"):
+        raise ValueError(f"unsupported bucket unit {unit!r}")
+    origin = F.expr(f"TIMESTAMP_NTZ'{_ORIGIN}'")
+    return F.timestamp_add(unit, F.timestamp_diff(unit, origin, col), origin)
 
 
 def trunc_minutes(col, bucket_minutes: int) -> Column:

@@ -41,3 +41,16 @@ def test_dedup_is_idempotent_and_ignores_input_order(raw):
 
     assert rows(once) == rows(twice) == rows(shuffled)
     assert once.count() == raw.select("env", "event_id").distinct().count()
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_buckets_do_not_depend_on_the_session_zone(spark, data_root, zone):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/auth_raw.parquet")
+    enriched = curated.enrich(raw, AS_OF, 7)
+    utc = sorted(map(tuple, curated.daily_rollup(enriched).select("event_date", "env", "event_count").collect()))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        other = sorted(map(tuple, curated.daily_rollup(enriched).select("event_date", "env", "event_count").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
