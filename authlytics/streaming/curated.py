@@ -109,10 +109,10 @@ class RollupRefresher:
         enriched = curated.tiered(rows).withColumn(EVENT_DATE, F.to_date("event_ts")).persist()
         try:
             stats = enriched.agg(F.max("ingested_at"), F.collect_set(EVENT_DATE)).first()
+            if stats[0] is None:
+                return  # no new rows: nothing to land or rebuild
             prev_version, manifest, prev_clock = self._previous(before=version)
-            clock = max([c for c in (prev_clock, stats[0]) if c is not None], default=None)
-            if clock is None:
-                return
+            clock = max([c for c in (prev_clock, stats[0]) if c is not None])
             land_batch(enriched, self.store, f"stream-{epoch_id:012d}")
             self._rebuild(version, set(stats[1] or []), manifest, clock, clock)
         finally:

@@ -108,9 +108,9 @@ class ServingRefresher:
         try:
             prev_version, prev_clock = self._previous(before=version)
             newest = rows.agg(F.max("ingested_at")).first()[0]
-            clock = max([c for c in (prev_clock, newest) if c is not None], default=None)
-            if clock is None:
-                return
+            if newest is None:
+                return  # no new rows: the clock and every table stay as published
+            clock = max([c for c in (prev_clock, newest) if c is not None])
             state = self._state(prev_version).unionByName(rows)
             self._write(version, prune_state(state, minus(clock, hours=self.hours)), clock, clock)
         finally:
