@@ -13,6 +13,7 @@ from authlytics.sources import messages as MS
 from authlytics.sources.publish import new_version
 from authlytics.sources.schemas import RAW_SCHEMA
 from authlytics.sources.tables import INGEST_BATCH, land_batch, read_landed
+from authlytics.streaming.ingest import landing_paths
 
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
@@ -60,11 +61,12 @@ def batch_ingest_messages(spark: SparkSession, data_dir: str, raw_path: str | No
     """Backfill: land all auth-topic records of ``auth_messages`` in one batch run.
 
     Returns the rows this run appended.  By default the raw and quarantine
-    tables live under ``<spark.checkpoint.dir>/landing``.
+    tables live under ``<spark.checkpoint.dir>/landing``, a folder every
+    other query can read as its ``data_dir``.
     """
-    root = f"{work_root(spark)}/landing"
-    raw_path = raw_path or f"{root}/auth_raw"
-    quarantine_path = quarantine_path or f"{root}/quarantine"
+    paths = landing_paths(f"{work_root(spark)}/landing")
+    raw_path = raw_path or paths["raw"]
+    quarantine_path = quarantine_path or paths["quarantine"]
     label, landed = ingest_batch(spark, message_table(spark, data_dir), raw_path, quarantine_path)
     if not landed:
         return spark.createDataFrame([], RAW_SCHEMA)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from authlytics.sources import messages as MS
-from authlytics.sources.tables import land_batch
+from authlytics.sources.tables import RAW, land_batch, table_path
 
 
 def batch_label(epoch_id: int) -> str:
@@ -45,5 +45,7 @@ def ingest_stream(messages: DataFrame, raw_path: str, quarantine_path: str, chec
 
 
 def landing_paths(root: str) -> dict[str, str]:
+    """Table folders under a landing root; the root can then be passed as ``data_dir`` to every query."""
     root = root.rstrip("/")
-    return {"raw": f"{root}/auth_raw", "quarantine": f"{root}/quarantine", "checkpoint": f"{root}/_checkpoint"}
+    return {"raw": table_path(root, RAW), "quarantine": f"{root}/quarantine.parquet",
+            "checkpoint": f"{root}/_checkpoint"}

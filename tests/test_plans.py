@@ -47,3 +47,16 @@ def test_event_lookup_filters_reach_the_scan(spark, data_root):
     plan = plan_of(dashboard.event_detail(spark, f"{data_root}/sf0.001", env="prod", event_id="e-1"))
     pushed = plan[plan.index("PushedFilters"):]
     assert "EqualTo(env,prod)" in pushed and "EqualTo(event_id,e-1)" in pushed
+
+
+def test_landed_raw_tables_are_pruned_by_event_date(spark, data_root, tmp_path):
+    from authlytics.plans.ingest import ingest_batch
+    from authlytics.streaming.ingest import landing_paths
+    paths = landing_paths(str(tmp_path))
+    msgs = spark.read.parquet(f"{data_root}/sf0.001/auth_messages.parquet")
+    ingest_batch(spark, msgs, paths["raw"], paths["quarantine"])
+    df = dashboard.kpi_summary(spark, str(tmp_path), as_of="2026-03-02 12:00:00")
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan[plan.index("PartitionFilters"):]
+    from authlytics.plans import monitoring
+    assert monitoring.latest_ingested(spark, str(tmp_path)).count() == 5
