@@ -122,8 +122,10 @@ class RollupRefresher:
         """Republish at ``refresh_at``: expire days behind the horizon, recompute the cut day."""
         prev_version, manifest, prev_clock = self._previous()
         refresh_at = to_datetime(refresh_at)
+        if prev_clock is not None and refresh_at < prev_clock:
+            raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {prev_clock} were already merged")
         version = f"{prev_version or '000000000000'}-{P.new_version()}"
-        clock = max([c for c in (prev_clock, refresh_at) if c is not None])
+        clock = refresh_at
         self._rebuild(version, set(), manifest, clock, refresh_at)
         return version
 

@@ -117,11 +117,17 @@ class ServingRefresher:
             rows.unpersist()
 
     def refresh(self, refresh_at) -> str:
-        """Republish both tables at ``refresh_at`` (the final or an idle-time refresh)."""
+        """Republish both tables at ``refresh_at`` (the final or an idle-time refresh).
+
+        ``refresh_at`` may not precede the newest landing already consumed: the
+        state no longer holds copies that later landings superseded.
+        """
         prev_version, prev_clock = self._previous()
         version = f"{prev_version or '000000000000'}-{P.new_version()}"
         refresh_at = to_datetime(refresh_at)
-        clock = max([c for c in (prev_clock, refresh_at) if c is not None])
+        if prev_clock is not None and refresh_at < prev_clock:
+            raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {prev_clock} were already merged")
+        clock = refresh_at
         state = prune_state(self._state(prev_version), minus(refresh_at, hours=self.hours))
         self._write(version, state, clock, refresh_at)
         return version
