@@ -75,26 +75,34 @@ COMPARED_COLUMNS = [f.name for f in RAW_SCHEMA.fields if f.name not in ("headers
 
 
 def data_quality_report(raw: DataFrame) -> DataFrame:
-    """One row per raw-table check: offending rows and a pass flag."""
+    """One row per raw-table check: offending rows and a pass flag.
+
+    Every row-level check depends only on columns that also identify an exact
+    copy, so raw is grouped once by all compared columns (a hot group of
+    copies collapses in the map-side partial aggregate).  Row counts, the
+    NULL, accepted-value and lineage checks and the exact-duplicate count are
+    sums over those groups; distinct ``(env, event_id)`` pairs come from a
+    two-column aggregate and offset gaps from the three lineage columns, so
+    raw is read at full width only once.
+    """
+    groups = raw.groupBy(*COMPARED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
     lineage_null = F.col("source_topic").isNull() | F.col("source_partition").isNull() | F.col("source_offset").isNull()
-    simple = raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("env").isNull() | F.col("event_id").isNull() | F.col("event_ts").isNull()
-                   | F.col("auth_status").isNull()).alias("not_null"),
-        F.count_if(F.col("env").isNotNull() & ~F.col("env").isin(C.ACCEPTED_ENVS)).alias("accepted_env"),
-        F.count_if(F.col("auth_status").isNotNull() & ~F.col("auth_status").isin(C.ACCEPTED_STATUSES))
+    counted = groups.agg(
+        F.sum(n).alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(F.col("env").isNull() | F.col("event_id").isNull() | F.col("event_ts").isNull()
+                     | F.col("auth_status").isNull(), n)).alias("not_null"),
+        F.sum(F.when(F.col("env").isNotNull() & ~F.col("env").isin(C.ACCEPTED_ENVS), n)).alias("accepted_env"),
+        F.sum(F.when(F.col("auth_status").isNotNull() & ~F.col("auth_status").isin(C.ACCEPTED_STATUSES), n))
         .alias("accepted_auth_status"),
-        F.count_if(lineage_null).alias("lineage"),
+        F.sum(F.when(lineage_null, n)).alias("lineage"),
     )
-    pairs = raw.groupBy("env", "event_id").count().agg(F.count(F.lit(1)).alias("_pairs"))
-    distinct_rows = raw.groupBy(*COMPARED_COLUMNS).count().agg(F.count(F.lit(1)).alias("_distinct"))
+    pairs = groups.groupBy("env", "event_id").count().agg(F.count(F.lit(1)).alias("_pairs"))
     gaps = offset_gaps(raw).agg(F.count(F.lit(1)).alias("offset_gaps"))
-    # Four one-row aggregates, stacked and folded into one row.
-    parts = [simple, pairs, distinct_rows, gaps]
-    wide = parts[0]
-    for p in parts[1:]:
-        wide = wide.unionByName(p, allowMissingColumns=True)
-    wide = wide.agg(*[F.max(c).alias(c) for c in
+    # Three one-row aggregates, stacked and folded into one row.
+    wide = counted.unionByName(pairs, allowMissingColumns=True).unionByName(gaps, allowMissingColumns=True)
+    wide = wide.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in
                       ["_rows", "not_null", "accepted_env", "accepted_auth_status", "lineage", "_pairs", "_distinct",
                        "offset_gaps"]])
     checks = [
