@@ -83,3 +83,42 @@ def test_stream_state_gives_the_batch_answer_for_any_batching(spark, copies, bat
     streamed = serving.latest_in_horizon(state, AS_OF, hours=2).select(*cols)
     batch = serving.latest_in_horizon(everything, AS_OF, hours=2).select(*cols)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), min_size=0, max_size=8)
+event = st.fixed_dictionaries({
+    "env": st.sampled_from(["prod", "dev", "preprod"]),
+    "event_ts": st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 1, 1)),
+    "event_id": text.filter(bool), "payment_id": text.filter(bool), "merchant_id": text.filter(bool),
+    "merchant_name": st.one_of(st.none(), text), "region": st.sampled_from(["NA", "EU"]),
+    "country": st.text(max_size=4), "card_brand": st.just("VISA"), "issuer_bin": st.text(max_size=8),
+    "payment_method": st.just("DEBIT"), "amount_cents": st.integers(0, 10 ** 11),
+    "currency": st.just("USD"), "auth_status": st.just("APPROVED"), "decline_code": st.one_of(st.none(), text),
+    "latency_tenths": st.integers(0, 60000),
+})
+
+
+@SETTINGS
+@given(st.lists(event, min_size=1, max_size=8))
+def test_generated_events_round_trip_through_json(spark, events):
+    import decimal
+    import json
+    from authlytics.sources import messages as MS
+    values = []
+    for e in events:
+        body = {k: v for k, v in e.items() if k not in ("amount_cents", "latency_tenths")}
+        body["event_ts"] = e["event_ts"].isoformat() + "Z"
+        body["amount"] = f"{decimal.Decimal(e['amount_cents']) / 100:.2f}"
+        body["auth_latency_ms"] = e["latency_tenths"] / 10
+        values.append((json.dumps(body, ensure_ascii=bool(e["latency_tenths"] % 2)),))
+    msgs = spark.createDataFrame(values, "value string").selectExpr(
+        "CAST(NULL AS STRING) AS key", "value", "'payments.auth' AS topic", "0 AS partition",
+        "CAST(monotonically_increasing_id() AS BIGINT) AS offset", "current_timestamp() AS timestamp")
+    landed = MS.landed_rows(MS.parse(msgs)).collect()
+    assert len(landed) == len(events)
+    got = sorted(((r.event_id, r.merchant_name, r.country, r.event_ts, r.amount, r.auth_latency_ms) for r in landed),
+                 key=repr)
+    want = sorted((e["event_id"], e["merchant_name"], e["country"], e["event_ts"],
+                   decimal.Decimal(e["amount_cents"]) / 100,
+                   int(decimal.Decimal(e["latency_tenths"]) / 10 + decimal.Decimal("0.5"))) for e in events), key=repr)
+    assert got == want
