@@ -118,7 +118,7 @@ def test_generated_events_round_trip_through_json(spark, events):
     assert len(landed) == len(events)
     got = sorted(((r.event_id, r.merchant_name, r.country, r.event_ts, r.amount, r.auth_latency_ms) for r in landed),
                  key=repr)
-    want = sorted((e["event_id"], e["merchant_name"], e["country"], e["event_ts"],
-                   decimal.Decimal(e["amount_cents"]) / 100,
-                   int(decimal.Decimal(e["latency_tenths"]) / 10 + decimal.Decimal("0.5"))) for e in events), key=repr)
+    want = sorted(((e["event_id"], e["merchant_name"], e["country"], e["event_ts"],
+                    decimal.Decimal(e["amount_cents"]) / 100,
+                    int(decimal.Decimal(e["latency_tenths"]) / 10 + decimal.Decimal("0.5"))) for e in events), key=repr)
     assert got == want
