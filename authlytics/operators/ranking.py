@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from authlytics.session import work_root
+
 
 def rank_limited(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """1-based position in ``order`` for a result already bounded by a limit."""
@@ -24,17 +26,22 @@ def top(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataF
 
 
 def rank_all(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """1-based position of every row in ``order``, computed across partitions.
+    """1-based position of every row in ``order`` (a total order), computed across partitions.
 
     ``monotonically_increasing_id`` holds the partition index in its upper 31
     bits and the row's index within the partition in the lower 33.  After a
     global sort, partition order is sort order, so the rank is the row's
-    in-partition index plus the sizes of all earlier partitions.
+    in-partition index plus the sizes of all earlier partitions.  The sorted
+    rows are checkpointed to the shared checkpoint folder first: the sizes and
+    the ranks then read the very same partitions, whatever the range
+    partitioner's sampling would pick on a recomputation.
     """
+    work_root(df.sparkSession)
     sorted_df = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
