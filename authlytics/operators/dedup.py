@@ -8,13 +8,30 @@ from pyspark.sql import functions as F
 BUSINESS_KEY = ("env", "event_id")
 
 
-def landing_order() -> list[Column]:
-    """Newest landing first: ingest time, then partition, then offset, NULL lowest."""
-    return [
+# Copies that landed at the same moment with the same lineage can still differ
+# (a name spelled differently); these fields, compared in this order, break the
+# tie so that every run keeps the same copy.  The fields the rollups read come
+# first: a rollup that deduplicates only its own columns then uses a prefix of
+# this order and keeps the same copy whenever the choice changes its output.
+TIE_BREAK = [
+    "event_ts", "merchant_id", "merchant_name", "region", "country", "card_brand", "issuer_bin", "payment_method",
+    "amount", "auth_status", "auth_latency_ms", "payment_id", "currency", "decline_code",
+]
+
+
+def landing_order(columns=None) -> list[Column]:
+    """Newest landing first: ingest time, then partition, then offset, NULL lowest.
+
+    Remaining ties are broken by the event fields in ``TIE_BREAK`` order
+    (ascending, NULL last) where ``columns`` holds them, so the order is total.
+    """
+    order = [
         F.col("ingested_at").desc_nulls_last(),
         F.col("source_partition").desc_nulls_last(),
         F.col("source_offset").desc_nulls_last(),
     ]
+    present = TIE_BREAK if columns is None else [c for c in TIE_BREAK if c in columns]
+    return order + [F.col(c).asc_nulls_last() for c in present]
 
 
 def latest_copy(df: DataFrame, keys=BUSINESS_KEY, order: list[Column] | None = None) -> DataFrame:
@@ -25,5 +42,6 @@ def latest_copy(df: DataFrame, keys=BUSINESS_KEY, order: list[Column] | None = N
     per key and map task crosses the network.  The business key is nearly
     unique (a few copies per event), so no partition of the window is large.
     """
-    w = Window.partitionBy(*keys).orderBy(*(order or landing_order()))
+    order = order or landing_order([c for c in df.columns if c not in keys])
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_copy_rank", F.row_number().over(w)).filter(F.col("_copy_rank") == 1).drop("_copy_rank")

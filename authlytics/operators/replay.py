@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from authlytics.functions.time import minus, ntz, to_datetime, trunc
 from authlytics.operators.dedup import latest_copy
 from authlytics.operators.live import KPI_COLUMNS, equals_filter
-from authlytics.operators.serving import landed_by
+from authlytics.operators.serving import landed_by, rollup_input
 from authlytics.functions import measures as M
 
 _US = 1_000_000
@@ -33,7 +33,8 @@ def kpi_summary_replay(raw: DataFrame, start, end, step_minutes: float = 15, min
     if n_steps <= 0:
         raise ValueError("end precedes start")
     last = F.lit(n_steps - 1)
-    rows = raw.filter((F.col("ingested_at") <= ntz(end)) & (F.col("event_ts") >= ntz(minus(start, hours=hours))))
+    rows = rollup_input(raw).filter((F.col("ingested_at") <= ntz(end))
+                                    & (F.col("event_ts") >= ntz(minus(start, hours=hours))))
     def since_start(c):
         return F.timestamp_diff("MICROSECOND", ntz(start), F.col(c))
 
@@ -78,7 +79,7 @@ def approx_latency_percentiles(raw: DataFrame, as_of, accuracy: int = 10_000) ->
     is at most ``1/accuracy`` of the group's rows, so a hot group costs no
     more memory than a small one.
     """
-    latest = latest_copy(landed_by(raw, as_of))
+    latest = latest_copy(landed_by(rollup_input(raw), as_of))
     agg = latest.groupBy(F.to_date("event_ts").alias("event_date"), "region").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("auth_latency_ms", [0.5, 0.95, 0.99], accuracy).alias("_p"),

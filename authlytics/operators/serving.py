@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from authlytics.functions import classify as C
 from authlytics.functions import measures as M
 from authlytics.functions.time import minus, ntz, to_datetime, trunc
-from authlytics.operators.dedup import latest_copy
+from authlytics.operators.dedup import TIE_BREAK, latest_copy
 from authlytics.sources.schemas import DIMS, EVENT_FIELDS
 from authlytics.sources.tables import EVENT_DATE
 
@@ -53,6 +53,18 @@ def latest_in_horizon(raw: DataFrame, as_of, *, hours: float = 0, minutes: float
     return latest_copy(horizon_rows(raw, as_of, hours=hours, minutes=minutes))
 
 
+# What the minute rollup reads of a raw row: keys, landing order and its own
+# fields, which form the leading part of the tie-break order.
+ROLLUP_COLUMNS = [
+    "env", "event_id", "ingested_at", "source_partition", "source_offset", *TIE_BREAK[:TIE_BREAK.index("payment_id")],
+]
+
+
+def rollup_input(raw: DataFrame) -> DataFrame:
+    """The raw columns a rollup needs (plus the date partition, for pruning)."""
+    return raw.select(*ROLLUP_COLUMNS, *([EVENT_DATE] if EVENT_DATE in raw.columns else []))
+
+
 def minute_rollup(events: DataFrame) -> DataFrame:
     """Aggregate deduplicated events to minute x dimension rows."""
     agg = events.groupBy(trunc("minute", "event_ts").alias("event_minute"), *DIMS).agg(
@@ -72,7 +84,7 @@ def minute_rollup(events: DataFrame) -> DataFrame:
 
 def minute_metrics(raw: DataFrame, as_of, hours: float = 2) -> DataFrame:
     """The minute metrics serving table at ``as_of`` over a ``hours`` horizon."""
-    return minute_rollup(latest_in_horizon(raw, as_of, hours=hours))
+    return minute_rollup(latest_in_horizon(rollup_input(raw), as_of, hours=hours))
 
 
 def event_search(raw: DataFrame, as_of, minutes: float = 60) -> DataFrame:

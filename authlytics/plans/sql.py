@@ -11,10 +11,13 @@ def ts(value: str) -> str:
     return f"TIMESTAMP '{value}'"
 
 
-# Newest landing first; NULL partition and offset lowest.
+# Newest landing first; NULL partition and offset lowest; then the event fields break remaining ties.
+TIE_BREAK = ("event_ts, merchant_id, merchant_name, region, country, card_brand, issuer_bin, payment_method, "
+             "amount, auth_status, auth_latency_ms, payment_id, currency, decline_code")
 LATEST_COPY = (
     "QUALIFY row_number() OVER (PARTITION BY env, event_id ORDER BY ingested_at DESC NULLS LAST, "
-    "source_partition DESC NULLS LAST, source_offset DESC NULLS LAST) = 1"
+    "source_partition DESC NULLS LAST, source_offset DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK.split(", ")) + ") = 1"
 )
 
 DIMS = "env, merchant_id, merchant_name, region, country, card_brand, issuer_bin, payment_method"

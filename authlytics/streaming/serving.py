@@ -44,7 +44,7 @@ def prune_state(rows: DataFrame, horizon_start) -> DataFrame:
     redelivered millions of times reaches the domination window as one row
     per distinct event time.
     """
-    later = Window.partitionBy("env", "event_id").orderBy(*landing_order()).rowsBetween(
+    later = Window.partitionBy("env", "event_id").orderBy(*landing_order(rows.columns)).rowsBetween(
         Window.unboundedPreceding, -1)
     latest_later_ts = F.max("event_ts").over(later)
     inside = rows.filter(F.col("event_ts") >= ntz(horizon_start))
