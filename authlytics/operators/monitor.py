@@ -18,8 +18,11 @@ HEALTHY_LAG_S = 30
 
 def latest_ingested(raw: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n`` rows to land, newest first, with their lineage."""
+    # Remaining ties (copies landed together) are broken by the shown fields, so the cut is stable.
     order = [F.col("ingested_at").desc_nulls_last(), F.col("source_partition").desc_nulls_last(),
-             F.col("source_offset").desc_nulls_last(), F.col("event_id").asc()]
+             F.col("source_offset").desc_nulls_last(), F.col("event_id").asc(), F.col("env").asc_nulls_last(),
+             F.col("auth_status").asc_nulls_last(), F.col("merchant_id").asc_nulls_last(),
+             F.col("event_ts").asc_nulls_last()]
     cols = ["env", "event_id", "auth_status", "merchant_id", "event_ts", "ingested_at", "source_topic",
             "source_partition", "source_offset"]
     return top(raw.select(*cols), order, n).select("rank", *cols)

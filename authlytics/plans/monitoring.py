@@ -27,12 +27,13 @@ def latest_ingested(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return monitor.latest_ingested(raw_table(spark, data_dir), n)
 
 
-LATEST_INGESTED_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY ingested_at DESC NULLS LAST, source_partition DESC NULLS LAST,
-  source_offset DESC NULLS LAST, event_id ASC) AS INTEGER) AS rank, env, event_id, auth_status, merchant_id,
-  event_ts, ingested_at, source_topic, source_partition, source_offset
-FROM auth_raw ORDER BY ingested_at DESC NULLS LAST, source_partition DESC NULLS LAST, source_offset DESC NULLS LAST,
-  event_id ASC LIMIT 5"""
+_LANDED_ORDER = ("ingested_at DESC NULLS LAST, source_partition DESC NULLS LAST, source_offset DESC NULLS LAST, "
+                 "event_id ASC, env ASC NULLS LAST, auth_status ASC NULLS LAST, merchant_id ASC NULLS LAST, "
+                 "event_ts ASC NULLS LAST")
+LATEST_INGESTED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_LANDED_ORDER}) AS INTEGER) AS rank, env, event_id, auth_status,
+  merchant_id, event_ts, ingested_at, source_topic, source_partition, source_offset
+FROM auth_raw ORDER BY {_LANDED_ORDER} LIMIT 5"""
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
