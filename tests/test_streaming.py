@@ -1,5 +1,7 @@
 """Streams equal the batch refresh after several micro-batches and a restart."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -131,3 +133,24 @@ def test_refresh_before_any_batch_publishes_empty_tables(spark, tmp_path):
     servings = SS.ServingRefresher(spark, str(tmp_path / "serving"))
     servings.refresh(AS_OF)
     assert servings.table("minute_metrics").count() == 0 and servings.table("event_search").count() == 0
+
+
+def test_watermarked_stream_survives_a_restart(spark, raw, raw_parts, tmp_path):
+    from authlytics.streaming import watermarked as SW
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    append_files(raw_parts[:2], src)
+    run_to_completion(SW.maintain_watermarked(raw_stream(spark, src, 1), out, ckpt))
+    append_files(raw_parts[2:], src)
+    run_to_completion(SW.maintain_watermarked(raw_stream(spark, src, 1), out, ckpt))
+    once_src, once_out, once_ckpt = str(tmp_path / "src1"), str(tmp_path / "out1"), str(tmp_path / "ckpt1")
+    append_files(raw_parts, once_src)
+    run_to_completion(SW.maintain_watermarked(raw_stream(spark, once_src, 1), once_out, once_ckpt))
+    restarted, once = SW.read_watermarked(spark, out), SW.read_watermarked(spark, once_out)
+    # A restart never counts a row twice or changes a window ...
+    assert restarted.exceptAll(once).count() == 0
+    # ... and can only miss windows already behind the watermark when it stopped: the stop lets the
+    # watermark advance before the next files arrive, so their late rows are dropped.
+    stopped_at = raw_parts[0].unionByName(raw_parts[1]).agg(F.max("event_ts")).first()[0]
+    watermark = stopped_at - dt.timedelta(minutes=10)
+    missing = once.exceptAll(restarted).collect()
+    assert all(r.event_minute < watermark for r in missing)
