@@ -16,7 +16,7 @@ from authlytics.operators import curated, trends
 from authlytics.plans import sql as Q
 from authlytics.plans.common import raw_table
 from authlytics.sources.publish import read_published, write_version
-from authlytics.sources.tables import EVENT_DATE, clustered_by_time
+from authlytics.sources.tables import EVENT_DATE
 
 A = Q.ts(DEFAULT_AS_OF)
 
@@ -41,7 +41,7 @@ def refresh_enriched(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, da
     table = _enriched(spark, data_dir, as_of, days)
     if publish_to is None:
         return table
-    dated = clustered_by_time(table.withColumn(EVENT_DATE, F.to_date("event_ts")))
+    dated = table.withColumn(EVENT_DATE, F.to_date("event_ts"))
     write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
     return read_published(spark, publish_to, "enriched").drop(EVENT_DATE)
 

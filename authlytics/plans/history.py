@@ -15,7 +15,7 @@ from authlytics.plans import sql as Q
 from authlytics.plans.common import raw_table
 from authlytics.session import work_root
 from authlytics.sources import publish as P
-from authlytics.sources.tables import EVENT_DATE, clustered, clustered_by_time
+from authlytics.sources.tables import EVENT_DATE, clustered
 
 REPLAY_START = "2026-03-01 21:00:00"
 APPROX_AS_OF = "2026-03-04 00:00:00"
@@ -66,7 +66,8 @@ def refresh_all(spark: SparkSession, raw: DataFrame, as_of, root: str) -> dict[s
         return P.version_path(root, version, table)
 
     enriched = curated.enrich(raw, as_of, 7).withColumn(EVENT_DATE, F.to_date("event_ts"))
-    clustered_by_time(enriched).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(path("enriched"))
+    # Raw is read by event-date partition, so each task already writes one or two day folders.
+    enriched.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(path("enriched"))
     stored = spark.read.parquet(path("enriched")).select(*curated.ENRICHED_COLUMNS)
     curated.hourly_rollup(stored).write.mode("overwrite").parquet(path("hourly"))
     curated.daily_rollup(stored).write.mode("overwrite").parquet(path("daily"))

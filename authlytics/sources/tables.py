@@ -78,12 +78,3 @@ def read_landed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table written by :func:`land_batch`, with its partition columns."""
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
-
-def clustered_by_time(df: DataFrame, col: str = "event_ts") -> DataFrame:
-    """Range-partition rows by event time before a write partitioned by event date.
-
-    Each task then holds one contiguous slice of time, so it writes into one
-    or two day folders instead of all of them (few files per day, tight
-    min/max statistics), and a busy day is split across tasks by sampling.
-    """
-    return df.repartitionByRange(col)
