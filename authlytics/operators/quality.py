@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlytics.functions import classify as C
+from authlytics.operators.curated import DAILY_GRAIN
 from authlytics.operators.monitor import offset_gaps
-from authlytics.sources.schemas import LINEAGE_FIELDS, RAW_SCHEMA
+from authlytics.sources.schemas import DIMS, LINEAGE_FIELDS, RAW_SCHEMA
 
 RAW_REQUIRED = ["env", "event_id", "event_ts", "auth_status"]
 ENRICHED_REQUIRED = ["event_id", "latency_tier", "value_tier"]
@@ -21,11 +22,24 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     return agg.select(F.inline(rows)).withColumn("passed", F.col("null_rows") == 0)
 
 
-def check_not_null(raw: DataFrame, enriched: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+def null_bucket_rows(enriched: DataFrame, table: str, bucket: str, grain: list[str]) -> DataFrame:
+    """NULL time buckets a rollup would have, without building the rollup.
+
+    A rollup row's bucket is NULL exactly when its events have no event time,
+    so the count is the number of distinct groups among those events.
+    """
+    groups = enriched.filter(F.col("event_ts").isNull()).select(*grain).distinct()
+    return groups.agg(F.count(F.lit(1)).alias("null_rows")).select(
+        F.lit(table).alias("table_name"), F.lit(bucket).alias("column_name"), "null_rows",
+        (F.col("null_rows") == 0).alias("passed"))
+
+
+def check_not_null(raw: DataFrame, enriched: DataFrame) -> DataFrame:
+    """NULL counts of the required columns of raw and enriched and of the rollups' time buckets."""
     return (null_counts(raw, "raw", RAW_REQUIRED)
             .unionByName(null_counts(enriched, "enriched", ENRICHED_REQUIRED))
-            .unionByName(null_counts(hourly, "hourly", ["event_hour"]))
-            .unionByName(null_counts(daily, "daily", ["event_date"])))
+            .unionByName(null_bucket_rows(enriched, "hourly", "event_hour", DIMS))
+            .unionByName(null_bucket_rows(enriched, "daily", "event_date", DAILY_GRAIN)))
 
 
 def check_unique_event_ids(raw: DataFrame) -> DataFrame:

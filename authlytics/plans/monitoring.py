@@ -112,8 +112,7 @@ SELECT layer, latest, age_seconds, CASE WHEN age_seconds IS NULL THEN NULL WHEN
 def check_not_null(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """NULL counts of the required columns of raw, enriched, hourly and daily tables, with pass flags."""
     raw = raw_table(spark, data_dir)
-    enriched = curated.enrich(raw, as_of, 7)
-    return quality.check_not_null(raw, enriched, curated.hourly_rollup(enriched), curated.daily_rollup(enriched))
+    return quality.check_not_null(raw, curated.enrich(raw, as_of, 7))
 
 
 def _null_sql(table: str, source: str, cols: list[str]) -> str:

@@ -59,3 +59,16 @@ def test_offset_flood_is_reported_once_per_extra_copy(spark):
     counts = {(r.source_offset, r.previous_offset, r.missing): r["count"]
               for r in got.groupBy("source_offset", "previous_offset", "missing").count().collect()}
     assert counts == {(5, 5, -1): 2499, (9, 5, 3): 1}
+
+
+def test_null_bucket_counts_equal_the_rollups_null_rows(spark):
+    from authlytics.operators import curated, quality
+    # made-up rows, three without an event time across two merchants
+    rows = [dict(event_id=f"n{i}", event_ts=None if i < 3 else "2026-03-30 11:00:00",
+                 ingested_at="2026-03-30 11:00:01", merchant_id=f"M{i % 2}") for i in range(6)]
+    enriched = curated.tiered(raw_rows(spark, rows))
+    got = {r.table_name: r.null_rows for r in quality.check_not_null(raw_rows(spark, rows), enriched).collect()
+           if r.table_name in ("hourly", "daily")}
+    hourly_nulls = curated.hourly_rollup(enriched).filter(F.col("event_hour").isNull()).count()
+    daily_nulls = curated.daily_rollup(enriched).filter(F.col("event_date").isNull()).count()
+    assert got == {"hourly": hourly_nulls, "daily": daily_nulls} == {"hourly": 2, "daily": 1}
