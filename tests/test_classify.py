@@ -42,6 +42,7 @@ def test_average_amount_rounds_half_up_exactly(spark):
 
 
 def test_masking_keeps_length_and_short_values(spark):
+    # payment ids and BINs made up for the test
     df = spark.createDataFrame([("PAY-0123456789AB", "411111"), ("ABCD", "4111"), (None, None)], "p string, b string")
     got = [tuple(r) for r in df.select(C.mask_keep_last("p"), C.mask_keep_first("b")).collect()]
     assert got == [("************89AB", "4111**"), ("ABCD", "4111"), (None, None)]
