@@ -132,8 +132,18 @@ class ServingRefresher:
         self._write(version, state, clock, refresh_at)
         return version
 
-    def table(self, name: str) -> DataFrame:
-        return P.read_published(self.spark, self.root, name)
+    def table(self, name: str, as_of=None) -> DataFrame:
+        """A published serving table; with ``as_of``, rows behind its horizon then are left out.
+
+        No micro-batch runs while nothing lands, so an idle stream publishes no
+        new version; reading with ``as_of`` still expires what left the horizon.
+        """
+        table = P.read_published(self.spark, self.root, name)
+        if as_of is None:
+            return table
+        if name == "minute_metrics":
+            return table.filter(F.col("event_minute") >= ntz(minus(as_of, hours=self.hours)))
+        return table.filter(F.col("event_ts") >= ntz(minus(as_of, minutes=self.minutes)))
 
 
 def _state_schema() -> T.StructType:

@@ -27,3 +27,13 @@ def test_unmarked_versions_stay_invisible(spark, tmp_path):
     assert [r.x for r in P.read_published(spark, root, "t").collect()] == [1]
     P.mark_published(spark, root, "00000000000000000002")
     assert [r.x for r in P.read_published(spark, root, "t").collect()] == [2]
+
+
+def test_command_line_lists_and_runs_queries(spark, data_root, capsys, tmp_path):
+    from authlytics.__main__ import available, main
+    assert "kpi_summary" in available() and "route_topics" in available()
+    assert main(["--list"]) == 0
+    assert "kpi_summary" in capsys.readouterr().out
+    out = str(tmp_path / "kpi")
+    assert main(["kpi_summary", "--data", f"{data_root}/sf0.001", "--set", "minutes=30", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
