@@ -86,10 +86,29 @@ def drop_versions(spark: SparkSession, root: str, versions: list[str]) -> None:
         fs.delete(path, True)
 
 
-def mark_published(spark: SparkSession, root: str, version: str) -> None:
-    """Publish a version whose tables were written under :func:`version_path`."""
+def mark_published(spark: SparkSession, root: str, version: str, note: str = "") -> None:
+    """Publish a version whose tables were written under :func:`version_path`.
+
+    ``note`` (small text, such as the refresh clock) is stored in the marker
+    itself, so it becomes visible in the same atomic step as the tables.
+    """
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/v{version}/{MARKER}")
+    out = fs.create(marker, True)
+    try:
+        if note:
+            out.write(bytearray(note.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def published_note(spark: SparkSession, root: str, version: str) -> str:
+    """The note stored when ``version`` was published."""
     fs, marker = _fs(spark, f"{root.rstrip('/')}/v{version}/{MARKER}")
-    fs.create(marker, True).close()
+    stream = fs.open(marker)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -8,14 +8,15 @@
   days the batch touched plus the day the horizon cuts, from the stored
   enriched rows.  Exact percentiles and distinct counts are therefore
   recomputed, never merged from partial results.  Each refresh writes only
-  the rewritten days into a new version folder plus a manifest listing, for
-  every day in the horizon, the folder holding its rows; publishing the
-  manifest is the atomic step.
+  the rewritten days into a new version folder; its publish marker carries
+  the manifest listing, for every day in the horizon, the folder holding its
+  rows, so publishing the marker is the atomic step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,6 @@ def read_enriched(spark: SparkSession, path: str, as_of, days: float = CURATED_D
     return since(landed_by(rows, as_of), minus(as_of, days=days)).select(*curated.ENRICHED_COLUMNS)
 
 
-MANIFEST_SCHEMA = "table string, event_date date, path string"
-
 # Partition column of the published rollups: the UTC day of the time bucket.
 BUCKET_DAY = "bucket_day"
 
@@ -63,9 +62,9 @@ class RollupRefresher:
         if not versions:
             return None, [], None
         v = versions[-1]
-        manifest = [tuple(r) for r in self.spark.read.parquet(P.version_path(self.root, v, "_manifest")).collect()]
-        clock = self.spark.read.parquet(P.version_path(self.root, v, "_clock")).first()[0]
-        return v, manifest, clock
+        note = json.loads(P.published_note(self.spark, self.root, v))
+        manifest = [(t, dt.date.fromisoformat(d), p) for t, d, p in note["manifest"]]
+        return v, manifest, to_datetime(note["clock"])
 
     def _rebuild(self, version: str, touched: set, manifest: list, clock, refresh_at) -> None:
         horizon = minus(refresh_at, days=self.days)
@@ -95,11 +94,9 @@ class RollupRefresher:
                 entries += [(name, dt.date.fromisoformat(d), f"{path}/{BUCKET_DAY}={d}") for d in present]
         finally:
             enriched.unpersist()
-        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("overwrite")
-         .parquet(P.version_path(self.root, version, "_manifest")))
-        (self.spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode("overwrite")
-         .parquet(P.version_path(self.root, version, "_clock")))
-        P.mark_published(self.spark, self.root, version)
+        # The manifest lists one folder per table and day in the horizon: a few lines of text.
+        note = {"clock": clock.isoformat(sep=" "), "manifest": [(t, d.isoformat(), p) for t, d, p in entries]}
+        P.mark_published(self.spark, self.root, version, json.dumps(note))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         version = f"{epoch_id:012d}"
@@ -135,8 +132,8 @@ class RollupRefresher:
         version = P.latest_version(self.spark, self.root)
         if version is None:
             return self.spark.createDataFrame([], schema)
-        manifest = self.spark.read.parquet(P.version_path(self.root, version, "_manifest"))
-        paths = [r[0] for r in manifest.filter(F.col("table") == name).select("path").collect()]
+        manifest = json.loads(P.published_note(self.spark, self.root, version))["manifest"]
+        paths = [p for t, _, p in manifest if t == name]
         out = self.spark.createDataFrame([], schema)
         # One folder per day inside the horizon: a handful of paths.
         for path in paths:

@@ -20,6 +20,8 @@ replay of history behaves like the live run.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,8 +80,7 @@ class ServingRefresher:
         if not versions:
             return None, None
         v = versions[-1]
-        clock = self.spark.read.parquet(P.version_path(self.root, v, "clock")).first()[0]
-        return v, clock
+        return v, to_datetime(json.loads(P.published_note(self.spark, self.root, v))["clock"])
 
     def _state(self, version):
         if version is None:
@@ -91,9 +92,7 @@ class ServingRefresher:
         stored = self.spark.read.schema(_state_schema()).parquet(P.version_path(self.root, version, "state"))
         for name, table in serving_tables(stored, refresh_at, self.hours, self.minutes).items():
             table.write.mode("overwrite").parquet(P.version_path(self.root, version, name))
-        (self.spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode("overwrite")
-         .parquet(P.version_path(self.root, version, "clock")))
-        P.mark_published(self.spark, self.root, version)
+        P.mark_published(self.spark, self.root, version, json.dumps({"clock": clock.isoformat(sep=" ")}))
         self.created.append(version)
         stale = self.created[:-KEEP_VERSIONS]
         P.drop_versions(self.spark, self.root, stale)
