@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authlytics.session import prepare
+from authlytics.session import prepare, work_root
 from authlytics.sources.tables import read_messages, read_raw, read_routes
 
 
@@ -21,3 +21,8 @@ def message_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_routes(spark, data_dir)
+
+
+def default_publish_root(spark: SparkSession) -> str:
+    """Where refreshes publish when no folder is given: ``<spark.checkpoint.dir>/published``."""
+    return f"{work_root(spark)}/published"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from authlytics import DEFAULT_AS_OF
 from authlytics.operators import curated, trends
 from authlytics.plans import sql as Q
-from authlytics.plans.common import raw_table
+from authlytics.plans.common import default_publish_root, raw_table
 from authlytics.sources.publish import read_published, write_version
 from authlytics.sources.tables import EVENT_DATE
 
@@ -36,11 +36,12 @@ def _daily(spark, data_dir, as_of, days=7) -> DataFrame:
 # ---------------------------------------------------------------- curated tables
 
 def refresh_enriched(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                     publish_to: str | None = None) -> DataFrame:
-    """The enriched table; with ``publish_to``, written partitioned by event date and published."""
+                     publish: bool = True, publish_to: str | None = None) -> DataFrame:
+    """The enriched table, written partitioned by event date and published; returns the published table."""
     table = _enriched(spark, data_dir, as_of, days)
-    if publish_to is None:
+    if not publish:
         return table
+    publish_to = publish_to or default_publish_root(spark)
     dated = table.withColumn(EVENT_DATE, F.to_date("event_ts"))
     write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
     return read_published(spark, publish_to, "enriched").drop(EVENT_DATE)
@@ -50,11 +51,12 @@ REFRESH_ENRICHED_SQL = Q.enriched(DEFAULT_AS_OF)
 
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                          publish_to: str | None = None) -> DataFrame:
-    """The hourly rollup per hour and the eight dimensions; with ``publish_to``, published."""
+                          publish: bool = True, publish_to: str | None = None) -> DataFrame:
+    """The hourly rollup per hour and the eight dimensions, published; returns the published table."""
     table = _hourly(spark, data_dir, as_of, days)
-    if publish_to is None:
+    if not publish:
         return table
+    publish_to = publish_to or default_publish_root(spark)
     write_version(spark, publish_to, {"hourly": table})
     return read_published(spark, publish_to, "hourly")
 
@@ -63,11 +65,12 @@ REFRESH_HOURLY_ROLLUP_SQL = Q.hourly(DEFAULT_AS_OF)
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                         publish_to: str | None = None) -> DataFrame:
-    """The daily rollup (exact percentiles and distinct counts); with ``publish_to``, published."""
+                         publish: bool = True, publish_to: str | None = None) -> DataFrame:
+    """The daily rollup (exact percentiles and distinct counts), published; returns the published table."""
     table = _daily(spark, data_dir, as_of, days)
-    if publish_to is None:
+    if not publish:
         return table
+    publish_to = publish_to or default_publish_root(spark)
     write_version(spark, publish_to, {"daily": table})
     return read_published(spark, publish_to, "daily")
 

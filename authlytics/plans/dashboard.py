@@ -14,7 +14,7 @@ from authlytics import DEFAULT_AS_OF
 from authlytics.functions.time import minus
 from authlytics.operators import live, search, serving
 from authlytics.plans import sql as Q
-from authlytics.plans.common import raw_table
+from authlytics.plans.common import default_publish_root, raw_table
 from authlytics.sources.publish import read_published, write_version
 from authlytics.sources.tables import clustered
 
@@ -32,15 +32,17 @@ def _es(spark, data_dir, as_of, minutes=60) -> DataFrame:
 # ---------------------------------------------------------------- serving tables
 
 def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 2,
-                           publish_to: str | None = None) -> DataFrame:
-    """Build the minute metrics table; with ``publish_to``, write it clustered and publish it atomically.
+                           publish: bool = True, publish_to: str | None = None) -> DataFrame:
+    """Build the minute metrics table, write it clustered and publish it atomically; return the published table.
 
-    Minutes older than the horizon are absent from every version, so each
-    refresh expires them.
+    ``publish_to`` defaults to ``<spark.checkpoint.dir>/published``; ``publish=False``
+    only computes it.  Minutes older than the horizon are absent from every
+    version, so each refresh expires them.
     """
     table = serving.minute_metrics(raw_table(spark, data_dir), as_of, hours)
-    if publish_to is None:
+    if not publish:
         return table
+    publish_to = publish_to or default_publish_root(spark)
     write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)})
     return read_published(spark, publish_to, "minute_metrics")
 
@@ -49,11 +51,12 @@ REFRESH_MINUTE_METRICS_SQL = Q.minute_metrics(DEFAULT_AS_OF)
 
 
 def refresh_event_search(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 60,
-                         publish_to: str | None = None) -> DataFrame:
-    """Build the event search table; with ``publish_to``, write it clustered and publish it atomically."""
+                         publish: bool = True, publish_to: str | None = None) -> DataFrame:
+    """Build the event search table, write it clustered and publish it atomically; return the published table."""
     table = serving.event_search(raw_table(spark, data_dir), as_of, minutes)
-    if publish_to is None:
+    if not publish:
         return table
+    publish_to = publish_to or default_publish_root(spark)
     write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)})
     return read_published(spark, publish_to, "event_search")
 

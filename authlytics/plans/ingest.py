@@ -18,17 +18,21 @@ from authlytics.streaming.ingest import landing_paths
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_to: str | None = None) -> DataFrame:
-    """Every auth-topic message that cannot land, with sorted reasons.
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_to: str | None = None,
+                            write: bool = True) -> DataFrame:
+    """Every auth-topic message that cannot land, with sorted reasons, written to the quarantine table.
 
-    With ``quarantine_to`` the rows are also written to that quarantine table.
+    ``quarantine_to`` defaults to the landing root's quarantine table under
+    ``spark.checkpoint.dir``; ``write=False`` only lists them.
     """
     bad = MS.quarantined_rows(MS.parse(MS.auth_records(message_table(spark, data_dir))))
-    if quarantine_to is not None:
-        label = f"check-{new_version()}"
-        land_batch(bad, quarantine_to, label)
-        return read_landed(spark, quarantine_to).filter(F.col(INGEST_BATCH) == label).drop(INGEST_BATCH)
-    return bad
+    if not write:
+        return bad
+    quarantine_to = quarantine_to or landing_paths(f"{work_root(spark)}/landing")["quarantine"]
+    label = f"check-{new_version()}"
+    if not land_batch(bad, quarantine_to, label):
+        return bad.limit(0)
+    return read_landed(spark, quarantine_to).filter(F.col(INGEST_BATCH) == label).select(*bad.columns)
 
 
 
@@ -73,11 +77,16 @@ def batch_ingest_messages(spark: SparkSession, data_dir: str, raw_path: str | No
     return read_landed(spark, raw_path).filter(F.col(INGEST_BATCH) == label).select(*RAW_COLUMNS)
 
 
-def route_topics(spark: SparkSession, data_dir: str, set_aside_to: str | None = None) -> DataFrame:
-    """Each record with its landing table; with ``set_aside_to``, unrouted records are written there."""
+def route_topics(spark: SparkSession, data_dir: str, set_aside_to: str | None = None,
+                 write: bool = True) -> DataFrame:
+    """Each record with its landing table; records of unrouted topics are also set aside in their own table.
+
+    ``set_aside_to`` defaults to ``<spark.checkpoint.dir>/landing/unrouted.parquet``.
+    """
     routed = route(message_table(spark, data_dir), route_table(spark, data_dir))
-    if set_aside_to is not None:
-        unrouted(routed).write.mode("append").parquet(set_aside_to)
+    if write:
+        target = set_aside_to or f"{work_root(spark)}/landing/unrouted.parquet"
+        unrouted(routed).write.mode("append").parquet(target)
     return routed
 
 

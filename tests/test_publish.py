@@ -12,9 +12,10 @@ def test_published_tables_equal_the_computed_ones(spark, data_root, tmp_path):
     data = f"{data_root}/sf0.001"
     root = str(tmp_path / "published")
     assert rows(dashboard.refresh_minute_metrics(spark, data, publish_to=root)) == \
-        rows(dashboard.refresh_minute_metrics(spark, data))
+        rows(dashboard.refresh_minute_metrics(spark, data, publish=False))
     assert rows(curated.refresh_enriched(spark, data, publish_to=str(tmp_path / "curated"))) == \
-        rows(curated.refresh_enriched(spark, data))
+        rows(curated.refresh_enriched(spark, data, publish=False))
+    assert P.latest_version(spark, root) is not None
 
 
 def test_unmarked_versions_stay_invisible(spark, tmp_path):
