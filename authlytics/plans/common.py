@@ -23,6 +23,6 @@ def route_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_routes(spark, data_dir)
 
 
-def default_publish_root(spark: SparkSession) -> str:
-    """Where refreshes publish when no folder is given: ``<spark.checkpoint.dir>/published``."""
-    return f"{work_root(spark)}/published"
+def default_publish_root(spark: SparkSession, table: str) -> str:
+    """Where a refresh publishes ``table`` when no folder is given: ``<spark.checkpoint.dir>/published/<table>``."""
+    return f"{work_root(spark)}/published/{table}"

@@ -41,7 +41,7 @@ def refresh_enriched(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, da
     table = _enriched(spark, data_dir, as_of, days)
     if not publish:
         return table
-    publish_to = publish_to or default_publish_root(spark)
+    publish_to = publish_to or default_publish_root(spark, "enriched")
     dated = table.withColumn(EVENT_DATE, F.to_date("event_ts"))
     write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
     return read_published(spark, publish_to, "enriched").drop(EVENT_DATE)
@@ -56,7 +56,7 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     table = _hourly(spark, data_dir, as_of, days)
     if not publish:
         return table
-    publish_to = publish_to or default_publish_root(spark)
+    publish_to = publish_to or default_publish_root(spark, "hourly")
     write_version(spark, publish_to, {"hourly": table})
     return read_published(spark, publish_to, "hourly")
 
@@ -70,7 +70,7 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     table = _daily(spark, data_dir, as_of, days)
     if not publish:
         return table
-    publish_to = publish_to or default_publish_root(spark)
+    publish_to = publish_to or default_publish_root(spark, "daily")
     write_version(spark, publish_to, {"daily": table})
     return read_published(spark, publish_to, "daily")
 

@@ -42,7 +42,7 @@ def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     table = serving.minute_metrics(raw_table(spark, data_dir), as_of, hours)
     if not publish:
         return table
-    publish_to = publish_to or default_publish_root(spark)
+    publish_to = publish_to or default_publish_root(spark, "minute_metrics")
     write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)})
     return read_published(spark, publish_to, "minute_metrics")
 
@@ -56,7 +56,7 @@ def refresh_event_search(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     table = serving.event_search(raw_table(spark, data_dir), as_of, minutes)
     if not publish:
         return table
-    publish_to = publish_to or default_publish_root(spark)
+    publish_to = publish_to or default_publish_root(spark, "event_search")
     write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)})
     return read_published(spark, publish_to, "event_search")
 

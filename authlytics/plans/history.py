@@ -86,7 +86,7 @@ def refresh_all(spark: SparkSession, raw: DataFrame, as_of, root: str) -> dict[s
 def refresh_serving_and_curated(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                 root: str | None = None) -> DataFrame:
     """The scheduled refresh; returns each published table's row count."""
-    root = root or f"{work_root(spark)}/published"
+    root = root or f"{work_root(spark)}/published/all"
     counts = refresh_all(spark, raw_table(spark, data_dir), as_of, root)
     return spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, rows bigint")
 

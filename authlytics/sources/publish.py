@@ -71,12 +71,12 @@ def write_version(
 
 
 def read_published(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
-    """The table as of the newest published version."""
-    version = latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version, table))
+    """The table as of the newest published version that holds it."""
+    for version in reversed(published_versions(spark, root)):
+        if exists(spark, version_path(root, version, table)):
+            reader = spark.read.schema(schema) if schema is not None else spark.read
+            return reader.parquet(version_path(root, version, table))
+    raise FileNotFoundError(f"no published {table} under {root}")
 
 
 def drop_versions(spark: SparkSession, root: str, versions: list[str]) -> None:

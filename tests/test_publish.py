@@ -38,3 +38,11 @@ def test_command_line_lists_and_runs_queries(spark, data_root, capsys, tmp_path)
     out = str(tmp_path / "kpi")
     assert main(["kpi_summary", "--data", f"{data_root}/sf0.001", "--set", "minutes=30", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_each_table_reads_its_own_newest_version(spark, tmp_path):
+    root = str(tmp_path / "mixed")
+    P.write_version(spark, root, {"a": spark.createDataFrame([(1,)], "x int")}, version="00000000000000000001")
+    P.write_version(spark, root, {"b": spark.createDataFrame([(2,)], "x int")}, version="00000000000000000002")
+    assert [r.x for r in P.read_published(spark, root, "a").collect()] == [1]
+    assert [r.x for r in P.read_published(spark, root, "b").collect()] == [2]
