@@ -16,13 +16,13 @@ def plan_of(df) -> str:
 
 
 def test_horizon_filters_reach_the_scan(spark, data_root):
-    plan = plan_of(dashboard.refresh_minute_metrics(spark, f"{data_root}/sf0.001"))
+    plan = plan_of(dashboard.refresh_minute_metrics(spark, f"{data_root}/sf0.001", publish=False))
     pushed = plan[plan.index("PushedFilters"):]
     assert "LessThanOrEqual(ingested_at" in pushed and "GreaterThanOrEqual(event_ts" in pushed
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, data_root):
-    plan = plan_of(dashboard.refresh_event_search(spark, f"{data_root}/sf0.001"))
+    plan = plan_of(dashboard.refresh_event_search(spark, f"{data_root}/sf0.001", publish=False))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
