@@ -35,7 +35,7 @@ def test_unused_columns_are_not_read(spark, data_root):
 
 @pytest.mark.parametrize("query", [
     dashboard.kpi_summary, dashboard.decline_breakdown, dashboard.latency_percentiles, dashboard.search_events,
-    curated.refresh_daily_rollup, curated.merchant_week_over_week, curated.latency_heatmap,
+    curated.daily_percentile_trend, curated.merchant_week_over_week, curated.latency_heatmap,
     monitoring.offset_gaps, monitoring.check_unique_event_ids,
 ])
 def test_no_python_in_plans(spark, data_root, query):
