@@ -122,3 +122,21 @@ def test_generated_events_round_trip_through_json(spark, events):
                     decimal.Decimal(e["amount_cents"]) / 100,
                     int(decimal.Decimal(e["latency_tenths"]) / 10 + decimal.Decimal("0.5"))) for e in events), key=repr)
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40)), min_size=1, max_size=40),
+       st.integers(1, 16), st.integers(1, 5))
+def test_offset_gaps_match_a_plain_scan(spark, lineage, offset_range, repeat_chunk):
+    from authlytics.operators.monitor import offset_gaps
+    rows = [dict(event_id=f"g{i}", event_ts="2026-03-30 11:00:00", ingested_at="2026-03-30 11:00:01",
+                 source_partition=p, source_offset=o) for i, (p, o) in enumerate(lineage)]
+    want = []
+    for part in sorted({p for p, _ in lineage}):
+        offsets = sorted(o for p, o in lineage if p == part)
+        for prev, cur in zip(offsets, offsets[1:]):
+            if cur != prev + 1:
+                want.append((part, cur, prev, cur - prev - 1))
+    got = offset_gaps(raw_rows(spark, rows), offset_range=offset_range, repeat_chunk=repeat_chunk)
+    assert sorted((r.source_partition, r.source_offset, r.previous_offset, r.missing) for r in got.collect()) == \
+        sorted(want)
