@@ -154,3 +154,19 @@ def test_watermarked_stream_survives_a_restart(spark, raw, raw_parts, tmp_path):
     watermark = stopped_at - dt.timedelta(minutes=10)
     missing = once.exceptAll(restarted).collect()
     assert all(r.event_minute < watermark for r in missing)
+
+
+def test_reading_an_idle_stream_with_as_of_expires_old_rows(spark, tmp_path):
+    # made-up rows: one event early in the window, one late
+    raw = raw_rows(spark, [
+        dict(event_id="old", event_ts="2026-03-30 10:05:00", ingested_at="2026-03-30 10:05:01"),
+        dict(event_id="new", event_ts="2026-03-30 11:55:00", ingested_at="2026-03-30 11:55:01"),
+    ])
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    append_files([raw], src)
+    query, refresher = SS.maintain_serving(raw_stream(spark, src), root, ckpt)
+    run_to_completion(query)
+    assert refresher.table("minute_metrics").count() == 2
+    later = "2026-03-30 12:30:00"
+    assert [r.event_id for r in refresher.table("event_search", as_of=later).collect()] == ["new"]
+    assert refresher.table("minute_metrics", as_of=later).count() == 1
