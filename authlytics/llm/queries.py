@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from authlytics.llm.bpe import round_trip_digests
 from authlytics.llm.language import fit_languages, identify
+from authlytics.llm.near_duplicates import near_duplicate_groups
 from authlytics.llm.packing import pack
 from authlytics.llm.quality import fit_quality, verdict, with_statistics
 from authlytics.llm.toxicity import fit_severity, severity
+from authlytics.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,4 +65,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-archived_pages = repeated_passages = near_duplicates = language_model_scores = None
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; the first of each group is kept."""
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"), percent=85)
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and read them back: payload size, digest and revisits."""
+    found = read_archives(write_archives(table(spark, data_dir, "pages")))
+    number = lambda name: F.col(name).cast("bigint")
+    return found.select(number("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+repeated_passages = language_model_scores = None
