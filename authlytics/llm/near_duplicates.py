@@ -101,9 +101,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     columns are left out.
 
     Documents with equal sets stand together as one.  In each band, documents are
-    first compared with the one of least key; then only those that are still
-    apart are compared with the rest of the band.  A large group of copies thus
-    takes one comparison for each copy.
+    first compared with one center.  Then only those that are still apart are
+    compared with others of the band, and only where what both share with the
+    center allows a link.  A large group of copies thus takes about one
+    comparison for each copy.
     """
     work_root(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
@@ -113,35 +114,55 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     distinct = filled.join(first.select(F.col("first").alias("key")), "key").drop("same")
     banded = distinct.select("key", "n", "sketch", F.explode("bands").alias("band"))
     # Bands of one document need no comparison.
-    shared = banded.groupBy("band").agg(F.min_by(F.struct("key", "n", "sketch"), "key").alias("low"), F.count("*").alias("size")).where("size > 1")
-    banded = banded.join(shared.select("band", "low"), "band").checkpoint()
-
-    wanted = banded.select("key").distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    banded = banded.join(sizes, "band").checkpoint()
+    # The document that lies in the fullest bands is the likeliest origin of the others.
+    scores = banded.groupBy("key").agg(F.sum("size").alias("score"))
+    scored = banded.join(scores, "key")
+    centers = scored.groupBy("band").agg(F.max("score").alias("score")).join(scored, ["band", "score"]).groupBy("band").agg(F.min_by(F.struct("key", "n", "sketch"), "key").alias("center"))
+    banded = banded.drop("size").join(centers, "band").checkpoint()
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(scores.select("key"), "key")
     sets = sets_of(texts, kind).checkpoint()
-    low = banded.select(F.struct("key", "n", "sketch").alias("own"), "low").where("own.key != low.key")
-    pairs = low.where(_may_link("own", "low", percent)).select(F.col("own.key").alias("a"), F.col("low.key").alias("b"))
-    links = _confirmed(pairs, sets, percent).checkpoint()
+    own = banded.select(F.struct("key", "n", "sketch").alias("own"), "center").where("own.key != center.key")
+    pairs = own.where(_may_link("own", "center", percent)).select(F.col("own.key").alias("a"), F.col("center.key").alias("b"))
+    compared = _compared(pairs, sets).withColumn("added", F.array_except("of_a", "of_b")).drop("of_a", "of_b").checkpoint()
+    links = compared.where(_alike("common", "n_a", "n_b", percent)).select("a", "b")
 
     groups = components(links)
-    placed = banded.drop("low").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-    split = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    placed = banded.withColumn("center", F.col("center.key")).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    split = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     apart = placed.join(split.select("band", "largest"), "band")
+    apart = apart.join(compared.select(F.col("a").alias("key"), F.col("b").alias("center"), "common", "added"), ["key", "center"], "left").checkpoint()
     rest, every = apart.where("component != largest").alias("own"), apart.alias("other")
     across = (F.col("own.band") == F.col("other.band")) & (F.col("own.component") != F.col("other.component"))
-    found = rest.join(every, across & _may_link("own", "other", percent))
-    more = _confirmed(found.select(F.greatest("own.key", "other.key").alias("a"), F.least("own.key", "other.key").alias("b")), sets, percent)
-    groups = components(links.union(more))
+    found = rest.join(every, across & _may_link("own", "other", percent) & _may_share("own", "other", percent))
+    more = _compared(found.select(F.greatest("own.key", "other.key").alias("a"), F.least("own.key", "other.key").alias("b")), sets)
+    groups = components(links.union(more.where(_alike("common", "n_a", "n_b", percent)).select("a", "b")))
 
     joined = signed.select("key", "n", "same").join(first, "same", "left").withColumn("first", F.coalesce("first", "key"))
     joined = joined.join(groups.withColumnRenamed("key", "first"), "first", "left")
     return joined.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are alike."""
+def _may_share(a: str, b: str, percent: int) -> Column:
+    """Whether two rows of a band can be alike, given what each has in common with the band's center.
+
+    What two sets share lies in the center, and then is at most what either
+    shares with it, or both have added it.
+    """
+    shared = F.least(f"{a}.common", f"{b}.common")
+    enough = (100 + percent) * shared >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return F.coalesce(enough | F.arrays_overlap(f"{a}.added", f"{b}.added"), F.lit(True))
+
+
+def _alike(common: str, n_a: str, n_b: str, percent: int) -> Column:
+    return 100 * F.col(common) >= percent * (F.col(n_a) + F.col(n_b) - F.col(common))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (a, b) once, with the sizes of its whole sets and of what they have in ``common``."""
     pairs = pairs.distinct().join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
     pairs = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return pairs.withColumns({"n_a": F.size("of_a"), "n_b": F.size("of_b"), "common": F.size(F.array_intersect("of_a", "of_b"))})

@@ -11,6 +11,7 @@ from authlytics.llm.bpe import round_trip_digests
 from authlytics.llm.language import fit_languages, identify
 from authlytics.llm.near_duplicates import near_duplicate_groups
 from authlytics.llm.packing import pack
+from authlytics.llm.passages import remove_repeats
 from authlytics.llm.quality import fit_quality, verdict, with_statistics
 from authlytics.llm.toxicity import fit_severity, severity
 from authlytics.llm.warc import read_archives, write_archives
@@ -78,4 +79,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(number("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
 
 
-repeated_passages = language_model_scores = None
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes that an earlier one has."""
+    found = remove_repeats(table(spark, data_dir, "documents"), length=50)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+language_model_scores = None
