@@ -17,6 +17,8 @@ _AS = np.full(256, 32, np.uint32)
 _AS[97:123] = _AS[65:91] = np.arange(97, 123)
 _AS[128:] = np.arange(128, 256)
 GRAM, HASHES, UNKNOWN = 4, 3, "und"
+_PLAIN_LETTER = np.zeros(256, bool)
+_PLAIN_LETTER[65:91] = _PLAIN_LETTER[97:123] = True
 
 
 def text_grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,6 +82,22 @@ class LanguageFilters:
                     found[full, 64 * i + j] = np.add.reduceat((sets >> bits.dtype.type(j)) & bits.dtype.type(1), offsets[:-1][full], dtype=np.int64)
         return np.maximum(found - n[:, None] * self.chance, 0) / (1 - np.minimum(self.chance, 0.99))
 
+    def predicted(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The language of each text and the share of its n-grams that the language has, in blocks beginning at some row."""
+        names = np.array([*self.languages, UNKNOWN], object)
+        for first, grams, offsets, data in text_grams(column):
+            n = len(offsets) - 1
+            texts = column.slice(first, n)
+            counts = np.append(self.counts(grams, offsets), np.zeros((n, 1)), axis=1)
+            best = counts.argmax(1)
+            score = np.clip(counts[np.arange(n), best] / np.maximum(np.diff(offsets), 1), 0, 1)
+            ends = np.cumsum([0, *(len(t.as_buffer()) if t.is_valid else 0 for t in texts)])
+            plain = np.concatenate(([0], np.cumsum(_PLAIN_LETTER[data])))
+            for i in np.flatnonzero(plain[ends[1:]] == plain[ends[:-1]]):
+                if not any(map(str.isalpha, texts[int(i)].as_py() or "")):
+                    best[i], score[i] = len(self.languages), 0
+            yield first, names[best], score
+
 
 def _places(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
     mixed = mix(grams.astype(np.uint64) + np.uint64(1))
@@ -130,25 +148,26 @@ def identify(docs: DataFrame, model: LanguageFilters, text: str = "text", key: s
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[key].dataType.simpleString()
-    letters = np.zeros(256, bool)
-    letters[65:91] = letters[97:123] = True
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array([*known.languages, UNKNOWN], object)
         for batch in batches:
-            for first, grams, offsets, data in text_grams(batch.column(1)):
-                n = len(offsets) - 1
-                texts = batch.column(1).slice(first, n)
-                counts = known.counts(grams, offsets)
-                best = counts.argmax(1) if known.languages else np.zeros(n, np.int64)
-                score = (counts[np.arange(n), best] if known.languages else np.zeros(n)) / np.maximum(np.diff(offsets), 1)
-                ends = np.cumsum([0, *(len(t.as_buffer()) if t.is_valid else 0 for t in texts)])
-                plain = np.concatenate(([0], np.cumsum(letters[data])))
-                for i in np.flatnonzero(plain[ends[1:]] == plain[ends[:-1]]):
-                    if not any(map(str.isalpha, texts[int(i)].as_py() or "")):
-                        best[i], score[i] = len(known.languages), 0
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], ["key", "lang_pred", "score"])
+            for first, names, score in shared.value.predicted(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(names)), pa.array(names, pa.string()), pa.array(score)], ["key", "lang_pred", "score"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(predict, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+
+
+def in_known_language(docs: DataFrame, model: LanguageFilters, least_score: float = 0.25, text: str = "text") -> DataFrame:
+    """The documents in one of the model's languages, with all their columns.
+
+    Those without a letter go, and those of whose n-grams every language has less than ``least_score``.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, names, score in shared.value.predicted(batch.column(place)):
+                yield batch.slice(first, len(names)).filter(pa.array((names != UNKNOWN) & (score >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -78,18 +78,20 @@ def _bin(anchors: np.ndarray, bins: int) -> np.ndarray:
     return ((anchors >> U64(12)) % U64(bins)).astype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller key.
 
     Per document: ``key``, ``n_bytes``, the removed runs as ``starts`` and
     ``ends``, and ``kept``, the remaining bytes.  Texts count as UTF-8 bytes, a
     null text as empty; strings are judged on the texts as given.  Keys are
-    integers without nulls or repeats.  Other columns are left out.
+    integers without nulls or repeats.  Of other columns, those in ``carry`` are
+    returned too.
     """
-    kind = docs.schema[key].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = bins = size // BLOCK_BYTES + 1
-    rows = docs.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).cast("bigint").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).cast("bigint").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.struct(key, *carry).alias("own"))
+
+    kind = rows.schema["own"].dataType.simpleString()
 
     def offer(table: pa.Table) -> pa.Table:
         """The anchors of a block by bin; the last bit tells that two of its documents have it."""
@@ -212,14 +214,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
                 starts.append(edges[::2])
                 ends.append(edges[1::2])
                 kept.append(data[a:b][~gone[a:b]].tobytes() if len(edges) else raw[a:b])
-        return pa.table({"key": docs_.column("key"), "n_bytes": pa.array(sizes, pa.int64()), "starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64())), "kept": pa.array(kept, pa.large_binary()).cast(pa.binary())})
+        return pa.table({"own": docs_.column("own"), "n_bytes": pa.array(sizes, pa.int64()), "starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64())), "kept": pa.array(kept, pa.large_binary()).cast(pa.binary())})
 
     offered = rows.groupBy("block").applyInArrow(offer, "block bigint, bin bigint, anchors binary")
     chosen = offered.groupBy("bin").applyInArrow(choose, "block bigint, anchors binary")
     cuts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(cut, "block bigint, bin bigint, anchors binary, lows binary, marks binary, texts array<binary>")
     compared = cuts.groupBy("bin").applyInArrow(compare, "block bigint, runs binary")
-    done = rows.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(remove, f"key bigint, {SPANS}")
-    return done.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)
+    done = rows.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(remove, f"own {kind}, {SPANS}")
+    return done.select("own.*", "n_bytes", "starts", "ends", "kept")
 
 
 STRETCHES = pa.schema([("block", pa.int64()), ("bin", pa.int64()), ("anchors", pa.binary()), ("lows", pa.binary()), ("marks", pa.binary()), ("texts", pa.list_(pa.binary()))])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from authlytics.llm.bpe import round_trip_digests
 from authlytics.llm.language import fit_languages, identify
+from authlytics.llm.language_model import fit_language_model, score_texts
 from authlytics.llm.near_duplicates import near_duplicate_groups
 from authlytics.llm.packing import pack
 from authlytics.llm.passages import remove_repeats
@@ -88,4 +89,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-language_model_scores = None
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a word model of six sevenths of them, beside a unigram base."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    found = score_texts(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -45,6 +45,12 @@ class SeverityModel:
         edge = np.zeros((len(scores), 1))
         return np.diff(np.concatenate((edge, upto, edge + 1), 1), axis=1)
 
+    def graded(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The expected and the likeliest grade of each text, in blocks beginning at some row."""
+        for first, n, hashes, texts in text_features(column):
+            odds = self.grade_odds(self.scores(hashes, texts, n))
+            yield first, odds @ np.arange(odds.shape[1]), odds.argmax(1)
+
     def scores(self, hashes: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
         if not len(self.features):
             return np.zeros(n)
@@ -138,13 +144,22 @@ def severity(docs: DataFrame, model: SeverityModel, limit: float = 0.25, text: s
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            for first, n, hashes, texts in text_features(batch.column(1)):
-                odds = known.grade_odds(known.scores(hashes, texts, n))
-                expected = odds @ np.arange(odds.shape[1])
-                columns = [pa.array(expected), pa.array(odds.argmax(1), pa.int32()), pa.array(expected >= limit)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), *columns], ["key", "severity", "grade", "toxic"])
+            for first, expected, grades in shared.value.graded(batch.column(1)):
+                columns = [pa.array(expected), pa.array(grades, pa.int32()), pa.array(expected >= limit)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(grades)), *columns], ["key", "severity", "grade", "toxic"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(score, f"key {kind}, severity double, grade int, toxic boolean").withColumnRenamed("key", key)
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel, limit: float = 0.25, text: str = "text") -> DataFrame:
+    """The documents whose expected grade is below ``limit``, with all their columns."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, expected, _ in shared.value.graded(batch.column(place)):
+                yield batch.slice(first, len(expected)).filter(pa.array(expected < limit))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -21,13 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlytics.llm.files import located, new_folder
+from authlytics.llm.files import located, new_folder, sent_if_small
 
 MAGIC = b"WARC/1.0\r\n"
 #: Bytes of a file that one task looks through, and the longest record head.
 RANGE, HEAD = 8 << 20, 1 << 16
-#: At most so many revisits are sent to every task; more are joined by shuffling.
-SENT_REVISITS = 1_000_000
 _PRINTABLE = "".join(map(chr, range(33, 127)))
 RECORD = "id string, record_type string, refers_to string, uri string, payload_bytes bigint, payload_digest string, payload binary, path string, offset bigint"
 
@@ -74,9 +72,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", pay
     rows = pages.select(F.col(key).alias("key"), F.col(uri).cast("string").alias("uri"), body.alias("payload"))
     digests = rows.where(F.octet_length("payload") >= least_bytes).select("key", F.sha1("payload").alias("digest"))
     first = digests.groupBy("digest").agg(F.min("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(first, "digest").where("key != refers_to").select("key", "refers_to").checkpoint()
-    if revisits.count() <= SENT_REVISITS:
-        revisits = F.broadcast(revisits)
+    revisits = digests.join(first, "digest").where("key != refers_to").select("key", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = located(folder)
@@ -89,7 +85,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", pay
                     size += out.write(data := record("response" if earlier is None else "revisit", page, address, content, earlier)) or len(data)
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "bytes": [size]})
 
-    joined = rows.join(revisits, "key", "left").select("key", "uri", "payload", "refers_to")
+    joined = rows.join(sent_if_small(revisits), "key", "left").select("key", "uri", "payload", "refers_to")
     return joined.mapInArrow(write, "path string, bytes bigint").where("bytes > 0").checkpoint()
 
 
