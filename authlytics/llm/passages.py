@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already has, found with suffix arrays.
 
-Every string of 50 bytes has an anchor: the least hash among the 20-byte strings
+Every string of 50 bytes has an anchor: the least hash among the 16-byte strings
 in it.  Equal strings have equal anchors, so only stretches of text around
 anchors that occur in several documents can repeat, and equal stretches meet
 when anchors are dealt out to tasks.  There a suffix array puts equal strings
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from authlytics.llm.suffix_array import repeated_windows
 from authlytics.llm.text import U64, span_hashes, text_blocks
 
-ANCHOR = 20
+ANCHOR = 16
 #: Text bytes in a block, bytes sorted at once, and windows in one stretch, at most about.
 BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 18, 256
 SPANS = "n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
@@ -122,9 +122,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         return pa.table({"block": table.column("block"), "anchors": pa.array(told, pa.binary())})
 
     def cut(docs_: pa.Table, told: pa.Table) -> pa.Table:
-        """The different stretches of a block around shared anchors, each with the least key that has it."""
+        """The different stretches of a block around shared anchors, each with the least key that has it.
+
+        The last bit of the anchor tells that other documents of the block have it too.
+        """
         shared = np.sort(np.frombuffer(b"".join(told.column("anchors").to_pylist()), U64))
-        columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "marks": [], "texts": []}
+        columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "texts": []}
         if not len(shared) or not docs_.num_rows:
             return pa.table(columns, STRETCHES)
         keys, hashes, places, anchor_list, owners, content, base = docs_.column("key").to_numpy(), [], [], [], [], [], 0
@@ -141,11 +144,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
             base += len(data)
         hashes, places, anchors, owners, data = map(np.concatenate, (hashes, places, anchor_list, owners, content))
         order = np.lexsort((owners, hashes))
-        order = order[np.append(True, hashes[order][1:] != hashes[order][:-1])] if len(order) else order
-        hashes, places, anchors, owners, raw = hashes[order], places[order], anchors[order], owners[order], data.tobytes()
+        first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if len(order) else order
+        several = owners[order[np.append(first[1:], len(order)) - 1]] != owners[order[first]] if len(order) else order
+        order = order[first]
+        places, anchors, lows, raw = places[order], anchors[order] & ~U64(1) | np.asarray(several).astype(U64), owners[order], data.tobytes()
         block = docs_.column("block")[0].as_py()
         for b, at in _by_bin(_bin(anchors, bins), bins):
-            values = (block, b, _packed(anchors[at]), _packed(owners[at]), _packed(hashes[at]), [raw[i:j] for i, j in places[at].tolist()])
+            values = (block, b, _packed(anchors[at]), _packed(lows[at]), [raw[i:j] for i, j in places[at].tolist()])
             for column, value in zip(columns.values(), values):
                 column.append(value)
         return pa.table(columns, STRETCHES)
@@ -154,7 +159,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         """Sort the stretches of a bin; runs of windows go back with the least key that has them."""
         lists = table.column("texts").to_pylist()
         texts = [t for part in lists for t in part]
-        anchors, lows, marks = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("anchors", U64), ("lows", np.int64), ("marks", U64)))
+        anchors, lows = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("anchors", U64), ("lows", np.int64)))
+        several, anchors = (anchors & U64(1)).astype(bool), anchors & ~U64(1)
+        stops = np.cumsum([len(t) for t in texts])
+        marks = span_hashes(np.frombuffer(b"".join(texts), np.uint8), np.append(0, stops[:-1]), stops, lower=False)
         order = np.lexsort((lows, marks, anchors))
         new = np.append(True, marks[order][1:] != marks[order][:-1])
         different = order[new]
@@ -187,6 +195,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
             begin += len(part)
             first, last = np.searchsorted(mark, own), np.searchsorted(mark, own, "right")
             rows_ = np.repeat(first, last - first) + np.arange((last - first).sum()) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
+            # Where the block's only document with a stretch is the first to have it, there is nothing to tell.
+            asked = np.repeat(np.arange(begin - len(part), begin), last - first)
+            rows_ = rows_[several[asked] | (lows[asked] > runs[rows_, 3])]
             answers.append(_packed(np.column_stack((mark[rows_].view(np.int64), runs[rows_, 1:]))))
         return pa.table({"block": table.column("block"), "runs": pa.array(answers, pa.binary())})
 
@@ -218,10 +229,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     offered = rows.groupBy("block").applyInArrow(offer, "block bigint, bin bigint, anchors binary")
     chosen = offered.groupBy("bin").applyInArrow(choose, "block bigint, anchors binary")
-    cuts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(cut, "block bigint, bin bigint, anchors binary, lows binary, marks binary, texts array<binary>")
+    cuts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(cut, "block bigint, bin bigint, anchors binary, lows binary, texts array<binary>")
     compared = cuts.groupBy("bin").applyInArrow(compare, "block bigint, runs binary")
     done = rows.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(remove, f"own {kind}, {SPANS}")
     return done.select("own.*", "n_bytes", "starts", "ends", "kept")
 
 
-STRETCHES = pa.schema([("block", pa.int64()), ("bin", pa.int64()), ("anchors", pa.binary()), ("lows", pa.binary()), ("marks", pa.binary()), ("texts", pa.list_(pa.binary()))])
+STRETCHES = pa.schema([("block", pa.int64()), ("bin", pa.int64()), ("anchors", pa.binary()), ("lows", pa.binary()), ("texts", pa.list_(pa.binary()))])
