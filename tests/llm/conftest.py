@@ -1,0 +1,33 @@
+import os
+from pathlib import Path
+
+import pytest
+
+# Workers import the library as well.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[2]), os.environ.get("PYTHONPATH", "")])
+
+# Made-up prose for the tests.
+WORDS = "the river stone of a cold morning Light falls over green hills and no one sees it rain again".split()
+
+
+def prose(seed: int, n: int) -> str:
+    return " ".join(WORDS[(seed * 7919 + i * i * 31 + i * seed * 17) % len(WORDS)] + str((seed * i) % 7) for i in range(n))
+
+
+BASE = prose(1, 120)
+TEXTS = [
+    BASE, BASE, BASE.replace("river", "lake", 1), None, "", " \n\t ", "one", "one two three", prose(2, 90), BASE[:300] + " " + prose(3, 80),
+    prose(4, 60) + "\n" + prose(2, 90)[40:260], "É à ñ " * 40, prose(5, 4000), "ab" * 3000, "ab" * 3000 + "c", "日本語" * 30, "<|endoftext|> it's  9 ***",
+]
+
+
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Odd texts, with extra columns whose names the operators use themselves."""
+    rows = [(i, t, None, i, "x") for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, key string, n int, component string").repartition(3).cache()
+
+
+@pytest.fixture(scope="session")
+def no_documents(documents):
+    return documents.where("doc_id < 0")
