@@ -5,21 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A route table is configuration: broadcast it only while it stays this small.
-MAX_BROADCAST_ROUTES = 10_000
 
-
-def route_topics(records: DataFrame, routes: DataFrame, max_broadcast_routes: int = MAX_BROADCAST_ROUTES) -> DataFrame:
+def route_topics(records: DataFrame, routes: DataFrame) -> DataFrame:
     """Each record with the landing table of its topic (exact match), NULL when unrouted.
 
-    The route table is broadcast only after checking that it has at most
-    ``max_broadcast_routes`` rows; a larger one is joined with a shuffle.
     Routing never looks at the value, so malformed records are routed too.
     """
-    small = routes.limit(max_broadcast_routes + 1).count() <= max_broadcast_routes
-    side = F.broadcast(routes) if small else routes
-    routed = records.select("topic", "partition", "offset").join(
-        side.select("topic", "target_table"), "topic", "left")
+    routed = records.select("topic", "partition", "offset").join(routes.select("topic", "target_table"), "topic", "left")
     return routed.select("topic", "partition", "offset", "target_table")
 
 

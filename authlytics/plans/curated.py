@@ -15,7 +15,7 @@ from authlytics import DEFAULT_AS_OF
 from authlytics.operators import curated, trends
 from authlytics.plans import sql as Q
 from authlytics.plans.common import default_publish_root, raw_table
-from authlytics.sources.publish import read_published, write_version
+from authlytics.sources.publish import read_version, write_version
 from authlytics.sources.tables import EVENT_DATE
 
 A = Q.ts(DEFAULT_AS_OF)
@@ -43,8 +43,8 @@ def refresh_enriched(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, da
         return table
     publish_to = publish_to or default_publish_root(spark, "enriched")
     dated = table.withColumn(EVENT_DATE, F.to_date("event_ts"))
-    write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
-    return read_published(spark, publish_to, "enriched").drop(EVENT_DATE)
+    version = write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
+    return read_version(spark, publish_to, version, "enriched", dated.schema).drop(EVENT_DATE)
 
 
 REFRESH_ENRICHED_SQL = Q.enriched(DEFAULT_AS_OF)
@@ -57,8 +57,8 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "hourly")
-    write_version(spark, publish_to, {"hourly": table})
-    return read_published(spark, publish_to, "hourly")
+    version = write_version(spark, publish_to, {"hourly": table})
+    return read_version(spark, publish_to, version, "hourly", table.schema)
 
 
 REFRESH_HOURLY_ROLLUP_SQL = Q.hourly(DEFAULT_AS_OF)
@@ -71,8 +71,8 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "daily")
-    write_version(spark, publish_to, {"daily": table})
-    return read_published(spark, publish_to, "daily")
+    version = write_version(spark, publish_to, {"daily": table})
+    return read_version(spark, publish_to, version, "daily", table.schema)
 
 
 REFRESH_DAILY_ROLLUP_SQL = Q.daily(DEFAULT_AS_OF)

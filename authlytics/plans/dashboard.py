@@ -15,7 +15,7 @@ from authlytics.functions.time import minus
 from authlytics.operators import live, search, serving
 from authlytics.plans import sql as Q
 from authlytics.plans.common import default_publish_root, raw_table
-from authlytics.sources.publish import read_published, write_version
+from authlytics.sources.publish import read_version, write_version
 from authlytics.sources.tables import clustered
 
 A = Q.ts(DEFAULT_AS_OF)
@@ -43,8 +43,8 @@ def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "minute_metrics")
-    write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)})
-    return read_published(spark, publish_to, "minute_metrics")
+    version = write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)})
+    return read_version(spark, publish_to, version, "minute_metrics", table.schema)
 
 
 REFRESH_MINUTE_METRICS_SQL = Q.minute_metrics(DEFAULT_AS_OF)
@@ -57,8 +57,8 @@ def refresh_event_search(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "event_search")
-    write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)})
-    return read_published(spark, publish_to, "event_search")
+    version = write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)})
+    return read_version(spark, publish_to, version, "event_search", table.schema)
 
 
 REFRESH_EVENT_SEARCH_SQL = Q.event_search(DEFAULT_AS_OF)

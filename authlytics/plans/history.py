@@ -68,7 +68,7 @@ def refresh_all(spark: SparkSession, raw: DataFrame, as_of, root: str) -> dict[s
     enriched = curated.enrich(raw, as_of, 7).withColumn(EVENT_DATE, F.to_date("event_ts"))
     # Raw is read by event-date partition, so each task already writes one or two day folders.
     enriched.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(path("enriched"))
-    stored = spark.read.parquet(path("enriched")).select(*curated.ENRICHED_COLUMNS)
+    stored = spark.read.schema(enriched.schema).parquet(path("enriched")).select(*curated.ENRICHED_COLUMNS)
     curated.hourly_rollup(stored).write.mode("overwrite").parquet(path("hourly"))
     curated.daily_rollup(stored).write.mode("overwrite").parquet(path("daily"))
     recent = serving.horizon_rows(raw, as_of, hours=2).persist(StorageLevel.MEMORY_AND_DISK)

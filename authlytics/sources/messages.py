@@ -19,6 +19,8 @@ from authlytics.sources.schemas import EVENT_FIELDS, FIELD_LENGTHS, MAP_TYPE, OP
 AUTH_TOPIC = "payments.auth"
 REQUIRED_FIELDS = [f for f in EVENT_FIELDS if f not in OPTIONAL_FIELDS]
 UNPARSABLE = "unparsable"
+# A cast alone would also read a lone time as today's, and a lone year as its first day.
+DATE_AND_TIME = r"^\s*\d{4,}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
 
 # Every field is first read as text: a JSON string gives its content, any other
 # JSON value its JSON text, so conversion rules are applied uniformly below.
@@ -37,7 +39,7 @@ def converted(field: str, text: Column) -> Column:
     * ``auth_latency_ms``: rounded half up to a whole millisecond (99.5 gives 100).
     """
     if field == "event_ts":
-        return text.try_cast(T.TimestampType()).cast(T.TimestampNTZType())
+        return F.when(text.rlike(DATE_AND_TIME), text.try_cast(T.TimestampType()).cast(T.TimestampNTZType()))
     if field == "amount":
         return F.round(_wide_decimal(text), 2).try_cast(T.DecimalType(12, 2))
     if field == "auth_latency_ms":
@@ -53,7 +55,10 @@ def parse(messages: DataFrame) -> DataFrame:
     many expressions that read its fields (it would otherwise re-parse the
     text for each of them).
     """
-    is_object = F.json_object_keys("value").isNotNull()
+    # The lenient readers take a first object followed by other text, and single quotes.
+    one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    strict = one_value & F.try_parse_json("value").isNotNull()
+    is_object = F.coalesce(strict, F.lit(False)) & F.json_object_keys("value").isNotNull()
     parse_once = F.explode(F.array(F.struct(
         is_object.alias("is_object"), F.from_json("value", _TEXT_SCHEMA).alias("fields"))))
     parsed = messages.select("*", parse_once.alias("_parse")).select(

@@ -70,6 +70,16 @@ def write_version(
     return version
 
 
+def refresh_version(previous: str | None) -> str:
+    """A name that sorts after ``previous``, a micro-batch or its earlier refresh, and before the next micro-batch."""
+    return f"{(previous or '000000000000').partition('-')[0]}-{new_version()}"
+
+
+def read_version(spark: SparkSession, root: str, version: str, table: str, schema) -> DataFrame:
+    """A table of one version, also when it is empty."""
+    return spark.read.schema(schema).parquet(version_path(root, version, table))
+
+
 def read_published(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
     """The table as of the newest published version that holds it."""
     for version in reversed(published_versions(spark, root)):
@@ -92,13 +102,17 @@ def mark_published(spark: SparkSession, root: str, version: str, note: str = "")
     ``note`` (small text, such as the refresh clock) is stored in the marker
     itself, so it becomes visible in the same atomic step as the tables.
     """
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/v{version}/{MARKER}")
-    out = fs.create(marker, True)
+    folder = f"{root.rstrip('/')}/v{version}"
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    _, unfinished = _fs(spark, f"{folder}/{MARKER}.{new_version()}")
+    out = fs.create(unfinished, True)
     try:
         if note:
             out.write(bytearray(note.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, marker) and not fs.exists(marker):
+        raise OSError(f"cannot publish {folder}")
 
 
 def published_note(spark: SparkSession, root: str, version: str) -> str:

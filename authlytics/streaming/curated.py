@@ -98,20 +98,27 @@ class RollupRefresher:
         note = {"clock": clock.isoformat(sep=" "), "manifest": [(t, d.isoformat(), p) for t, d, p in entries]}
         P.mark_published(self.spark, self.root, version, json.dumps(note))
 
+    def _pending_days(self, clock) -> set:
+        """Days with stored rows that landed after the last published moment, so that no rollup has them yet."""
+        if clock is None or not P.exists(self.spark, self.store):
+            return set()
+        waiting = read_landed(self.spark, self.store).filter(F.col("ingested_at") > ntz(clock))
+        return {r[0] for r in waiting.select(EVENT_DATE).distinct().collect()}
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         version = f"{epoch_id:012d}"
         rows = batch.select(*[f.name for f in RAW_SCHEMA.fields])
-        if self.until is not None:
-            rows = rows.filter(F.col("ingested_at") <= ntz(self.until))
         enriched = curated.tiered(rows).withColumn(EVENT_DATE, F.to_date("event_ts")).persist()
         try:
             stats = enriched.agg(F.max("ingested_at"), F.collect_set(EVENT_DATE)).first()
             if stats[0] is None:
                 return  # no new rows: nothing to land or rebuild
             prev_version, manifest, prev_clock = self._previous(before=version)
-            clock = max([c for c in (prev_clock, stats[0]) if c is not None])
+            newest = stats[0] if self.until is None else min(stats[0], self.until)
+            clock = max([c for c in (prev_clock, newest) if c is not None])
+            touched = set(stats[1] or []) | self._pending_days(prev_clock)
             land_batch(enriched, self.store, f"stream-{epoch_id:012d}")
-            self._rebuild(version, set(stats[1] or []), manifest, clock, clock)
+            self._rebuild(version, touched, manifest, clock, clock)
         finally:
             enriched.unpersist()
 
@@ -121,9 +128,9 @@ class RollupRefresher:
         refresh_at = to_datetime(refresh_at)
         if prev_clock is not None and refresh_at < prev_clock:
             raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {prev_clock} were already merged")
-        version = f"{prev_version or '000000000000'}-{P.new_version()}"
+        version = P.refresh_version(prev_version)
         clock = refresh_at
-        self._rebuild(version, set(), manifest, clock, refresh_at)
+        self._rebuild(version, self._pending_days(prev_clock), manifest, clock, refresh_at)
         return version
 
     def table(self, name: str) -> DataFrame:

@@ -10,14 +10,21 @@ only after both writes returned, and a failed write fails the micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 from authlytics.sources import messages as MS
 from authlytics.sources.tables import RAW, land_batch, table_path
 
 
-def batch_label(epoch_id: int) -> str:
-    return f"stream-{epoch_id:012d}"
+def batch_label(stream_id: str, epoch_id: int) -> str:
+    return f"stream-{stream_id}-{epoch_id:012d}"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a query keeps in its checkpoint: the same after a restart, another after a reset."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def ingest_stream(messages: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str,
@@ -34,7 +41,7 @@ def ingest_stream(messages: DataFrame, raw_path: str, quarantine_path: str, chec
         try:
             if on_error == "fail":
                 MS.fail_on_invalid(parsed)
-            label = batch_label(epoch_id)
+            label = batch_label(stream_id(batch.sparkSession, checkpoint), epoch_id)
             land_batch(MS.landed_rows(parsed), raw_path, label)
             land_batch(MS.quarantined_rows(parsed), quarantine_path, label)
         finally:

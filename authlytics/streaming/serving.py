@@ -98,20 +98,22 @@ class ServingRefresher:
         P.drop_versions(self.spark, self.root, stale)
         self.created = self.created[-KEEP_VERSIONS:]
 
+    def _merged(self, state: DataFrame, clock) -> DataFrame:
+        """The state at ``clock``; rows that land later wait in it as they are."""
+        landed, pending = F.col("ingested_at") <= ntz(clock), F.col("ingested_at") > ntz(clock)
+        return prune_state(state.filter(landed), minus(clock, hours=self.hours)).unionByName(state.filter(pending))
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         version = f"{epoch_id:012d}"
-        rows = batch.select(*STATE_COLUMNS)
-        if self.until is not None:
-            rows = rows.filter(F.col("ingested_at") <= ntz(self.until))
-        rows = rows.persist()
+        rows = batch.select(*STATE_COLUMNS).persist()
         try:
             prev_version, prev_clock = self._previous(before=version)
             newest = rows.agg(F.max("ingested_at")).first()[0]
             if newest is None:
                 return  # no new rows: the clock and every table stay as published
+            newest = newest if self.until is None else min(newest, self.until)
             clock = max([c for c in (prev_clock, newest) if c is not None])
-            state = self._state(prev_version).unionByName(rows)
-            self._write(version, prune_state(state, minus(clock, hours=self.hours)), clock, clock)
+            self._write(version, self._merged(self._state(prev_version).unionByName(rows), clock), clock, clock)
         finally:
             rows.unpersist()
 
@@ -122,13 +124,12 @@ class ServingRefresher:
         state no longer holds copies that later landings superseded.
         """
         prev_version, prev_clock = self._previous()
-        version = f"{prev_version or '000000000000'}-{P.new_version()}"
+        version = P.refresh_version(prev_version)
         refresh_at = to_datetime(refresh_at)
         if prev_clock is not None and refresh_at < prev_clock:
             raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {prev_clock} were already merged")
         clock = refresh_at
-        state = prune_state(self._state(prev_version), minus(refresh_at, hours=self.hours))
-        self._write(version, state, clock, refresh_at)
+        self._write(version, self._merged(self._state(prev_version), clock), clock, refresh_at)
         return version
 
     def table(self, name: str, as_of=None) -> DataFrame:

@@ -58,6 +58,15 @@ def test_unparsable_values(spark):
     assert got == [["unparsable"]] * 7
 
 
+def test_lenient_json_and_incomplete_times_are_refused(spark):
+    # deliberately broken message bodies, made up for the test
+    good = json.dumps(GOOD)
+    broken = [good + " tail", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("VISA", "VI\nSA")]
+    assert reasons_of(spark, broken) == [["unparsable"]] * len(broken)
+    times = ["12:30:00", "2026", 2026, "2026-03-02"]
+    assert reasons_of(spark, [with_(event_ts=t) for t in times]) == [["bad_value:event_ts"]] * len(times)
+
+
 def test_field_reasons(spark):
     got = reasons_of(spark, [
         "{}",

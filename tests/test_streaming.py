@@ -170,3 +170,33 @@ def test_reading_an_idle_stream_with_as_of_expires_old_rows(spark, tmp_path):
     later = "2026-03-30 12:30:00"
     assert [r.event_id for r in refresher.table("event_search", as_of=later).collect()] == ["new"]
     assert refresher.table("minute_metrics", as_of=later).count() == 1
+
+
+def test_streams_resumed_at_a_later_moment_lose_nothing(spark, raw, tmp_path):
+    src, earlier = str(tmp_path / "src"), "2026-03-01 23:30:00"
+    append_files([raw], src)
+    for moment in (earlier, AS_OF):
+        query, served = SS.maintain_serving(raw_stream(spark, src), str(tmp_path / "s"), str(tmp_path / "sc"), until=moment)
+        run_to_completion(query)
+        served.refresh(moment)
+        assert rows(served.table("minute_metrics")) == rows(serving.minute_metrics(raw, moment))
+        assert rows(served.table("event_search")) == rows(serving.event_search(raw, moment))
+        query, rollups = SC.maintain_rollups(raw_stream(spark, src), str(tmp_path / "r"), str(tmp_path / "rc"), until=moment)
+        run_to_completion(query)
+        rollups.refresh(moment)
+        assert rows(rollups.table("daily")) == rows(curated.daily_rollup(curated.enrich(raw, moment, 7)))
+
+
+def test_two_streams_share_a_raw_table(spark, data_root, tmp_path):
+    msgs = spark.read.parquet(f"{data_root}/sf0.001/auth_messages.parquet")
+    paths = SI.landing_paths(str(tmp_path / "landing"))
+    for i, part in enumerate(chunks(msgs, "timestamp", 2)):
+        append_files([part], str(tmp_path / f"m{i}"))
+        run_to_completion(SI.ingest_stream(message_stream(spark, str(tmp_path / f"m{i}")), paths["raw"], paths["quarantine"], str(tmp_path / f"c{i}")))
+    assert read_landed(spark, paths["raw"]).count() + read_landed(spark, paths["quarantine"]).count() == MS.auth_records(msgs).count()
+
+
+def test_an_idle_stream_refreshes_many_times(spark, tmp_path):
+    served = SS.ServingRefresher(spark, str(tmp_path / "serving"))
+    names = [served.refresh(dt.datetime(2026, 3, 2, 0, i)) for i in range(15)]
+    assert names == sorted(set(names)) and len({len(n) for n in names}) == 1
