@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already has, found with suffix arrays.
 
-Every string of 50 bytes has an anchor: the least hash among the 16-byte strings
+Every string of 50 bytes has an anchor: the least hash among the 20-byte strings
 in it.  Equal strings have equal anchors, so only stretches of text around
 anchors that occur in several documents can repeat, and equal stretches meet
 when anchors are dealt out to tasks.  There a suffix array puts equal strings
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from authlytics.llm.suffix_array import repeated_windows
 from authlytics.llm.text import U64, span_hashes, text_blocks
 
-ANCHOR = 16
+ANCHOR = 20
 #: Text bytes in a block, bytes sorted at once, and windows in one stretch, at most about.
-BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 18, 256
+BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 14, 256
 SPANS = "n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 
 
@@ -64,6 +64,12 @@ def _packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers).tobytes()
 
 
+def _marks(texts: list[bytes]) -> np.ndarray:
+    """The hash that names each stretch of text."""
+    stops = np.cumsum([len(t) for t in texts])
+    return span_hashes(np.frombuffer(b"".join(texts), np.uint8), np.append(0, stops[:-1]), stops, lower=False)
+
+
 def _by_bin(bins: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(bins, kind="stable")
     cuts = np.searchsorted(bins[order], np.arange(most + 1)) if most < len(bins) else None
@@ -161,8 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         texts = [t for part in lists for t in part]
         anchors, lows = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("anchors", U64), ("lows", np.int64)))
         several, anchors = (anchors & U64(1)).astype(bool), anchors & ~U64(1)
-        stops = np.cumsum([len(t) for t in texts])
-        marks = span_hashes(np.frombuffer(b"".join(texts), np.uint8), np.append(0, stops[:-1]), stops, lower=False)
+        marks = np.concatenate([_marks(part) for part in lists])
         order = np.lexsort((lows, marks, anchors))
         new = np.append(True, marks[order][1:] != marks[order][:-1])
         different = order[new]
