@@ -26,6 +26,8 @@ from authlytics.llm.text import U64, span_hashes, text_blocks
 ANCHOR = 20
 #: Text bytes in a block, bytes sorted at once, and windows in one stretch, at most about.
 BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 14, 256
+#: Text bytes hashed at once; the arrays made of them then fit a processor's cache.
+HASHED_BYTES = 1 << 17
 SPANS = "n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 
 
@@ -103,7 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         """The anchors of a block by bin; the last bit tells that two of its documents have it."""
         found, owner = [], []
         texts = table.column("text").combine_chunks()
-        for first, data, offsets in text_blocks(texts):
+        for first, data, offsets in text_blocks(texts, HASHED_BYTES):
             doc, _, _, anchors = stretches(data, offsets, length)
             found.append(anchors & ~U64(1))
             owner.append(doc + first)
@@ -137,7 +139,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         if not len(shared) or not docs_.num_rows:
             return pa.table(columns, STRETCHES)
         keys, hashes, places, anchor_list, owners, content, base = docs_.column("key").to_numpy(), [], [], [], [], [], 0
-        for first, data, offsets in text_blocks(docs_.column("text").combine_chunks()):
+        for first, data, offsets in text_blocks(docs_.column("text").combine_chunks(), HASHED_BYTES):
             doc, start, count, anchors = stretches(data, offsets, length)
             near = anchors & ~U64(1)
             known = shared[np.minimum(np.searchsorted(shared, near), len(shared) - 1)] == near
@@ -212,7 +214,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         order = np.argsort(mark, kind="stable")
         runs, mark = runs[order], mark[order]
         keys, sizes, starts, ends, kept = docs_.column("key").to_numpy(), [], [], [], []
-        for first, data, offsets in text_blocks(docs_.column("text").combine_chunks()):
+        for first, data, offsets in text_blocks(docs_.column("text").combine_chunks(), HASHED_BYTES):
             doc, start, count, _ = stretches(data, offsets, length)
             hashes = span_hashes(data, start, start + count + length - 1, lower=False)
             low, high = np.searchsorted(mark, hashes), np.searchsorted(mark, hashes, "right")
