@@ -28,6 +28,8 @@ ANCHOR = 20
 BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 14, 256
 #: Text bytes hashed at once; the arrays made of them then fit a processor's cache.
 HASHED_BYTES = 1 << 17
+#: Anchors are 6 bytes of a hash.  Two that are equal by chance only have more stretches compared.
+ANCHOR_BITS = U64((1 << 48) - 1)
 SPANS = "n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 
 
@@ -59,13 +61,23 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts, text = np.repeat(starts, parts) + step * STRETCH, np.repeat(text, parts)
         counts = np.minimum(np.repeat(counts, parts) - step * STRETCH, STRETCH)
-    return text, starts, counts, least[starts]
+    return text, starts, counts, least[starts] & ANCHOR_BITS
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers).tobytes()
 
 
+def _packed_anchors(anchors: np.ndarray) -> bytes:
+    return np.ascontiguousarray(anchors, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _anchors(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _marks(texts: list[bytes]) -> np.ndarray:
     """The hash that names each stretch of text."""
     stops = np.cumsum([len(t) for t in texts])
@@ -115,18 +127,18 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(anchors)) - 1
         anchors = anchors[first] | (owner[first] != owner[last]).astype(U64)
-        cut = [(b, _packed(anchors[at])) for b, at in _by_bin(_bin(anchors, bins), bins)]
+        cut = [(b, _packed_anchors(anchors[at])) for b, at in _by_bin(_bin(anchors, bins), bins)]
         block = table.column("block")[0].as_py()
         return pa.table({"block": pa.array([block] * len(cut), pa.int64()), "bin": pa.array([b for b, _ in cut], pa.int64()), "anchors": pa.array([a for _, a in cut], pa.binary())})
 
     def choose(table: pa.Table) -> pa.Table:
         """Tell each block which of its anchors another document has too."""
-        lists = [np.frombuffer(a, U64) for a in table.column("anchors").to_pylist()]
+        lists = [_anchors(a) for a in table.column("anchors").to_pylist()]
         anchors = np.concatenate(lists)
         names, at, count = np.unique(anchors & ~U64(1), return_inverse=True, return_counts=True)
         shared = (count > 1)[at] | (anchors & U64(1)).astype(bool)
         cuts = np.cumsum([len(x) for x in lists])[:-1]
-        told = [_packed(a[s] & ~U64(1)) for a, s in zip(lists, np.split(shared, cuts))]
+        told = [_packed_anchors(a[s] & ~U64(1)) for a, s in zip(lists, np.split(shared, cuts))]
         return pa.table({"block": table.column("block"), "anchors": pa.array(told, pa.binary())})
 
     def cut(docs_: pa.Table, told: pa.Table) -> pa.Table:
@@ -134,7 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
         The last bit of the anchor tells that other documents of the block have it too.
         """
-        shared = np.sort(np.frombuffer(b"".join(told.column("anchors").to_pylist()), U64))
+        shared = np.sort(_anchors(b"".join(told.column("anchors").to_pylist())))
         columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "texts": []}
         if not len(shared) or not docs_.num_rows:
             return pa.table(columns, STRETCHES)
@@ -158,7 +170,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         places, anchors, lows, raw = places[order], anchors[order] & ~U64(1) | np.asarray(several).astype(U64), owners[order], data.tobytes()
         block = docs_.column("block")[0].as_py()
         for b, at in _by_bin(_bin(anchors, bins), bins):
-            values = (block, b, _packed(anchors[at]), _packed(lows[at]), [raw[i:j] for i, j in places[at].tolist()])
+            values = (block, b, _packed_anchors(anchors[at]), _packed(lows[at]), [raw[i:j] for i, j in places[at].tolist()])
             for column, value in zip(columns.values(), values):
                 column.append(value)
         return pa.table(columns, STRETCHES)
@@ -167,7 +179,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         """Sort the stretches of a bin; runs of windows go back with the least key that has them."""
         lists = table.column("texts").to_pylist()
         texts = [t for part in lists for t in part]
-        anchors, lows = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("anchors", U64), ("lows", np.int64)))
+        anchors = _anchors(b"".join(table.column("anchors").to_pylist()))
+        lows = np.frombuffer(b"".join(table.column("lows").to_pylist()), np.int64)
         several, anchors = (anchors & U64(1)).astype(bool), anchors & ~U64(1)
         marks = np.concatenate([_marks(part) for part in lists])
         order = np.lexsort((lows, marks, anchors))
