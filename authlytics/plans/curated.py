@@ -36,14 +36,14 @@ def _daily(spark, data_dir, as_of, days=7) -> DataFrame:
 # ---------------------------------------------------------------- curated tables
 
 def refresh_enriched(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                     publish: bool = True, publish_to: str | None = None) -> DataFrame:
-    """The enriched table, written partitioned by event date and published; returns the published table."""
+                     publish: bool = True, publish_to: str | None = None, version: str | None = None) -> DataFrame:
+    """The enriched table,written partitioned by event date and published; returns the published table."""
     table = _enriched(spark, data_dir, as_of, days)
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "enriched")
     dated = table.withColumn(EVENT_DATE, F.to_date("event_ts"))
-    version = write_version(spark, publish_to, {"enriched": dated}, partition_by={"enriched": [EVENT_DATE]})
+    version = write_version(spark, publish_to, {"enriched": dated}, version, {"enriched": [EVENT_DATE]})
     return read_version(spark, publish_to, version, "enriched", dated.schema).drop(EVENT_DATE)
 
 
@@ -51,13 +51,14 @@ REFRESH_ENRICHED_SQL = Q.enriched(DEFAULT_AS_OF)
 
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                          publish: bool = True, publish_to: str | None = None) -> DataFrame:
+                          publish: bool = True, publish_to: str | None = None,
+                          version: str | None = None) -> DataFrame:
     """The hourly rollup per hour and the eight dimensions, published; returns the published table."""
     table = _hourly(spark, data_dir, as_of, days)
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "hourly")
-    version = write_version(spark, publish_to, {"hourly": table})
+    version = write_version(spark, publish_to, {"hourly": table}, version)
     return read_version(spark, publish_to, version, "hourly", table.schema)
 
 
@@ -65,13 +66,13 @@ REFRESH_HOURLY_ROLLUP_SQL = Q.hourly(DEFAULT_AS_OF)
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: float = 7,
-                         publish: bool = True, publish_to: str | None = None) -> DataFrame:
+                         publish: bool = True, publish_to: str | None = None, version: str | None = None) -> DataFrame:
     """The daily rollup (exact percentiles and distinct counts), published; returns the published table."""
     table = _daily(spark, data_dir, as_of, days)
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "daily")
-    version = write_version(spark, publish_to, {"daily": table})
+    version = write_version(spark, publish_to, {"daily": table}, version)
     return read_version(spark, publish_to, version, "daily", table.schema)
 
 

@@ -32,7 +32,8 @@ def _es(spark, data_dir, as_of, minutes=60) -> DataFrame:
 # ---------------------------------------------------------------- serving tables
 
 def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 2,
-                           publish: bool = True, publish_to: str | None = None) -> DataFrame:
+                           publish: bool = True, publish_to: str | None = None,
+                           version: str | None = None) -> DataFrame:
     """Build the minute metrics table, write it clustered and publish it atomically; return the published table.
 
     ``publish_to`` defaults to ``<spark.checkpoint.dir>/published``; ``publish=False``
@@ -43,7 +44,8 @@ def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "minute_metrics")
-    version = write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)})
+    version = write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)},
+                            version)
     return read_version(spark, publish_to, version, "minute_metrics", table.schema)
 
 
@@ -51,13 +53,14 @@ REFRESH_MINUTE_METRICS_SQL = Q.minute_metrics(DEFAULT_AS_OF)
 
 
 def refresh_event_search(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 60,
-                         publish: bool = True, publish_to: str | None = None) -> DataFrame:
+                         publish: bool = True, publish_to: str | None = None, version: str | None = None) -> DataFrame:
     """Build the event search table, write it clustered and publish it atomically; return the published table."""
     table = serving.event_search(raw_table(spark, data_dir), as_of, minutes)
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "event_search")
-    version = write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)})
+    version = write_version(spark, publish_to, {"event_search": clustered(table, serving.EVENT_SEARCH_CLUSTER)},
+                            version)
     return read_version(spark, publish_to, version, "event_search", table.schema)
 
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from authlytics.plans import curated, dashboard, history, ingest, monitoring
+from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule
 
 PAIRS = {
     name: (getattr(module, name), getattr(module, f"{name.upper()}_SQL"))
@@ -29,6 +29,8 @@ PAIRS = {
                       "check_lineage", "data_quality_report"]),
         (ingest, ["route_topics"]),
         (history, ["kpi_summary_replay", "refresh_serving_and_curated"]),
+        (events, ["event_history", "decline_features", "incident_episodes"]),
+        (schedule, ["run_refresh_schedule"]),
     ]
     for name in names
 }
