@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from authlytics.plans import curated, dashboard, history, ingest, monitoring, streams
+from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule, streams
 
-MODULES = [dashboard, curated, monitoring, ingest, history, streams]
+MODULES = [dashboard, curated, monitoring, ingest, history, events, schedule, streams]
 
 
 def available() -> dict:

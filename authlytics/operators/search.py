@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlytics.functions import classify as C
-from authlytics.functions.time import minus, ntz, trunc_minutes
+from authlytics.functions.time import minus, ntz, to_datetime, trunc_minutes
 from authlytics.functions import measures as M
 from authlytics.operators.dedup import latest_copy
 from authlytics.operators.live import equals_filter, judged, kpi_summary, metric_rows, periods
 from authlytics.operators.ranking import top
-from authlytics.operators.serving import landed_by
+from authlytics.operators.serving import landed_by, since
 from authlytics.sources.schemas import EVENT_FIELDS
+from authlytics.sources.tables import EVENT_DATE
 
 MAX_SEARCH_LIMIT = 500
 
@@ -85,7 +86,9 @@ def advanced_search(raw: DataFrame, as_of, time_from, time_to, envs=None, region
     The time range is applied before deduplication and the attribute filters
     after it, so a superseded copy can never match.
     """
-    rows = landed_by(raw, as_of).filter((F.col("event_ts") >= ntz(time_from)) & (F.col("event_ts") < ntz(time_to)))
+    rows = since(landed_by(raw, as_of), time_from).filter(F.col("event_ts") < ntz(time_to))
+    if EVENT_DATE in raw.columns:
+        rows = rows.filter(F.col(EVENT_DATE) <= F.lit(to_datetime(time_to).date()))
     latest = latest_copy(rows)
     cond = F.lit(True)
     for col, values in [("env", envs), ("region", regions), ("country", countries), ("card_brand", card_brands),

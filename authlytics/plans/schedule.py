@@ -44,7 +44,7 @@ def real_minutes() -> Iterator[dt.datetime]:
         time.sleep(60 - time.time() % 60)
 
 
-def refresh_by_clock(spark: SparkSession, data_dir: str, moments: Iterable[dt.datetime], root: str,
+def refresh_by_clock(spark: SparkSession, moments: Iterable[dt.datetime], data_dir: str, root: str, *,
                      keep: int = 3) -> Iterator[tuple[str, dt.datetime, int, dt.datetime | None]]:
     """Refresh every table that is due at each of ``moments``; yields one log row per refresh.
 
@@ -73,7 +73,7 @@ def run_refresh_schedule(spark: SparkSession, data_dir: str, start=SCHEDULE_STAR
                          root: str | None = None) -> DataFrame:
     """Replay the refresh schedule from ``start`` to ``end``; returns its log, which is also stored."""
     root = root or f"{work_root(spark)}/published/scheduled"
-    log = list(refresh_by_clock(spark, data_dir, simulated_minutes(start, end), root))
+    log = list(refresh_by_clock(spark, simulated_minutes(start, end), data_dir, root))
     stored = f"{root}/refresh_log/{P.new_version()}"
     spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.parquet(stored)
     return spark.read.schema(LOG_SCHEMA).parquet(stored)

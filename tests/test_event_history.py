@@ -61,7 +61,7 @@ def test_incident_episodes_join_adjacent_buckets(spark):
 def test_schedule_refreshes_while_nothing_lands_and_bounds_versions(spark, data_root, tmp_path):
     end = dt.datetime(2026, 3, 2, 0, 0)
     minutes = schedule.simulated_minutes(end - dt.timedelta(minutes=4), end)
-    log = list(schedule.refresh_by_clock(spark, f"{data_root}/sf0.001", minutes, str(tmp_path), keep=2))
+    log = list(schedule.refresh_by_clock(spark, minutes, f"{data_root}/sf0.001", str(tmp_path), keep=2))
     assert [m for name, m, *_ in log if name == "minute_metrics"] == [end - dt.timedelta(minutes=i) for i in range(4, -1, -1)]
     assert sum(name == "daily" for name, *_ in log) == 1
     assert len(published_versions(spark, f"{tmp_path}/minute_metrics")) == 2

@@ -58,5 +58,8 @@ def test_landed_raw_tables_are_pruned_by_event_date(spark, data_root, tmp_path):
     df = dashboard.kpi_summary(spark, str(tmp_path), as_of="2026-03-02 12:00:00")
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan[plan.index("PartitionFilters"):]
-    from authlytics.plans import monitoring
+    found = dashboard.advanced_event_search(spark, str(tmp_path), as_of="2026-03-04 00:00:00",
+                                            time_from="2026-03-01 00:00:00", time_to="2026-03-02 00:00:00")
+    partitions = plan_of(found).partition("PartitionFilters: ")[2].partition("\n")[0]
+    assert ">= 2026-03-01" in partitions and "<= 2026-03-02" in partitions
     assert monitoring.latest_ingested(spark, str(tmp_path)).count() == 5
