@@ -38,10 +38,15 @@ def simulated_minutes(start, end) -> Iterator[dt.datetime]:
 
 
 def real_minutes() -> Iterator[dt.datetime]:
-    """The current UTC time at once and then at every full minute, without end."""
+    """The current UTC minute at once and then every further one as it begins, without end.
+
+    Minutes that pass while a refresh runs are skipped.
+    """
+    minute = int(time.time() // 60)
     while True:
-        yield dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        time.sleep(60 - time.time() % 60)
+        yield dt.datetime(1970, 1, 1) + dt.timedelta(minutes=minute)
+        minute = max(minute + 1, int(time.time() // 60))
+        time.sleep(max(0, minute * 60 - time.time()))
 
 
 def refresh_by_clock(spark: SparkSession, moments: Iterable[dt.datetime], data_dir: str, root: str, *,
