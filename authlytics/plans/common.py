@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlytics.session import prepare, work_root
-from authlytics.sources.tables import read_messages, read_raw, read_routes
+from authlytics.sources.messages import SETTLEMENT_TOPIC
+from authlytics.sources.tables import SETTLEMENTS, read_messages, read_raw, read_routes, read_table
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,12 @@ def message_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, data_dir)
 
 
+def settlement_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the settlement topic: its earlier ones, and those that came with the auth records."""
+    records = read_table(spark, data_dir, SETTLEMENTS).unionByName(message_table(spark, data_dir))
+    return records.filter(F.col("topic") == SETTLEMENT_TOPIC)
+
+
 def route_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_routes(spark, data_dir)

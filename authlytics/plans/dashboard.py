@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from authlytics import DEFAULT_AS_OF
 from authlytics.functions.time import minus
 from authlytics.operators import live, search, serving
+from authlytics.operators.snapshot import panel_values
 from authlytics.plans import sql as Q
 from authlytics.plans.common import default_publish_root, raw_table
 from authlytics.sources.publish import read_version, write_version
@@ -208,11 +209,15 @@ def volume_timeseries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, m
     return live.volume_timeseries(_mm(spark, data_dir, as_of), as_of, minutes, env, merchant_id, region, card_brand)
 
 
-VOLUME_TIMESERIES_SQL = f"""{MM}
+def _timeseries_sql(minutes: int = 60) -> str:
+    return f"""{MM}
 SELECT event_minute, CAST(sum(event_count) AS BIGINT) AS events,
   {Q.rate('sum(decline_count)', 'sum(event_count)')} AS decline_rate,
   {Q.ratio('sum(latency_sum_ms)', 'sum(latency_count)')} AS avg_latency_ms
-FROM mm WHERE event_minute >= {A} - INTERVAL 60 MINUTE GROUP BY 1 ORDER BY 1 LIMIT 1000"""
+FROM mm WHERE event_minute >= {A} - INTERVAL {minutes} MINUTE GROUP BY 1 ORDER BY 1 LIMIT 1000"""
+
+
+VOLUME_TIMESERIES_SQL = _timeseries_sql()
 
 
 def filter_options(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
@@ -265,14 +270,17 @@ def latency_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                       max_limit)
 
 
-LATENCY_PERCENTILES_SQL = f"""{ES},
-s AS (SELECT auth_latency_ms FROM es WHERE event_ts >= {A} - INTERVAL 15 MINUTE
-      ORDER BY event_ts DESC, env ASC, event_id ASC LIMIT 10000)
+def _percentiles_sql(newest: str = "") -> str:
+    return f"""{ES},
+s AS (SELECT auth_latency_ms FROM es WHERE event_ts >= {A} - INTERVAL 15 MINUTE {newest})
 SELECT quantile_cont(auth_latency_ms, 0.5) AS p50, quantile_cont(auth_latency_ms, 0.95) AS p95,
   quantile_cont(auth_latency_ms, 0.99) AS p99, min(auth_latency_ms) AS min_ms, max(auth_latency_ms) AS max_ms,
   count(*) AS sample_size FROM s"""
 
 
+LATENCY_PERCENTILES_SQL = _percentiles_sql("ORDER BY event_ts DESC, env ASC, event_id ASC LIMIT 10000")
+
+
 def serving_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sanity totals of both serving tables: rollup rows, events, mean latency, search rows, newest event."""
     raw = raw_table(spark, data_dir)
@@ -451,3 +459,36 @@ t AS (SELECT issuer_bin, decline_code AS top_decline_code, n AS top_code_events
       QUALIFY row_number() OVER (PARTITION BY issuer_bin ORDER BY n DESC, decline_code ASC) = 1)
 SELECT f.issuer_bin, events, decline_rate, prev_decline_rate, rise, top_decline_code, top_code_events
 FROM f LEFT JOIN t USING (issuer_bin) WHERE rise > 10"""
+
+
+# ---------------------------------------------------------------- all panels at once
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, minutes: float = 15,
+                       publish_to: str | None = None) -> DataFrame:
+    """Every panel of the dashboard at one moment, answered from one published version of both serving tables."""
+    raw = raw_table(spark, data_dir)
+    root = publish_to or default_publish_root(spark, "dashboard")
+    tables = {"minute_metrics": clustered(serving.minute_metrics(raw, as_of), serving.MINUTE_METRICS_CLUSTER),
+              "event_search": clustered(serving.event_search(raw, as_of), serving.EVENT_SEARCH_CLUSTER)}
+    version = write_version(spark, root, tables)
+    return panel_values(*[read_version(spark, root, version, name, t.schema) for name, t in tables.items()],
+                        as_of, minutes)
+
+
+def _panel_sql(panel: str, position: str, item: str, metrics: list[str], query: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{panel}' AS panel, CAST({position} AS INTEGER) AS position, {item} AS item, '{m}' AS metric, "
+        f"CAST({m} AS DOUBLE) AS value FROM ({query})" for m in metrics)
+
+
+_RATES = ["events", "decline_rate", "avg_latency_ms"]
+DASHBOARD_SNAPSHOT_SQL = " UNION ALL ".join([
+    _panel_sql("summary", "list_position(['events', 'approval_rate', 'decline_rate', 'avg_latency_ms'], metric)",
+               "metric", ["current", "previous", "delta"], KPI_DELTAS_SQL),
+    _panel_sql("timeseries", "row_number() OVER (ORDER BY event_minute)", "strftime(event_minute, '%H:%M')", _RATES,
+               _timeseries_sql(15)),
+    _panel_sql("breakdown", "rank", "dimension_value", _RATES, DECLINE_BREAKDOWN_SQL),
+    _panel_sql("histogram", "bucket_order", "bucket", ["events"], LATENCY_HISTOGRAM_SQL),
+    _panel_sql("percentiles", "1", "'all'", ["p50", "p95", "p99"], _percentiles_sql()),
+    _panel_sql("failures", "rank", "failure_label", ["auth_latency_ms"], RECENT_FAILURES_SQL),
+])

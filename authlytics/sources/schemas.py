@@ -9,6 +9,9 @@ EVENT_FIELDS = [
     "currency", "auth_status", "decline_code", "auth_latency_ms",
 ]
 
+# The fields of a settlement message; all are required.
+SETTLEMENT_FIELDS = ["settlement_id", "payment_id", "merchant_id", "amount", "currency", "settled_at"]
+
 # Lineage of a landed row: where on the topic it came from.
 LINEAGE_FIELDS = ["source_topic", "source_partition", "source_offset"]
 
@@ -18,12 +21,12 @@ DIMS = [
     "issuer_bin", "payment_method",
 ]
 
-# Maximum string lengths of the landing table's text columns.
+# Maximum string lengths of the landing tables' text columns.
 FIELD_LENGTHS = {
     "env": 16, "event_id": 64, "payment_id": 64, "merchant_id": 32,
     "merchant_name": 256, "region": 8, "country": 4, "card_brand": 16,
     "issuer_bin": 8, "payment_method": 16, "currency": 4, "auth_status": 16,
-    "decline_code": 32,
+    "decline_code": 32, "settlement_id": 64,
 }
 
 # Event fields that may be absent or NULL in a message; the other 14 are required.

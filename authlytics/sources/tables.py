@@ -10,8 +10,9 @@ from authlytics.sources.schemas import MESSAGE_SCHEMA, RAW_SCHEMA, ROUTE_SCHEMA
 RAW = "auth_raw"
 MESSAGES = "auth_messages"
 ROUTES = "topic_routes"
+SETTLEMENTS = "settlement_messages"
 
-_SCHEMAS = {RAW: RAW_SCHEMA, MESSAGES: MESSAGE_SCHEMA, ROUTES: ROUTE_SCHEMA}
+_SCHEMAS = {RAW: RAW_SCHEMA, MESSAGES: MESSAGE_SCHEMA, ROUTES: ROUTE_SCHEMA, SETTLEMENTS: MESSAGE_SCHEMA}
 
 # Partition column of a raw table written by this package: the event's UTC date.
 EVENT_DATE = "event_date"
@@ -56,17 +57,18 @@ def clustered(df: DataFrame, cluster_by: list[str], partitions: int | None = Non
 INGEST_BATCH = "ingest_batch"
 
 
-def land_batch(df: DataFrame, path: str, batch_label: str) -> bool:
+def land_batch(df: DataFrame, path: str, batch_label: str, cluster_by: list[str] | None = None) -> bool:
     """Write one ingest batch into a table partitioned by event date and batch label.
 
     Dynamic partition overwrite replaces only this label's partitions, so a
     micro-batch that is retried after a failure rewrites its own rows instead
-    of landing them twice, and other batches are untouched.  Returns False,
-    writing nothing, for an empty batch.
+    of landing them twice, and other batches are untouched.  A backfill over
+    many dates is written with ``cluster_by`` its event time, so that each task
+    fills few date folders.  Returns False, writing nothing, for an empty batch.
     """
     if df.isEmpty():
         return False
-    out = df.withColumn(INGEST_BATCH, F.lit(batch_label))
+    out = (clustered(df, cluster_by) if cluster_by else df).withColumn(INGEST_BATCH, F.lit(batch_label))
     if "event_ts" in df.columns and EVENT_DATE not in df.columns:
         out = out.withColumn(EVENT_DATE, F.to_date("event_ts"))
     keys = [EVENT_DATE, INGEST_BATCH] if EVENT_DATE in out.columns else [INGEST_BATCH]

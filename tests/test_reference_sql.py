@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule
+from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule, settlements
 
 PAIRS = {
     name: (getattr(module, name), getattr(module, f"{name.upper()}_SQL"))
@@ -18,7 +18,7 @@ PAIRS = {
                      "latency_cell_range", "latency_percentiles", "serving_totals", "search_events",
                      "event_detail", "recent_failures", "advanced_event_search", "mask_sensitive_events",
                      "filter_catalog", "percentile_timeseries", "compare_p95", "top_decline_codes",
-                     "compare_mode_report", "issuer_outage_watch"]),
+                     "compare_mode_report", "issuer_outage_watch", "dashboard_snapshot"]),
         (curated, ["refresh_enriched", "refresh_hourly_rollup", "refresh_daily_rollup", "hourly_trends",
                    "weighted_hourly_totals", "hourly_totals", "hourly_volume_by_region", "hourly_latency_by_brand",
                    "approval_target_breaches", "latency_target_breaches", "latency_tier_distribution",
@@ -31,6 +31,7 @@ PAIRS = {
         (history, ["kpi_summary_replay", "refresh_serving_and_curated"]),
         (events, ["event_history", "decline_features", "incident_episodes"]),
         (schedule, ["run_refresh_schedule"]),
+        (settlements, ["settlement_reconciliation"]),
     ]
     for name in names
 }
@@ -57,7 +58,7 @@ def tables(request, data_root):
     folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["auth_raw", "auth_messages", "topic_routes"]:
+    for t in ["auth_raw", "auth_messages", "topic_routes", "settlement_messages"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
