@@ -9,6 +9,10 @@ side by side.
 Documents are dealt into blocks by a hash of their key and anchors into bins by
 their own value.  Blocks and bins exchange packed lists, in which a passage that
 many documents share counts once for each block.
+
+A common anchor can stand in ever more different stretches as texts are added.
+These are then taken apart into single 50-byte strings, each dealt out by a hash
+of its own: equal strings still meet, and no task gets all that have the anchor.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ BLOCK_BYTES, SORTED_BYTES, STRETCH = 16 << 20, 1 << 14, 256
 HASHED_BYTES = 1 << 17
 #: Anchors are 6 bytes of a hash.  Two that are equal by chance only have more stretches compared.
 ANCHOR_BITS = U64((1 << 48) - 1)
+#: The last bits of an anchor are left free: one for a yes or no, and four for the size of a count as a power of 2.
+FREE_BITS = U64(31)
+#: Anchors with about so many different stretches or more are common.
+COMMON = 1 << 13
 SPANS = "n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 
 
@@ -61,7 +69,28 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts, text = np.repeat(starts, parts) + step * STRETCH, np.repeat(text, parts)
         counts = np.minimum(np.repeat(counts, parts) - step * STRETCH, STRETCH)
-    return text, starts, counts, least[starts] & ANCHOR_BITS
+    return text, starts, counts, least[starts] & ANCHOR_BITS & ~FREE_BITS
+
+
+def _among(anchors: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which anchors are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(anchors), bool)
+    return known[np.minimum(np.searchsorted(known, anchors), len(known) - 1)] == anchors
+
+
+def _hashed(data: np.ndarray, found: tuple[np.ndarray, ...], common: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Stretches with their hashes last; those around common anchors are cut into single windows, with anchors of their own."""
+    text, starts, counts, anchors = found
+    apart = _among(anchors, common)
+    if apart.any():
+        parts = np.where(apart, counts, 1)
+        which = np.repeat(np.arange(len(parts)), parts)
+        starts = starts[which] + np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
+        text, anchors, apart = text[which], anchors[which], apart[which]
+        counts = np.where(apart, 1, counts[which])
+    hashes = span_hashes(data, starts, starts + counts + length - 1, lower=False)
+    return text, starts, counts, np.where(apart, hashes & ANCHOR_BITS & ~FREE_BITS, anchors), hashes
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -114,50 +143,61 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     kind = rows.schema["own"].dataType.simpleString()
 
     def offer(table: pa.Table) -> pa.Table:
-        """The anchors of a block by bin; the last bit tells that two of its documents have it."""
-        found, owner = [], []
+        """The anchors of a block by bin.
+
+        The last bit tells that two of its documents have it, the four before it how many different stretches do.
+        """
+        found, owner, hashes = [], [], []
         texts = table.column("text").combine_chunks()
         for first, data, offsets in text_blocks(texts, HASHED_BYTES):
-            doc, _, _, anchors = stretches(data, offsets, length)
-            found.append(anchors & ~U64(1))
+            doc, start, count, anchors = stretches(data, offsets, length)
+            found.append(anchors)
             owner.append(doc + first)
-        anchors, owner = np.concatenate(found), np.concatenate(owner)
-        order = np.lexsort((owner, anchors))
-        anchors, owner = anchors[order], owner[order]
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, np.int64)
-        last = np.append(first[1:], len(anchors)) - 1
-        anchors = anchors[first] | (owner[first] != owner[last]).astype(U64)
+            hashes.append(span_hashes(data, start, start + count + length - 1, lower=False))
+        anchors, owner, hashes = map(np.concatenate, (found, owner, hashes))
+        if len(anchors):
+            order = np.lexsort((hashes, anchors))
+            anchors, owner, hashes = anchors[order], owner[order], hashes[order]
+            new = np.append(True, anchors[1:] != anchors[:-1])
+            first = np.flatnonzero(new)
+            several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+            different = np.add.reduceat(np.append(True, hashes[1:] != hashes[:-1]) | new, first, dtype=np.int64)
+            power = np.minimum(np.frexp(different)[1] - 1, 15)
+            anchors = anchors[first] | power.astype(U64) << U64(1) | several.astype(U64)
         cut = [(b, _packed_anchors(anchors[at])) for b, at in _by_bin(_bin(anchors, bins), bins)]
         block = table.column("block")[0].as_py()
         return pa.table({"block": pa.array([block] * len(cut), pa.int64()), "bin": pa.array([b for b, _ in cut], pa.int64()), "anchors": pa.array([a for _, a in cut], pa.binary())})
 
     def choose(table: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors another document has too."""
+        """Tell each block which of its anchors another document has too; the last bit marks common ones."""
         lists = [_anchors(a) for a in table.column("anchors").to_pylist()]
         anchors = np.concatenate(lists)
-        names, at, count = np.unique(anchors & ~U64(1), return_inverse=True, return_counts=True)
+        names, at, count = np.unique(anchors & ~FREE_BITS, return_inverse=True, return_counts=True)
         shared = (count > 1)[at] | (anchors & U64(1)).astype(bool)
+        different = np.bincount(at, U64(1) << ((anchors & FREE_BITS) >> U64(1)), len(names))
+        anchors = names[at] | (different >= COMMON)[at].astype(U64)
         cuts = np.cumsum([len(x) for x in lists])[:-1]
-        told = [_packed_anchors(a[s] & ~U64(1)) for a, s in zip(lists, np.split(shared, cuts))]
+        told = [_packed_anchors(a[s]) for a, s in zip(np.split(anchors, cuts), np.split(shared, cuts))]
         return pa.table({"block": table.column("block"), "anchors": pa.array(told, pa.binary())})
 
     def cut(docs_: pa.Table, told: pa.Table) -> pa.Table:
         """The different stretches of a block around shared anchors, each with the least key that has it.
 
         The last bit of the anchor tells that other documents of the block have it too.
+        The first row also names the block's common anchors.
         """
         shared = np.sort(_anchors(b"".join(told.column("anchors").to_pylist())))
-        columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "texts": []}
+        common, shared = shared[(shared & U64(1)).astype(bool)] & ~U64(1), shared & ~U64(1)
+        columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "texts": [], "common": []}
         if not len(shared) or not docs_.num_rows:
             return pa.table(columns, STRETCHES)
         keys, hashes, places, anchor_list, owners, content, base = docs_.column("key").to_numpy(), [], [], [], [], [], 0
         for first, data, offsets in text_blocks(docs_.column("text").combine_chunks(), HASHED_BYTES):
-            doc, start, count, anchors = stretches(data, offsets, length)
-            near = anchors & ~U64(1)
-            known = shared[np.minimum(np.searchsorted(shared, near), len(shared) - 1)] == near
-            doc, start, end, anchors = doc[known], start[known], (start + count)[known] + length - 1, anchors[known]
-            hashes.append(span_hashes(data, start, end, lower=False))
-            places.append(np.stack((start + base, end + base), 1))
+            found = stretches(data, offsets, length)
+            known = _among(found[3], shared)
+            doc, start, count, anchors, own = _hashed(data, tuple(x[known] for x in found), common, length)
+            hashes.append(own)
+            places.append(np.stack((start, start + count + length - 1), 1) + base)
             anchor_list.append(anchors)
             owners.append(keys[doc + first])
             content.append(data)
@@ -167,10 +207,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if len(order) else order
         several = owners[order[np.append(first[1:], len(order)) - 1]] != owners[order[first]] if len(order) else order
         order = order[first]
-        places, anchors, lows, raw = places[order], anchors[order] & ~U64(1) | np.asarray(several).astype(U64), owners[order], data.tobytes()
+        places, anchors, lows, raw = places[order], anchors[order] | np.asarray(several).astype(U64), owners[order], data.tobytes()
         block = docs_.column("block")[0].as_py()
         for b, at in _by_bin(_bin(anchors, bins), bins):
-            values = (block, b, _packed_anchors(anchors[at]), _packed(lows[at]), [raw[i:j] for i, j in places[at].tolist()])
+            values = (block, b, _packed_anchors(anchors[at]), _packed(lows[at]), [raw[i:j] for i, j in places[at].tolist()], b"" if columns["block"] else _packed_anchors(common))
             for column, value in zip(columns.values(), values):
                 column.append(value)
         return pa.table(columns, STRETCHES)
@@ -189,7 +229,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         # A stretch that is the only one with its anchor has nothing to be sorted against.
         _, at, count = np.unique(anchors[different], return_inverse=True, return_counts=True)
         alone, different = different[count[at] == 1], different[count[at] > 1]
-        found = [(i, 0, len(texts[i]) - length + 1, lows[i]) for i in alone.tolist()]  # stretch, first window, end, least key
+        ends = np.array([len(texts[i]) - length + 1 for i in alone.tolist()], np.int64)
+        single = np.column_stack((alone, np.zeros_like(alone), ends, lows[alone]))  # stretch, first window, end, least key
+        found = []
         sizes = np.cumsum([len(texts[i]) for i in different])
         at = 0
         while at < len(different):
@@ -205,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
                         found.append((i, begin, j, least[begin]))
                         begin = j
             at = to
-        runs = np.array(found, np.int64).reshape(-1, 4)
+        runs = np.concatenate((single, np.array(found, np.int64).reshape(-1, 4)))
         mark = marks[runs[:, 0]]
         by_mark = np.argsort(mark, kind="stable")
         runs, mark = runs[by_mark], mark[by_mark]
@@ -219,17 +261,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
             asked = np.repeat(np.arange(begin - len(part), begin), last - first)
             rows_ = rows_[several[asked] | (lows[asked] > runs[rows_, 3])]
             answers.append(_packed(np.column_stack((mark[rows_].view(np.int64), runs[rows_, 1:]))))
-        return pa.table({"block": table.column("block"), "runs": pa.array(answers, pa.binary())})
+        return pa.table({"block": table.column("block"), "runs": pa.array(answers, pa.binary()), "common": table.column("common")})
 
     def remove(docs_: pa.Table, told: pa.Table) -> pa.Table:
         runs = np.frombuffer(b"".join(told.column("runs").to_pylist()), np.int64).reshape(-1, 4)
+        common = _anchors(b"".join(told.column("common").to_pylist()))
         mark = runs[:, 0].view(U64) if len(runs) else np.zeros(0, U64)
         order = np.argsort(mark, kind="stable")
         runs, mark = runs[order], mark[order]
         keys, sizes, starts, ends, kept = docs_.column("key").to_numpy(), [], [], [], []
         for first, data, offsets in text_blocks(docs_.column("text").combine_chunks(), HASHED_BYTES):
-            doc, start, count, _ = stretches(data, offsets, length)
-            hashes = span_hashes(data, start, start + count + length - 1, lower=False)
+            doc, start, _, _, hashes = _hashed(data, stretches(data, offsets, length), common, length)
             low, high = np.searchsorted(mark, hashes), np.searchsorted(mark, hashes, "right")
             which = np.repeat(np.arange(len(low)), high - low)
             run = runs[np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high, high - low)]
@@ -249,10 +291,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     offered = rows.groupBy("block").applyInArrow(offer, "block bigint, bin bigint, anchors binary")
     chosen = offered.groupBy("bin").applyInArrow(choose, "block bigint, anchors binary")
-    cuts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(cut, "block bigint, bin bigint, anchors binary, lows binary, texts array<binary>")
-    compared = cuts.groupBy("bin").applyInArrow(compare, "block bigint, runs binary")
+    cuts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(cut, "block bigint, bin bigint, anchors binary, lows binary, texts array<binary>, common binary")
+    compared = cuts.groupBy("bin").applyInArrow(compare, "block bigint, runs binary, common binary")
     done = rows.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(remove, f"own {kind}, {SPANS}")
     return done.select("own.*", "n_bytes", "starts", "ends", "kept")
 
 
-STRETCHES = pa.schema([("block", pa.int64()), ("bin", pa.int64()), ("anchors", pa.binary()), ("lows", pa.binary()), ("texts", pa.list_(pa.binary()))])
+STRETCHES = pa.schema([("block", pa.int64()), ("bin", pa.int64()), ("anchors", pa.binary()), ("lows", pa.binary()), ("texts", pa.list_(pa.binary())), ("common", pa.binary())])

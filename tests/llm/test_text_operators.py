@@ -117,7 +117,7 @@ def test_suffix_array_equals_sorting():
         assert sorted(order) == sorted(suffixes) and [suffixes[i] for i in order] == sorted(suffixes.values())
 
 
-def test_repeated_passages_equal_a_window_scan(documents, no_documents):
+def assert_equals_a_window_scan(documents):
     found = {r.doc_id: (r.starts, r.ends, bytes(r.kept)) for r in passages.remove_repeats(documents).collect()}
     seen = set()
     for key, text in sorted(texts_of(documents).items()):
@@ -130,7 +130,32 @@ def test_repeated_passages_equal_a_window_scan(documents, no_documents):
         starts = sorted(i for i in gone if i - 1 not in gone)
         ends = sorted(i + 1 for i in gone if i + 1 not in gone)
         assert found[key] == (starts, ends, bytes(b for i, b in enumerate(data) if i not in gone))
+
+
+def test_repeated_passages_equal_a_window_scan(documents, no_documents, monkeypatch):
+    assert_equals_a_window_scan(documents)
     assert passages.remove_repeats(no_documents).count() == 0
+    monkeypatch.setattr(passages, "COMMON", 1)
+    assert_equals_a_window_scan(documents)
+
+
+def test_a_common_anchor_is_not_sorted_at_once(spark, monkeypatch):
+    # Made-up texts around the string with the least hash of many, so that it is the anchor of all windows with it.
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    many = letters(200_000)
+    at = np.arange(len(many) - 19)
+    least = int(passages.span_hashes(np.frombuffer(many.encode(), np.uint8), at, at + 20, lower=False).argmin())
+    rows = [(i, letters(30) + many[least : least + 20] + letters(30)) for i in range(9000)]
+    rows += [(9000 + i, letters(9) + rows[i * 70][1][5:70] + letters(9)) for i in range(100)]
+    sort = suffix_array.repeated_windows
+
+    def sort_few(texts, lows, length):
+        assert len(texts) < 1000
+        return sort(texts, lows, length)
+
+    monkeypatch.setattr(passages, "repeated_windows", sort_few)
+    assert_equals_a_window_scan(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
 def test_language_model_equals_its_formula(documents, no_documents):
