@@ -31,7 +31,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, percent=85)
+    groups = near_duplicate_groups(docs, percent=80)
     return docs.join(sent_if_small(groups.where("doc_id != component").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 

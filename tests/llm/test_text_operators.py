@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from authlytics.llm import bpe, fingerprints, language, language_model, near_duplicates, packing, passages, quality, suffix_array, toxicity, warc
 from authlytics.llm.components import components
 
@@ -102,6 +103,14 @@ def test_near_duplicates_equal_all_pairs(documents, no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
 
 
+def test_corpus_keeps_one_of_near_copies(spark):
+    # Made-up words; a changed end leaves 82 of 100 shingles in common.
+    text = " ".join(f"w{i}" for i in range(95))
+    rows = [(0, text), (1, " ".join(text.split()[:-9] + [f"x{i}" for i in range(9)])), (2, text.replace("w", "v"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = {r.key: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
