@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from authlytics.llm.files import located, new_folder, sent_if_small
 
 MAGIC = b"WARC/1.0\r\n"
-#: Bytes of a file that one task looks through, and the longest record head.
+#: Bytes of a file that one task looks through, and bytes read beyond them at first, for a record head that goes on there.
 RANGE, HEAD = 8 << 20, 1 << 16
 _PRINTABLE = "".join(map(chr, range(33, 127)))
 RECORD = "id string, record_type string, refers_to string, uri string, payload_bytes bigint, payload_digest string, payload binary, path string, offset bigint"
@@ -46,16 +46,36 @@ def record(kind: str, key: object, uri: str | None, payload: bytes, refers_to: o
     return MAGIC + "".join(lines).encode() + b"\r\n" + payload + b"\r\n\r\n"
 
 
+def head_end(data: bytes, at: int) -> int | None:
+    """Where the empty line after the record head at ``at`` is; -1 if other lines than fields come first, None if ``data`` ends before."""
+    line = at + len(MAGIC)
+    while (stop := data.find(b"\r\n", line)) > line:
+        if data.find(b":", line, stop) < 0 and data[line] not in b" \t":
+            return -1
+        line = stop + 2
+    return None if stop < 0 else stop
+
+
 def parse_head(data: bytes, at: int) -> tuple[dict[str, str], int, int] | None:
     """The fields of a record's head at ``at``, where its payload begins, and where the next record begins."""
-    end = data.find(b"\r\n\r\n", at, at + HEAD)
-    if end < 0 or not data.startswith(MAGIC, at):
+    end = head_end(data, at) if data.startswith(MAGIC, at) else -1
+    if end is None or end < 0:
         return None
-    fields = dict(line.partition(": ")[::2] for line in data[at + len(MAGIC) : end].decode(errors="replace").split("\r\n"))
+    fields = dict(line.partition(": ")[::2] for line in data[at + len(MAGIC) : end - 2].decode(errors="replace").split("\r\n"))
     length = fields.get("Content-Length", "")
     if not re.fullmatch("[0-9]{1,15}", length) or "WARC-Type" not in fields:
         return None
-    return fields, end + 4, end + 8 + int(length)
+    return fields, end + 2, end + 6 + int(length)
+
+
+def read_heads(file: pa.NativeFile, start: int, length: int, size: int) -> bytes:
+    """``length`` bytes of a file from ``start``, and on to the end of every record head that begins in them."""
+    data = file.read_at(min(length + HEAD, size - start), start)
+    # All lines after the last beginning also follow the earlier ones, so no other head can go on for longer.
+    last = data.rfind(MAGIC, 0, length + len(MAGIC) - 1)
+    while last >= 0 and start + len(data) < size and head_end(data, last) is None:
+        data += file.read_at(min(len(data), size - start - len(data)), start + len(data))
+    return data
 
 
 def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", payload: str = "html", least_bytes: int = 0) -> DataFrame:
@@ -123,7 +143,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE) -> DataFrame:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
                 store, place = located(path)
                 with store.open_input_file(place) as file:
-                    data = file.read_at(min(range_bytes + HEAD, size - start), start)
+                    data = read_heads(file, start, range_bytes, size)
                 exits = candidates(data, start, min(start + range_bytes, size))
                 yield pa.RecordBatch.from_arrays([pa.array([path] * len(exits), pa.string()), pa.array(list(exits), pa.int64()), pa.array(list(exits.values()), pa.int64())], ["path", "offset", "next"])
 
@@ -152,7 +172,7 @@ def _records(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             end, rows, held = (at // range_bytes + 1) * range_bytes, [], 0
             with store.open_input_file(place) as file:
                 size = file.size()
-                base, data = at, file.read_at(min(end - at + HEAD, size - at), at)
+                base, data = at, read_heads(file, at, end - at, size)
                 while at < min(end, size) and (head := parse_head(data, at - base)):
                     fields, body, following = head
                     length = following - 4 - body

@@ -271,6 +271,15 @@ def test_archives_ignore_records_inside_payloads(spark):
     assert warc.read_archives(warc.write_archives(pages.where("page_id < 0"))).count() == 0
 
 
+def test_archives_hold_pages_with_long_addresses(spark):
+    # Made-up addresses; each letter takes six characters in the record's head.
+    rows = [(i, "http://a/" + "é" * (30_000 if i in (0, 3) else 1), f"page {i}") for i in range(6)]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1))
+    for size in (warc.RANGE, 1000):
+        found = {int(r.id): (r.uri, bytes(r.payload).decode()) for r in warc.read_archives(files, size).collect()}
+        assert found == {i: (url.replace("é", "%C3%A9"), html) for i, url, html in rows}
+
+
 def test_digests_cover_ids_and_text(documents):
     reference = Tokenizer.from_file(WORD_BPE)
     for r in bpe.round_trip_digests(documents, WORD_BPE).join(documents.select("doc_id", "text"), "doc_id").collect():
