@@ -108,15 +108,16 @@ def _places(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
 def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", max_rows: int = 20_000, least_share: float = 1e-5) -> LanguageFilters:
     """Learn which n-grams each language uses, from documents whose language is known.
 
-    At most ``max_rows`` documents are read, picked by a hash of their key.  A
-    language has an n-gram that makes up ``least_share`` of its text and at
+    Of each language about ``max_rows`` documents are read, picked by a hash of
+    their key, or all if it has no more.  A language has an n-gram that makes up ``least_share`` of its text and at
     least a fifth of the share it has in any other language; so no language has
     more than 1 / ``least_share`` n-grams.  Rows without text or language are
     left out; of languages with equal counts the first by name wins.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")).where("language is not null")
     known = rows.where("text is not null")
-    picked = F.broadcast(known.select("key").orderBy(F.xxhash64("key"), "key").limit(max_rows))
+    sizes = F.broadcast(known.groupBy("language").agg(F.count("*").alias("size")))
+    picked = known.join(sizes, "language").where(F.pmod(F.xxhash64("key"), "size") < max_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +129,7 @@ def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", k
                 names = codes.dictionary.take(pa.array((pairs >> np.uint64(32)).astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([names, pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)], ["language", "gram", "n"])
 
-    counted = known.join(picked, "key").select("language", "text").mapInArrow(count, "language string, gram bigint, n bigint").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    counted = picked.select("language", "text").mapInArrow(count, "language string, gram bigint, n bigint").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     counted = counted.persist()
     totals = {r[0]: r[1] for r in counted.groupBy("language").agg(F.sum("n")).collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))

@@ -230,6 +230,12 @@ def test_languages_on_held_out_texts(spark, no_documents):
     assert language.identify(no_documents, language.fit_languages(docs.where("doc_id < 0"))).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up words stand for two languages.
+    docs = spark.createDataFrame([(i, "kato mika toka", "ja") for i in range(500)] + [(500, "schung eitung", "de")], "doc_id bigint, text string, lang string")
+    assert language.fit_languages(docs, max_rows=5).languages == ["ja", "de"]
+
+
 def test_text_statistics_and_rules(spark, documents):
     for r in quality.with_statistics(documents.select("doc_id", "text")).collect():
         text = r.text or ""
