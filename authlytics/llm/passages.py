@@ -127,14 +127,14 @@ def _bin(anchors: np.ndarray, bins: int) -> np.ndarray:
     return ((anchors >> U64(12)) % U64(bins)).astype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id", carry: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller key.
 
     Per document: ``key``, ``n_bytes``, the removed runs as ``starts`` and
     ``ends``, and ``kept``, the remaining bytes.  Texts count as UTF-8 bytes, a
     null text as empty; strings are judged on the texts as given.  Keys are
     integers without nulls or repeats.  Of other columns, those in ``carry`` are
-    returned too.
+    returned too.  With ``characters``, a character cut in part is removed whole.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = bins = size // BLOCK_BYTES + 1
@@ -280,6 +280,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
             np.add.at(change, (start[which] + run[:, 1])[later], 1)
             np.add.at(change, (start[which] + run[:, 2] + length - 1)[later], -1)
             gone = np.cumsum(change)[:-1] > 0
+            if characters and gone.any():
+                begins = data & 0xC0 != 0x80
+                begins[offsets[offsets < len(data)]] = True
+                begins = np.flatnonzero(begins)
+                gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(np.append(begins, len(data))))
             raw = data.tobytes()
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0))

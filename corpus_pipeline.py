@@ -37,10 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes and more that an earlier document has; characters cut in half go too."""
-    found = remove_repeats(docs, length=50, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")))
-    whole = F.col("kept").cast("string")
-    text = F.when(F.size("starts") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "�", ""))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    found = remove_repeats(docs, length=50, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")), characters=True)
+    return found.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -148,6 +148,15 @@ def test_repeated_passages_equal_a_window_scan(documents, no_documents, monkeypa
     assert_equals_a_window_scan(documents)
 
 
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    # Made-up texts; the second has a replacement character of its own, and shares the last bytes of "é" and the first of "日".
+    shared = "0123456789" * 6
+    rows = [(0, f"a©{shared}旦b", 0), (1, f"x�yé{shared}日z�", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {0: (rows[0][1], 64), 1: ("x�yz�", 5)}
+
+
 def test_a_common_anchor_is_not_sorted_at_once(spark, monkeypatch):
     # Made-up texts around the string with the least hash of many, so that it is the anchor of all windows with it.
     rng = random.Random(5)
