@@ -14,6 +14,7 @@ from authlytics.llm.near_duplicates import near_duplicate_groups
 from authlytics.llm.packing import pack
 from authlytics.llm.passages import remove_repeats
 from authlytics.llm.quality import fit_quality, verdict, with_statistics
+from authlytics.llm.search import top_matches
 from authlytics.llm.toxicity import fit_severity, severity
 from authlytics.llm.warc import read_archives, write_archives
 
@@ -96,3 +97,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     found = score_texts(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one."""
+    rows = table(spark, data_dir, "embeddings")
+    return top_matches(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)
