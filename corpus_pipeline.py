@@ -19,29 +19,29 @@ from authlytics.llm.queries import table, tokenizer_file
 from authlytics.llm.toxicity import fit_severity, without_toxic
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with toxic language, as learned from the labelled ones."""
-    return without_toxic(docs, fit_severity(docs, table(spark, sf_dir, "labels")))
+    return without_toxic(docs, fit_severity(docs, table(spark, data_dir, "labels")))
 
 
-def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those in none of the collection's languages."""
     return in_known_language(docs, fit_languages(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicate_groups(docs, percent=80)
     return docs.join(sent_if_small(groups.where("doc_id != component").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes and more that an earlier document has; characters cut in half go too."""
     found = remove_repeats(docs, length=50, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")), characters=True)
     return found.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
     return pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
@@ -55,10 +55,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents; one row per piece of a document in a training sequence."""
-    folder, docs = new_folder(spark, "corpus"), table(spark, sf_dir, "documents")
+    folder, docs = new_folder(spark, "corpus"), table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
