@@ -100,11 +100,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     links.  Null texts and texts without words are linked with nothing.  Other
     columns are left out.
 
-    Documents with equal sets stand together as one.  In each band, documents are
-    first compared with one center.  Then only those that are still apart are
-    compared with others of the band, and only where what both share with the
-    center allows a link.  A large group of copies thus takes about one
-    comparison for each copy.
+    Documents with equal sets stand together as one.  In each band, every document
+    is first compared with a center and with that center's source.  Two documents
+    that are still apart can only be alike if they differ from the source in the same
+    shingle, and one of few; only those that do are compared with each other.  A large group of copies thus
+    takes about one comparison for each copy.
     """
     work_root(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
@@ -116,28 +116,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     # Bands of one document need no comparison.
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     banded = banded.join(sizes, "band").checkpoint()
-    # The document that lies in the fullest bands is the likeliest origin of the others.
+    # The document that lies in the fullest bands, and of several the first, is the likeliest source of the others:
+    # in a band, its center.  If the center has been edited itself, its own source is the best center of its bands.
     scores = banded.groupBy("key").agg(F.sum("size").alias("score"))
     scored = banded.join(scores, "key")
-    centers = scored.groupBy("band").agg(F.max("score").alias("score")).join(scored, ["band", "score"]).groupBy("band").agg(F.min_by(F.struct("key", "n", "sketch"), "key").alias("center"))
-    banded = banded.drop("size").join(centers, "band").checkpoint()
+    rank = (-F.col("score")).alias("rank")
+    centers = scored.groupBy("band").agg(F.min(F.struct(rank, "key", "n", "sketch")).alias("center"))
+    banded = banded.drop("size").join(centers, "band")
+    sources = banded.groupBy("key").agg(F.min("center").alias("source")).select(F.col("key").alias("of"), F.col("source.key").alias("source"))
+    banded = banded.join(sources, F.col("center.key") == F.col("of")).drop("of").checkpoint()
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(scores.select("key"), "key")
     sets = sets_of(texts, kind).checkpoint()
-    own = banded.select(F.struct("key", "n", "sketch").alias("own"), "center").where("own.key != center.key")
-    pairs = own.where(_may_link("own", "center", percent)).select(F.col("own.key").alias("a"), F.col("center.key").alias("b"))
-    compared = _compared(pairs, sets).withColumn("added", F.array_except("of_a", "of_b")).drop("of_a", "of_b").checkpoint()
+    own = banded.select(F.struct("key", "n", "sketch").alias("own"), "center", "source")
+    likely = own.where(_may_link("own", "center", percent)).select(F.col("own.key").alias("a"), F.col("center.key").alias("b"))
+    pairs = likely.union(own.select("own.key", "source")).where("a != b")
+    compared = _compared(pairs, sets).withColumns(_differences(percent)).drop("of_a", "of_b").checkpoint()
     links = compared.where(_alike("common", "n_a", "n_b", percent)).select("a", "b")
 
     groups = components(links)
-    placed = banded.withColumn("center", F.col("center.key")).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    placed = banded.drop("center").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     split = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(split.select("band", "largest"), "band")
-    apart = apart.join(compared.select(F.col("a").alias("key"), F.col("b").alias("center"), "common", "added"), ["key", "center"], "left").checkpoint()
-    rest, every = apart.where("component != largest").alias("own"), apart.alias("other")
-    across = (F.col("own.band") == F.col("other.band")) & (F.col("own.component") != F.col("other.component"))
-    found = rest.join(every, across & _may_link("own", "other", percent) & _may_share("own", "other", percent))
+    apart = placed.join(split.select("band", "largest"), "band").join(compared.withColumnsRenamed({"a": "key", "b": "source"}), ["key", "source"]).checkpoint()
+    found = _candidates(apart, percent)
     more = _compared(found.select(F.greatest("own.key", "other.key").alias("a"), F.least("own.key", "other.key").alias("b")), sets)
     groups = components(links.union(more.where(_alike("common", "n_a", "n_b", percent)).select("a", "b")))
 
@@ -146,15 +148,42 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     return joined.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component"))
 
 
-def _may_share(a: str, b: str, percent: int) -> Column:
-    """Whether two rows of a band can be alike, given what each has in common with the band's center.
+def _differences(percent: int) -> dict[str, Column]:
+    """What a document has added to its source and what it misses: how many shingles, and the first ones by hash.
 
-    What two sets share lies in the center, and then is at most what either
-    shares with it, or both have added it.
+    At most a share of 1 - t of a document's shingles is not in a document of
+    similarity t, whose size is at most 1 / t of its own.  So if two such documents
+    have added any shingle both, one of the first ones of each is such a shingle.
+    If they have added none both, the same holds for the shingles that both miss, of
+    which even fewer can differ.
     """
-    shared = F.least(f"{a}.common", f"{b}.common")
-    enough = (100 + percent) * shared >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
-    return F.coalesce(enough | F.arrays_overlap(f"{a}.added", f"{b}.added"), F.lit(True))
+    first = lambda of, other, most: F.slice(F.sort_array(F.array_except(of, other)), F.lit(1), F.greatest(F.floor(most) + 1, F.lit(0)).cast("int"))
+    spare, added = F.col("n_a") * (100 - percent), F.col("n_a") - F.col("common")
+    return {
+        "added": first("of_a", "of_b", spare / 100), "missing": first("of_b", "of_a", spare / percent - added),
+        "n_added": added, "n_missing": F.col("n_b") - F.col("common"),
+    }
+
+
+def _candidates(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a band that aren't grouped yet and share a difference from the source: ``own`` and ``other``.
+
+    Of two documents in different groups, one at least isn't linked with the source.
+    If they are alike, both have added the same shingle, or both miss the same one.
+    If only the latter, the other document is smaller than the source, and all that
+    one of them has added counts as a difference between them.
+    """
+    linked = _alike("common", "n_a", "n_b", percent)
+    none = F.expr("cast(array() as array<bigint>)")
+    some = lambda wanted, kind: F.transform(F.when(wanted, F.col(kind)).otherwise(none), lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("shingle")))
+    keys = lambda added, missing: F.explode(F.concat(some(added, "added"), some(missing, "missing"))).alias("difference")
+    row = F.struct("key", "n", "sketch", "component", "n_added", "n_missing")
+    own = apart.select("band", keys(F.col("component") != F.col("largest"), ~linked), row.alias("own"))
+    other = apart.select("band", keys(F.lit(True), F.col("n_a") < F.col("n_b")), row.alias("other"))
+    found = own.join(other, ["band", "difference"]).where("own.component != other.component")
+    differing = F.expr("own.n_added + other.n_added + abs(own.n_missing - other.n_missing)")
+    few = (100 + percent) * differing <= (100 - percent) * F.expr("own.n + other.n")
+    return found.where(_may_link("own", "other", percent) & ((F.col("difference.kind") == "added") | few))
 
 
 def _alike(common: str, n_a: str, n_b: str, percent: int) -> Column:
