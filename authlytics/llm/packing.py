@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from authlytics.llm.bpe import KEPT_CHUNKS, KEPT_LENGTH, byte_characters, small
+from authlytics.llm.bpe import KEPT_LENGTH, byte_characters, small
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+#: Parts whose ids a worker keeps, which take about 50 MB; workers outlive their tasks, and so do these.
+KEPT_PARTS = 200_000
 _SAFE_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +50,7 @@ class TokenBytes:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.whole(text)
-        if len(self.known) > KEPT_CHUNKS:
+        if len(self.known) > KEPT_PARTS:
             self.known.clear()
         first, *rest = text.split(" ")
         try:
