@@ -122,9 +122,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, text: str = "text"
     scored = banded.join(scores, "key")
     rank = (-F.col("score")).alias("rank")
     centers = scored.groupBy("band").agg(F.min(F.struct(rank, "key", "n", "sketch")).alias("center"))
-    banded = banded.drop("size").join(centers, "band")
-    sources = banded.groupBy("key").agg(F.min("center").alias("source")).select(F.col("key").alias("of"), F.col("source.key").alias("source"))
-    banded = banded.join(sources, F.col("center.key") == F.col("of")).drop("of").checkpoint()
+    sources = banded.join(centers, "band").groupBy("key").agg(F.min("center").alias("source")).select(F.col("key").alias("of"), F.col("source.key").alias("source"))
+    centers = centers.join(sources, F.col("center.key") == F.col("of")).drop("of")
+    banded = banded.drop("size").join(centers, "band").checkpoint()
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(scores.select("key"), "key")
     sets = sets_of(texts, kind).checkpoint()
