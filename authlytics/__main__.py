@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule, settlements, streams
+from authlytics.plans import compaction, curated, dashboard, events, history, ingest, monitoring, schedule, settlements, streams
 
-MODULES = [dashboard, curated, monitoring, ingest, history, events, schedule, settlements, streams]
+MODULES = [dashboard, compaction, curated, monitoring, ingest, history, events, schedule, settlements, streams]
 
 
 def available() -> dict:

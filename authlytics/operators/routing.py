@@ -15,6 +15,7 @@ def route_topics(records: DataFrame, routes: DataFrame) -> DataFrame:
     return routed.select("topic", "partition", "offset", "target_table")
 
 
-def unrouted(routed: DataFrame) -> DataFrame:
-    """The records set aside because their topic has no route."""
-    return routed.filter(F.col("target_table").isNull())
+def unrouted(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """The records to set aside because their topic has no route, whole, so that they can be replayed."""
+    named = routes.where(F.col("target_table").isNotNull()).select("topic")
+    return records.join(named, "topic", "left_anti").select(*records.columns)

@@ -35,9 +35,6 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_to: s
     return read_landed(spark, quarantine_to).filter(F.col(INGEST_BATCH) == label).select(*bad.columns)
 
 
-
-
-
 def ingest_batch(spark: SparkSession, messages: DataFrame, raw_path: str, quarantine_path: str,
                  label: str | None = None, on_error: str = "quarantine") -> tuple[str, bool]:
     """Append all valid auth messages to the raw table in one write; quarantine the rest.
@@ -79,15 +76,16 @@ def batch_ingest_messages(spark: SparkSession, data_dir: str, raw_path: str | No
 
 def route_topics(spark: SparkSession, data_dir: str, set_aside_to: str | None = None,
                  write: bool = True) -> DataFrame:
-    """Each record with its landing table; records of unrouted topics are also set aside in their own table.
+    """Each record with its landing table; records of unrouted topics are also set aside, whole, in their own table.
 
-    ``set_aside_to`` defaults to ``<spark.checkpoint.dir>/landing/unrouted.parquet``.
+    ``set_aside_to`` defaults to ``<spark.checkpoint.dir>/landing/unrouted.parquet``.  Each run stores its
+    records under its own ``ingest_batch``.
     """
-    routed = route(message_table(spark, data_dir), route_table(spark, data_dir))
+    records, routes = message_table(spark, data_dir), route_table(spark, data_dir)
     if write:
         target = set_aside_to or f"{work_root(spark)}/landing/unrouted.parquet"
-        unrouted(routed).write.mode("append").parquet(target)
-    return routed
+        land_batch(unrouted(records, routes), target, f"route-{new_version()}")
+    return route(records, routes)
 
 
 ROUTE_TOPICS_SQL = """

@@ -1,5 +1,8 @@
 """Pipeline monitoring and data-quality queries over the raw table.
 
+Questions about landing times take ``listed_at``, the folder of a listed landing
+table (:mod:`authlytics.sources.landing`), and then open only the files that can
+hold an answer.
 The ``*_SQL`` constants state the same results in DuckDB SQL.
 """
 
@@ -11,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlytics import DEFAULT_AS_OF, DEFAULT_MONITOR_AS_OF
+from authlytics.functions.time import minus
 from authlytics.operators import curated, monitor, quality, serving
 from authlytics.plans import sql as Q
-from authlytics.plans.common import raw_table
-from authlytics.session import work_root
+from authlytics.plans.common import landed_rows, raw_table
+from authlytics.session import prepare, work_root
+from authlytics.sources.landing import LandingTable
 
 A = Q.ts(DEFAULT_AS_OF)
 M = Q.ts(DEFAULT_MONITOR_AS_OF)
@@ -22,9 +27,11 @@ M = Q.ts(DEFAULT_MONITOR_AS_OF)
 
 # ---------------------------------------------------------------- landing monitors
 
-def latest_ingested(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def latest_ingested(spark: SparkSession, data_dir: str, n: int = 5, listed_at: str | None = None) -> DataFrame:
     """The last ``n`` rows to land in raw, newest first, with their lineage."""
-    return monitor.latest_ingested(raw_table(spark, data_dir), n)
+    prepare(spark)
+    raw = LandingTable(spark, listed_at).newest(n) if listed_at else raw_table(spark, data_dir)
+    return monitor.latest_ingested(raw, n)
 
 
 _LANDED_ORDER = ("ingested_at DESC NULLS LAST, source_partition DESC NULLS LAST, source_offset DESC NULLS LAST, "
@@ -51,9 +58,10 @@ SELECT source_topic, source_partition, source_offset, previous_offset,
 FROM o WHERE previous_offset IS NOT NULL AND source_offset <> previous_offset + 1"""
 
 
-def ingest_heartbeat(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5) -> DataFrame:
+def ingest_heartbeat(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5,
+                     listed_at: str | None = None) -> DataFrame:
     """Whether rows are still landing: recent count, newest landing time, its lag and a health flag."""
-    return monitor.ingest_heartbeat(raw_table(spark, data_dir), as_of, minutes)
+    return monitor.ingest_heartbeat(landed_rows(spark, data_dir, listed_at, minus(as_of, minutes=minutes), as_of), as_of, minutes)
 
 
 INGEST_HEARTBEAT_SQL = f"""WITH a AS (
@@ -65,9 +73,10 @@ SELECT recent_rows, latest_ingested_at,
   AS healthy FROM a"""
 
 
-def ingest_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5) -> DataFrame:
+def ingest_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONITOR_AS_OF, minutes: float = 5,
+                listed_at: str | None = None) -> DataFrame:
     """Rows landed per minute of ingest time over the recent span, newest minute first."""
-    return monitor.ingest_rate(raw_table(spark, data_dir), as_of, minutes)
+    return monitor.ingest_rate(landed_rows(spark, data_dir, listed_at, minus(as_of, minutes=minutes), as_of), as_of, minutes)
 
 
 INGEST_RATE_SQL = f"""WITH g AS (

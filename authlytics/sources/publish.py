@@ -71,8 +71,11 @@ def write_version(
 
 
 def refresh_version(previous: str | None) -> str:
-    """A name that sorts after ``previous``, a micro-batch or its earlier refresh, and before the next micro-batch."""
-    return f"{(previous or '000000000000').partition('-')[0]}-{new_version()}"
+    """A name that sorts after ``previous``, a micro-batch or its earlier refresh, and before the next micro-batch.
+
+    A refresh before any micro-batch sorts before the first one.
+    """
+    return f"{(previous or '').partition('-')[0]}-{new_version()}"
 
 
 def read_version(spark: SparkSession, root: str, version: str, table: str, schema) -> DataFrame:

@@ -142,6 +142,21 @@ def test_routing_keeps_every_record(spark, data_root):
     assert unrouted == {"payments.auth.sandbox"}
 
 
+def test_unrouted_records_are_kept_whole_for_each_run(spark, data_root, tmp_path):
+    from authlytics.plans.ingest import route_topics
+    from authlytics.sources.tables import INGEST_BATCH
+
+    aside, messages = str(tmp_path / "unrouted"), spark.read.parquet(f"{data_root}/sf0.001/auth_messages.parquet")
+    for _ in range(2):
+        route_topics(spark, f"{data_root}/sf0.001", aside)
+    kept = read_landed(spark, aside)
+    assert kept.select(INGEST_BATCH).distinct().count() == 2
+    expected = messages.filter("topic = 'payments.auth.sandbox'")
+    for (run,) in kept.select(INGEST_BATCH).distinct().collect():
+        found = kept.filter(F.col(INGEST_BATCH) == run).select(*messages.columns)
+        assert found.exceptAll(expected).count() == 0 and found.count() == expected.count() > 0
+
+
 def test_fail_mode_writes_nothing(spark, tmp_path):
     msgs = messages(spark, [json.dumps(GOOD), "{bad"])
     raw, quarantine = str(tmp_path / "raw"), str(tmp_path / "quarantine")

@@ -77,7 +77,7 @@ def test_stream_state_gives_the_batch_answer_for_any_batching(spark, copies, bat
     for b in sorted(batches):
         part = batches[b]
         clock = max([r["ingested_at"] for r in part] + ([clock] if clock else []))
-        state = prune_state(state.unionByName(raw_rows(spark, part).select(*STATE_COLUMNS)), minus(clock, hours=2))
+        state = prune_state(state.unionByName(raw_rows(spark, part).select(*STATE_COLUMNS)), minus(clock, hours=2)).select(*STATE_COLUMNS)
         state = spark.createDataFrame(state.collect(), state.schema)
     cols = ["env", "event_id", "event_ts", "auth_status"]
     streamed = serving.latest_in_horizon(state, AS_OF, hours=2).select(*cols)

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from authlytics.plans import curated, dashboard, events, history, ingest, monitoring, schedule, settlements
+from authlytics.plans import compaction, curated, dashboard, events, history, ingest, monitoring, schedule, settlements
 
 PAIRS = {
     name: (getattr(module, name), getattr(module, f"{name.upper()}_SQL"))
@@ -35,6 +35,8 @@ PAIRS = {
     ]
     for name in names
 }
+# How many files a day holds depends on how its rows have landed.
+PAIRS["compact_raw_days"] = (lambda spark, folder: compaction.compact_raw_days(spark, folder).drop("files"), compaction.COMPACT_RAW_DAYS_SQL)
 
 
 def norm(v):

@@ -200,3 +200,46 @@ def test_an_idle_stream_refreshes_many_times(spark, tmp_path):
     served = SS.ServingRefresher(spark, str(tmp_path / "serving"))
     names = [served.refresh(dt.datetime(2026, 3, 2, 0, i)) for i in range(15)]
     assert names == sorted(set(names)) and len({len(n) for n in names}) == 1
+
+
+@pytest.mark.parametrize("maintain", [SS.maintain_serving, SC.maintain_rollups])
+def test_refreshes_between_batches_hide_none(spark, tmp_path, maintain):
+    # Made-up rows; the tables are refreshed while the stream is idle, also before its first batch.
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    batch = lambda first, minute: raw_rows(spark, [
+        dict(event_id=f"e{first + i}", event_ts=f"2026-03-30 11:{minute}:10", ingested_at=f"2026-03-30 11:{minute}:20") for i in range(20)])
+    append_files([batch(0, 50)], src)
+    (SS.ServingRefresher if maintain is SS.maintain_serving else SC.RollupRefresher)(spark, root).refresh("2026-03-30 11:49:00")
+    total, count = {SS.maintain_serving: ("minute_metrics", "event_count"), SC.maintain_rollups: ("hourly", "event_count")}[maintain]
+    for n in (1, 2):
+        query, refresher = maintain(raw_stream(spark, src), root, ckpt)
+        run_to_completion(query)
+        assert refresher.table(total).agg(F.sum(count)).first()[0] == 20 * n
+        refresher.refresh(f"2026-03-30 11:5{n}:00")
+        assert refresher.table(total).agg(F.sum(count)).first()[0] == 20 * n
+        append_files([batch(20 * n, 50 + n)], src)
+
+
+def test_a_batch_rewrites_only_the_minutes_it_touches(spark, tmp_path):
+    # Made-up rows: one event each minute; then a late event, and a correction that moves an event by ten minutes.
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    event = lambda i, minute, landed, **more: dict(event_id=f"e{i}", event_ts=f"2026-03-30 11:{minute:02d}:10", ingested_at=f"2026-03-30 {landed}", source_offset=i, **more)
+    first = raw_rows(spark, [event(i, i, f"11:{i:02d}:20") for i in range(40)])
+    second = raw_rows(spark, [event(100, 7, "11:40:10"), event(20, 30, "11:40:20"), event(5, 4, "11:40:30")])
+    folders = []
+    for part in (first, second):
+        append_files([part], src)
+        query, refresher = SS.maintain_serving(raw_stream(spark, src), root, ckpt)
+        run_to_completion(query)
+        note = refresher.tables.newest()[1]
+        folders.append({name: note["folders"][name] for name in ("state", "minute_metrics")})
+    start = int((dt.datetime(2026, 3, 30, 11) - dt.datetime(1970, 1, 1)).total_seconds() // 60)
+    for name in ("state", "minute_metrics"):
+        before, after = (f[name] for f in folders)
+        assert {int(m) - start for m in before if before[m] != after.get(m)} == {4, 5, 7, 20, 30}
+    both = first.unionByName(second)
+    # At the later moments the corrected copies of e5 and e20 have left the horizon one after the other.
+    for as_of in ("2026-03-30 11:41:00", "2026-03-30 12:05:00", "2026-03-30 13:04:30", "2026-03-30 13:25:00"):
+        refresher.refresh(as_of)
+        assert rows(refresher.table("minute_metrics")) == rows(serving.minute_metrics(both, as_of))
+        assert rows(refresher.table("event_search")) == rows(serving.event_search(both, as_of))
