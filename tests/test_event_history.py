@@ -65,3 +65,25 @@ def test_schedule_refreshes_while_nothing_lands_and_bounds_versions(spark, data_
     assert [m for name, m, *_ in log if name == "minute_metrics"] == [end - dt.timedelta(minutes=i) for i in range(4, -1, -1)]
     assert sum(name == "daily" for name, *_ in log) == 1
     assert len(published_versions(spark, f"{tmp_path}/minute_metrics")) == 2
+
+
+def test_a_failing_table_is_logged_and_stops_no_other(spark, data_root, tmp_path):
+    # Of three refreshes of the search table, the second breaks before anything is built and the third while publishing.
+    refresh, seconds, newest = schedule.SCHEDULE["event_search"]
+    moments = list(schedule.simulated_minutes("2026-03-01 23:58:00", "2026-03-02 00:00:00"))
+
+    def fragile(spark, data_dir, as_of, **options):
+        if as_of == moments[1]:
+            raise OSError("no folder")
+        table = refresh(spark, data_dir, as_of=as_of, **options)
+        return table if as_of == moments[0] else table.select("no_such_column")
+
+    tables = {"event_search": (fragile, seconds, newest), "minute_metrics": schedule.SCHEDULE["minute_metrics"]}
+    log = spark.read.parquet(schedule.keep_fresh(spark, f"{data_root}/sf0.001", str(tmp_path), moments, tables))
+    found = {(r.table_name, r.due_at): r for r in log.collect()}
+    assert len(found) == 6 and all(found["minute_metrics", m].state == "SUCCEEDED" and found["minute_metrics", m].served_as_of == m for m in moments)
+    searched = [found["event_search", m] for m in moments]
+    assert [r.state for r in searched] == ["SUCCEEDED", "FAILED", "FAILED"]
+    assert searched[1].error_message == "no folder" and "no_such_column" in searched[2].error_message
+    assert [(r.served_as_of, r.lag_seconds, r.behind) for r in searched] == [(moments[0], 0, False), (moments[0], 60, False), (moments[0], 120, False)]
+    assert len(published_versions(spark, f"{tmp_path}/event_search")) == 1

@@ -37,6 +37,7 @@ PAIRS = {
 }
 # How many files a day holds depends on how its rows have landed.
 PAIRS["compact_raw_days"] = (lambda spark, folder: compaction.compact_raw_days(spark, folder).drop("files"), compaction.COMPACT_RAW_DAYS_SQL)
+PAIRS["refresh_service"] = (lambda spark, folder: schedule.refresh_service(spark, folder).drop("error_message"), schedule.REFRESH_SERVICE_SQL)
 
 
 def norm(v):
