@@ -136,7 +136,10 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     follows the last one.  Tasks look through ``range_bytes`` of a file each.
     """
     ranges = files.select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes))).alias("start"))
-    ranges = ranges.repartition("path", "start")
+    n = ranges.count()
+    # These rows are few and tiny, but each stands for a whole range to read: every core gets some, and no task more than 16.
+    tasks = max(1, min(n, 2 * files.sparkSession.sparkContext.defaultParallelism), n // 16)
+    ranges = ranges.repartition(tasks, "path", "start")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +163,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE) -> DataFrame:
             break
         then = jumps.select("path", F.col("offset").alias("next"), F.col("next").alias("after"))
         jumps = jumps.join(then, ["path", "next"], "left").select("path", "offset", F.coalesce("after", "next").alias("next")).checkpoint()
-    return reached.repartition("path", "offset").mapInArrow(partial(_records, range_bytes), RECORD)
+    return reached.repartition(tasks, "path", "offset").mapInArrow(partial(_records, range_bytes), RECORD)
 
 
 def _records(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

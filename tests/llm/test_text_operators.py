@@ -286,6 +286,12 @@ def test_archives_ignore_records_inside_payloads(spark):
     assert warc.read_archives(warc.write_archives(pages.where("page_id < 0"))).count() == 0
 
 
+def test_archives_are_read_by_many_tasks(spark):
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"), F.repeat(F.col("id").cast("string"), 100).alias("html"))
+    found = warc.read_archives(warc.write_archives(pages.coalesce(1)), range_bytes=2000)
+    assert found.count() == 200 and found.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_archives_hold_pages_with_long_addresses(spark):
     # Made-up addresses; each letter takes six characters in the record's head.
     rows = [(i, "http://a/" + "é" * (30_000 if i in (0, 3) else 1), f"page {i}") for i in range(6)]
