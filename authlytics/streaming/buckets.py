@@ -20,6 +20,11 @@ BUCKET = "bucket"
 KEEP_VERSIONS = 3
 
 
+def bucket_of(part: str) -> int:
+    """The bucket that a listed folder belongs to: ``<bucket>``, or ``<bucket>.<version>`` where versions add to a bucket."""
+    return int(part.partition(".")[0])
+
+
 class BucketedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -44,7 +49,7 @@ class BucketedTables:
     def read(self, note: dict, name: str, schema, buckets=None) -> DataFrame:
         """A table as a version lists it, or only some of its buckets."""
         folders = note["folders"].get(name, {})
-        paths = [f"{self.root}/{folder}" for b, folder in sorted(folders.items()) if buckets is None or int(b) in buckets]
+        paths = [f"{self.root}/{folder}" for part, folder in sorted(folders.items()) if buckets is None or bucket_of(part) in buckets]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def publish(self, version: str, note: dict) -> None:

@@ -3,21 +3,16 @@
 * :func:`maintain_enriched` appends tiered rows through Spark's file sink,
   whose log makes the append exactly once across restarts.  The seven-day
   horizon is applied when the table is read (:func:`read_enriched`).
-* :class:`RollupRefresher` also appends each micro-batch's enriched rows to
-  its own store, then recomputes the hourly and daily rollups of exactly the
-  days the batch touched plus the day the horizon cuts, from the stored
-  enriched rows.  Exact percentiles and distinct counts are therefore
-  recomputed, never merged from partial results.  Each refresh writes only
-  the rewritten days into a new version folder; its publish marker carries
-  the manifest listing, for every day in the horizon, the folder holding its
-  rows, so publishing the marker is the atomic step.
+* :class:`RollupRefresher` adds each micro-batch's enriched rows to a store kept in
+  buckets of one hour.  It then recomputes the hourly rollup of exactly the
+  hours the batch touched and the daily rollup of their days, and of the hour
+  and day that the horizon cuts.  Exact percentiles and distinct counts are
+  therefore recomputed, never merged from partial results.  All other hours
+  and days keep their files.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +21,8 @@ from authlytics.operators import curated
 from authlytics.operators.serving import landed_by, since
 from authlytics.sources import publish as P
 from authlytics.sources.schemas import RAW_SCHEMA
-from authlytics.sources.tables import EVENT_DATE, land_batch, read_landed
+from authlytics.sources.tables import EVENT_DATE
+from authlytics.streaming.buckets import BUCKET, BucketedTables, bucket_of
 
 CURATED_DAYS = 7
 
@@ -44,114 +40,83 @@ def read_enriched(spark: SparkSession, path: str, as_of, days: float = CURATED_D
     return since(landed_by(rows, as_of), minus(as_of, days=days)).select(*curated.ENRICHED_COLUMNS)
 
 
-# Partition column of the published rollups: the UTC day of the time bucket.
-BUCKET_DAY = "bucket_day"
+#: An hour of the store that has grown by more parts than this is written anew.
+MOST_PARTS = 16
+
+
+def hour_of(time) -> F.Column:
+    """The number of a zone-less time's hour."""
+    return F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01'"), time).cast("int")
 
 
 class RollupRefresher:
     """``foreachBatch`` body maintaining the hourly and daily rollups under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, until=None, days: float = CURATED_DAYS):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.store = f"{self.root}/_enriched"
+        self.spark, self.tables = spark, BucketedTables(spark, root)
         self.until = to_datetime(until) if until is not None else None
         self.days = days
-
-    def _previous(self, before: str | None = None):
-        versions = [v for v in P.published_versions(self.spark, self.root) if before is None or v < before]
-        if not versions:
-            return None, [], None
-        v = versions[-1]
-        note = json.loads(P.published_note(self.spark, self.root, v))
-        manifest = [(t, dt.date.fromisoformat(d), p) for t, d, p in note["manifest"]]
-        return v, manifest, to_datetime(note["clock"])
-
-    def _rebuild(self, version: str, touched: set, manifest: list, clock, refresh_at) -> None:
-        horizon = minus(refresh_at, days=self.days)
-        cut_day = horizon.date()
-        touched = {d for d in touched if d >= cut_day} | {cut_day}
-        if P.exists(self.spark, self.store):
-            stored = read_landed(self.spark, self.store)
-        else:
-            stored = curated.tiered(self.spark.createDataFrame([], RAW_SCHEMA)).withColumn(
-                EVENT_DATE, F.to_date("event_ts"))
-        enriched = since(landed_by(stored, refresh_at), horizon)
-        # The touched days inside the horizon feed both rollups: read them once.
-        enriched = (enriched.filter(F.col(EVENT_DATE).isin(sorted(touched)))
-                    .select(*curated.ENRICHED_COLUMNS).persist())
-        entries = [(t, d, p) for t, d, p in manifest if d >= cut_day and d not in touched]
-        try:
-            for name, build in (("hourly", curated.hourly_rollup), ("daily", curated.daily_rollup)):
-                path = P.version_path(self.root, version, name)
-                bucket = "event_hour" if name == "hourly" else "event_date"
-                rebuilt = build(enriched).withColumn(BUCKET_DAY, F.to_date(bucket))
-                # Group each day's rows into few files: hourly by day and hour (24 tasks
-                # per day at most), daily by day (a few hundred rows per day).
-                spread = [BUCKET_DAY, "event_hour"] if name == "hourly" else [BUCKET_DAY]
-                rebuilt = rebuilt.repartition(*spread)
-                rebuilt.write.mode("overwrite").partitionBy(BUCKET_DAY).parquet(path)
-                present = P.partition_values(self.spark, path, BUCKET_DAY)
-                entries += [(name, dt.date.fromisoformat(d), f"{path}/{BUCKET_DAY}={d}") for d in present]
-        finally:
-            enriched.unpersist()
-        # The manifest lists one folder per table and day in the horizon: a few lines of text.
-        note = {"clock": clock.isoformat(sep=" "), "manifest": [(t, d.isoformat(), p) for t, d, p in entries]}
-        P.mark_published(self.spark, self.root, version, json.dumps(note))
-
-    def _pending_days(self, clock) -> set:
-        """Days with stored rows that landed after the last published moment, so that no rollup has them yet."""
-        if clock is None or not P.exists(self.spark, self.store):
-            return set()
-        waiting = read_landed(self.spark, self.store).filter(F.col("ingested_at") > ntz(clock))
-        return {r[0] for r in waiting.select(EVENT_DATE).distinct().collect()}
+        self.enriched = curated.tiered(spark.createDataFrame([], RAW_SCHEMA)).schema
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         version = f"{epoch_id:012d}"
-        rows = batch.select(*[f.name for f in RAW_SCHEMA.fields])
-        enriched = curated.tiered(rows).withColumn(EVENT_DATE, F.to_date("event_ts")).persist()
+        enriched = curated.tiered(batch.select(*RAW_SCHEMA.names)).persist()
         try:
-            stats = enriched.agg(F.max("ingested_at"), F.collect_set(EVENT_DATE)).first()
-            if stats[0] is None:
+            newest = enriched.agg(F.max("ingested_at")).first()[0]
+            if newest is None:
                 return  # no new rows: nothing to land or rebuild
-            prev_version, manifest, prev_clock = self._previous(before=version)
-            newest = stats[0] if self.until is None else min(stats[0], self.until)
-            clock = max([c for c in (prev_clock, newest) if c is not None])
-            touched = set(stats[1] or []) | self._pending_days(prev_clock)
-            land_batch(enriched, self.store, f"stream-{epoch_id:012d}")
-            self._rebuild(version, touched, manifest, clock, clock)
+            _, note = self.tables.newest(before=version)
+            newest = newest if self.until is None else min(newest, self.until)
+            clock = max(c for c in (note["clock"] and to_datetime(note["clock"]), newest) if c is not None)
+            self._advance(version, note, enriched, clock)
         finally:
             enriched.unpersist()
 
     def refresh(self, refresh_at) -> str:
-        """Republish at ``refresh_at``: expire days behind the horizon, recompute the cut day."""
-        prev_version, manifest, prev_clock = self._previous()
+        """Republish at ``refresh_at``: drop what left the horizon, recompute the hour and day that it cuts."""
+        previous, note = self.tables.newest()
         refresh_at = to_datetime(refresh_at)
-        if prev_clock is not None and refresh_at < prev_clock:
-            raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {prev_clock} were already merged")
-        version = P.refresh_version(prev_version)
-        clock = refresh_at
-        self._rebuild(version, self._pending_days(prev_clock), manifest, clock, refresh_at)
+        if note["clock"] is not None and refresh_at < to_datetime(note["clock"]):
+            raise ValueError(f"cannot refresh at {refresh_at}: rows landed up to {note['clock']} were already merged")
+        version = P.refresh_version(previous)
+        self._advance(version, note, self.spark.createDataFrame([], self.enriched), refresh_at)
         return version
 
+    def _advance(self, version: str, note: dict, rows: DataFrame, clock) -> None:
+        """Store rows that have landed by ``clock`` and rebuild the hours and days that they change."""
+        start = minus(clock, days=self.days)
+        cut = int((start - to_datetime("1970-01-01")).total_seconds() // 3600)
+        rows = rows.unionByName(self.tables.read(note, "waiting", self.enriched))
+        waiting = self.tables.write(version, "waiting", rows.filter(F.col("ingested_at") > ntz(clock)).withColumn(BUCKET, F.lit(0)))
+        rows = since(landed_by(rows, clock), start).withColumn(BUCKET, hour_of(F.col("event_ts")))
+        touched = {r[BUCKET] for r in rows.select(BUCKET).distinct().collect()}  # at most the hours of the horizon
+
+        parts = {part: folder for part, folder in note["folders"].get("enriched", {}).items() if bucket_of(part) >= cut}
+        held = [bucket_of(part) for part in parts]
+        many = {hour for hour in touched if held.count(hour) >= MOST_PARTS}
+        if many:
+            rows = rows.unionByName(self.tables.read(note, "enriched", self.enriched, many).withColumn(BUCKET, hour_of(F.col("event_ts"))))
+        added = self.tables.write(version, "enriched", rows) if touched else {}
+        parts = {part: folder for part, folder in parts.items() if bucket_of(part) not in many}
+        folders = {"waiting": waiting, "enriched": parts | {f"{hour}.{version}": folder for hour, folder in added.items()}}
+
+        days = {hour // 24 for hour in touched | {cut}}
+        stored = {"folders": folders}
+        for name, changed, hours, build, time, width in (
+            ("hourly", touched | {cut}, touched | {cut}, curated.hourly_rollup, "event_hour", 1),
+            ("daily", days, {24 * day + hour for day in days for hour in range(24)}, curated.daily_rollup, "event_date", 24),
+        ):
+            table = build(since(self.tables.read(stored, "enriched", self.enriched, hours), start))
+            bucket = F.floor(hour_of(F.col(time).cast("timestamp_ntz")) / width).cast("int")
+            written = self.tables.write(version, name, table.withColumn(BUCKET, bucket))
+            kept = {b: f for b, f in note["folders"].get(name, {}).items() if int(b) >= cut // width and int(b) not in changed}
+            folders[name] = kept | written
+        self.tables.publish(version, {"clock": clock.isoformat(sep=" "), "folders": folders})
+
     def table(self, name: str) -> DataFrame:
-        """The published rollup: the day folders its newest manifest lists."""
-        schema = _empty_schema(self.spark, name)
-        version = P.latest_version(self.spark, self.root)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        manifest = json.loads(P.published_note(self.spark, self.root, version))["manifest"]
-        paths = [p for t, _, p in manifest if t == name]
-        out = self.spark.createDataFrame([], schema)
-        # One folder per day inside the horizon: a handful of paths.
-        for path in paths:
-            out = out.unionByName(self.spark.read.schema(schema).parquet(path))
-        return out
-
-
-def _empty_schema(spark: SparkSession, name: str):
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    table = curated.hourly_rollup if name == "hourly" else curated.daily_rollup
-    return table(curated.tiered(empty)).schema
+        """The published ``hourly`` or ``daily`` rollup."""
+        build = curated.hourly_rollup if name == "hourly" else curated.daily_rollup
+        return self.tables.read(self.tables.newest()[1], name, build(self.spark.createDataFrame([], self.enriched)).schema)
 
 
 def maintain_rollups(raw: DataFrame, root: str, checkpoint: str, until=None, trigger: dict | None = None):

@@ -33,7 +33,7 @@ from authlytics.operators import serving
 from authlytics.operators.dedup import landing_order, latest_copy
 from authlytics.sources import publish as P
 from authlytics.sources.schemas import EVENT_FIELDS, RAW_SCHEMA
-from authlytics.streaming.buckets import BUCKET, BucketedTables
+from authlytics.streaming.buckets import BUCKET, BucketedTables, bucket_of
 
 STATE_COLUMNS = EVENT_FIELDS + ["ingested_at", "source_partition", "source_offset"]
 SERVING_HORIZON_HOURS = 2
@@ -126,7 +126,7 @@ class ServingRefresher:
                 folders["state"] = {m: f for m, f in folders["state"].items() if int(m) not in touched} | written
                 # Each batch adds a part to the index, which goes once its last minute is behind the horizon.
                 last = self.tables.write(version, "index", names.withColumn(BUCKET, F.lit(max(touched))))
-                parts = {p: f for p, f in folders.get("index", {}).items() if int(p.partition(".")[0]) >= _minute(start)}
+                parts = {p: f for p, f in folders.get("index", {}).items() if bucket_of(p) >= _minute(start)}
                 folders["index"] = parts | {f"{part}.{version}": f for part, f in last.items()}
         finally:
             rows.unpersist()

@@ -243,3 +243,28 @@ def test_a_batch_rewrites_only_the_minutes_it_touches(spark, tmp_path):
         refresher.refresh(as_of)
         assert rows(refresher.table("minute_metrics")) == rows(serving.minute_metrics(both, as_of))
         assert rows(refresher.table("event_search")) == rows(serving.event_search(both, as_of))
+
+
+def test_a_batch_rewrites_only_the_hours_it_touches(spark, tmp_path, monkeypatch):
+    # Made-up rows: an event each hour of two days, then late ones for two of these hours.
+    monkeypatch.setattr(SC, "MOST_PARTS", 1)
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    event = lambda i, at, landed: dict(event_id=f"e{i}", event_ts=at, ingested_at=landed, source_offset=i, auth_latency_ms=i)
+    hours = [f"2026-03-{day} {hour:02d}:30:00" for day in (28, 29) for hour in range(24)]
+    parts = [[event(i, at, at) for i, at in enumerate(hours)], [event(100, hours[30], "2026-03-29 23:40:00"), event(101, hours[40], "2026-03-29 23:41:00")],
+             [event(102, hours[30], "2026-03-29 23:50:00")]]
+    folders = []
+    for part in parts:
+        append_files([raw_rows(spark, part)], src)
+        query, refresher = SC.maintain_rollups(raw_stream(spark, src), root, ckpt)
+        run_to_completion(query)
+        folders.append(refresher.tables.newest()[1]["folders"])
+    first = min(map(int, folders[0]["hourly"]))
+    changed = lambda name: {int(b) for b in folders[0][name] if folders[0][name][b] != folders[1][name][b]}
+    assert {hour - first for hour in changed("hourly")} == {30, 40} and changed("daily") == {first // 24 + 1}
+    raw = raw_rows(spark, [row for part in parts for row in part])
+    for as_of in ("2026-03-29 23:55:00", "2026-04-04 12:45:00"):
+        refresher.refresh(as_of)
+        enriched = curated.enrich(raw, as_of, 7)
+        assert rows(refresher.table("hourly")) == rows(curated.hourly_rollup(enriched))
+        assert rows(refresher.table("daily")) == rows(curated.daily_rollup(enriched))
