@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from authlytics.llm.bpe import KEPT_LENGTH, byte_characters, small
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-#: Parts whose ids a worker keeps, which take about 50 MB; workers outlive their tasks, and so do these.
-KEPT_PARTS = 200_000
+#: So many parts have their ids kept after a task, in about 40 MB of a worker that outlives it; twice as many during one.
+KEPT_PARTS = 250_000
 _SAFE_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ class TokenBytes:
         if any(s in text for s in self.special):
             return self.whole(text)
         if len(self.known) > KEPT_PARTS:
-            self.known.clear()
+            self.known.age()
         first, *rest = text.split(" ")
         try:
             if rest and (not first or first[-1].isspace()):
@@ -68,10 +68,19 @@ class _Unsafe(Exception):
 
 
 class _Parts(dict):
+    """Ids of the parts met lately; those met since the last ageing outlive the next one."""
+
     def __init__(self, owner: TokenBytes):
-        self.owner = owner
+        self.owner, self.older = owner, {}
+
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, part: str) -> bytes:
+        if part in self.older:
+            ids = self[part] = self.older[part]
+            return ids
         if not part or part[0].isspace() or part[-1].isspace():
             raise _Unsafe
         ids = self.owner.part(" " + part)
@@ -205,6 +214,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
                 rows = []
         if rows:
             yield table(rows, keys)
+        tokens.known.older = {}
 
     pairs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return pairs.mapInArrow(run, f"key {kind}, {PIECES}").withColumnRenamed("key", key)
