@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from authlytics.llm.bpe import KEPT_LENGTH, byte_characters, small
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-#: So many parts have their ids kept after a task, in about 40 MB of a worker that outlives it; twice as many during one.
-KEPT_PARTS = 250_000
+#: Parts whose ids a worker keeps by default.  It outlives its tasks, and so do these.
+KEPT_PARTS = 1_000_000
 _SAFE_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +32,8 @@ class TokenBytes:
     once and kept.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_parts: int = KEPT_PARTS):
+        self.kept_parts = kept_parts
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -50,8 +51,8 @@ class TokenBytes:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.whole(text)
-        if len(self.known) > KEPT_PARTS:
-            self.known.age()
+        if len(self.known) > self.kept_parts:
+            self.known.clear()
         first, *rest = text.split(" ")
         try:
             if rest and (not first or first[-1].isspace()):
@@ -68,19 +69,10 @@ class _Unsafe(Exception):
 
 
 class _Parts(dict):
-    """Ids of the parts met lately; those met since the last ageing outlive the next one."""
-
     def __init__(self, owner: TokenBytes):
-        self.owner, self.older = owner, {}
-
-    def age(self) -> None:
-        self.older = dict(self)
-        self.clear()
+        self.owner = owner
 
     def __missing__(self, part: str) -> bytes:
-        if part in self.older:
-            ids = self[part] = self.older[part]
-            return ids
         if not part or part[0].isspace() or part[-1].isspace():
             raise _Unsafe
         ids = self.owner.part(" " + part)
@@ -176,7 +168,8 @@ def _cut(piece: tuple, room: int) -> tuple[tuple, list[tuple]]:
     return (doc, start, ids[: 4 * room], total), [(doc, start + room, ids[4 * room :], total)]
 
 
-def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1, text: str = "text", key: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1, text: str = "text", key: str = "doc_id",
+         kept_parts: int = KEPT_PARTS) -> DataFrame:
     """Tokenize documents and pack their ids, each followed by ``separator``, into sequences of ``size`` tokens.
 
     One row per piece: ``key``, ``start`` (ids of its document before it),
@@ -185,6 +178,8 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
     vocabulary file on the driver.  Every task packs its own documents, so no row
     is shuffled; a document longer than ``size`` fills whole sequences first.  A
     null text counts as empty and is a lone separator.  Other columns are left out.
+    A worker keeps the ids of ``kept_parts`` parts of text: fewer take less memory
+    and more time, and give the same result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
     kind = docs.schema[key].dataType.simpleString()
@@ -195,7 +190,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, rows, keys = _tokens(shared.value), [], None
+        tokens, rows, keys = _tokens(shared.value, kept_parts), [], None
         packer = Packer(size, TaskContext.get().partitionId() << 36)
         end = np.array([separator], "<u4").tobytes()
         for batch in small(batches):
@@ -214,7 +209,6 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
                 rows = []
         if rows:
             yield table(rows, keys)
-        tokens.known.older = {}
 
     pairs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return pairs.mapInArrow(run, f"key {kind}, {PIECES}").withColumnRenamed("key", key)
@@ -223,9 +217,9 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
 _kept: dict[int, TokenBytes] = {}
 
 
-def _tokens(definition: str) -> TokenBytes:
-    mark = hash(definition)
+def _tokens(definition: str, kept_parts: int) -> TokenBytes:
+    mark = hash((definition, kept_parts))
     if mark not in _kept:
         _kept.clear()
-        _kept[mark] = TokenBytes(definition)
+        _kept[mark] = TokenBytes(definition, kept_parts)
     return _kept[mark]
