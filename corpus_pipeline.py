@@ -42,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize what is left and pack it into training sequences; workers keep few tokens, since all stages share them."""
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"), kept_parts=200_000)
 
 
 STAGES = [
