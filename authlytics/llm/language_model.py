@@ -1,7 +1,7 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""A language model of word triples with interpolated modified Kneser-Ney smoothing.
 
-Pairs are counted by Spark and stored as sorted arrays of hashes, one file for
-each bin of first words.  Workers map the files into memory to score texts.
+Triples are counted by Spark and stored as sorted arrays of hashes, some files
+for each bin of middle words.  Workers map the files into memory to score texts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +20,27 @@ from authlytics.llm.files import located, mapped, new_folder
 from authlytics.llm.text import U64, mix, span_hashes, text_blocks, word_spans
 
 START, END = U64(1), U64(2)
-#: Text bytes counted at once, and text bytes for each file of the model, about.
+#: Text bytes counted at once, and text bytes for each bin of the model, about.
 COUNTED_BYTES, BIN_BYTES = 8 << 20, 16 << 20
+#: The numbers of most rows, which are stored without them: a count of one, or a context with one such successor.
+USUAL = np.array([1, 1, 0, 0])[:, None]
+#: Numbers kept by each kind of table.  Contexts and heads have a total, and how many successors count 1, 2 and 3 or more.
+COLUMNS = {"counts": 1, "triples": 1, "contexts": 4, "pairs": 1, "heads": 4, "after": 1}
+PARTS = "bin bigint, kind string, data binary, path string, about array<bigint>"
+SCHEMA = pa.schema([("bin", pa.int64()), ("kind", pa.string()), ("data", pa.binary()), ("path", pa.string()), ("about", pa.list_(pa.int64()))])
 
 
-def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a block of texts, each text closed by an end; the token before each; where each text ends."""
+def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a block of texts, each text closed by an end; the one and the other token before; where each text ends."""
     starts, ends, texts = word_spans(data, offsets)
     closes = np.cumsum(np.bincount(texts, minlength=len(offsets) - 1) + 1)
     tokens = np.full(closes[-1], END)
     tokens[np.arange(len(starts)) + texts] = span_hashes(data, starts, ends)
     before = np.append(START, tokens[:-1])
     before[closes[:-1]] = START
-    return tokens, before, closes
-
-
-def _bin(hashes: np.ndarray, bins: int) -> np.ndarray:
-    return (hashes >> U64(8)) % U64(bins)
+    earlier = np.append(START, before[:-1])
+    earlier[closes[:-1]] = START
+    return tokens, before, earlier, closes
 
 
 def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -46,17 +51,17 @@ def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.n
     return [k[first] for k in keys], [np.add.reduceat(v[order], first) if len(first) else v for v in values]
 
 
-def _spread(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
+def _kinds(n: np.ndarray) -> list[np.ndarray]:
+    """Each count, and whether it is 1, 2, or 3 and more, to be summed for a context."""
+    return [n, *((np.minimum(n, 3) == k).astype(np.int64) for k in (1, 2, 3))]
 
 
-def _write(folder: str, name: str, arrays: list[np.ndarray]) -> None:
-    store, path = located(folder)
-    store.create_dir(path)
-    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-        for array in arrays:
-            out.write(np.ascontiguousarray(array).tobytes())
+def _key(*words: np.ndarray) -> np.ndarray:
+    """One hash for a pair or triple of words."""
+    key = words[0]
+    for word in words[1:]:
+        key = mix(key * U64(3) + mix(word))
+    return key
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -65,74 +70,125 @@ def discounts(n: list[int]) -> np.ndarray:
     if not (n1 and n2 and n3):
         return np.array([0, 0.5, 0.5, 0.5])
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.9])
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
 @dataclass
-class LanguageModel:
-    """Where the model's arrays lie, and the figures that hold for all of them.
+class Bins:
+    """Where n-grams are kept: by their middle or first word, and for a frequent word spread over several bins.
 
-    ``pairs`` and ``words`` map a bin to its file and the lengths of its arrays.
+    ``frequent`` holds the sorted hashes of frequent words, ``slots`` the number of bins of each.
     """
 
-    bins: int
-    pairs: dict[int, tuple]
-    words: dict[int, tuple]
+    number: int
+    frequent: np.ndarray
+    slots: np.ndarray
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        at = _lookup(self.frequent, words)
+        return np.where(at >= 0, self.slots[at], U64(1)) if len(self.slots) else np.ones(len(words), U64)
+
+    def of(self, words: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+        slot = U64(0) if others is None else mix(others) % self.spread(words)
+        return mix(words + slot * U64(0x9E3779B97F4A7C15)) % U64(self.number)
+
+
+def _dealt(kind: str, bins: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple]:
+    """For each bin a row with its part of the columns, compressed."""
+    order = np.argsort(bins, kind="stable")
+    names, first = np.unique(bins[order], return_index=True)
+    columns = np.stack([c.astype(U64) for c in columns])
+    for name, at in zip(names.tolist(), np.split(order, first[1:]) if len(names) else []):
+        yield name, kind, zstandard.compress(columns[:, at].tobytes(), 1), None, None
+
+
+def _gathered(table: pa.Table, kind: str, words: int, numbers: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The columns sent for one kind, summed for each different key of so many words."""
+    parts = [d for k, d in zip(table.column("kind").to_pylist(), table.column("data").to_pylist()) if k == kind]
+    columns = [np.frombuffer(zstandard.decompress(d), U64).reshape(words + numbers, -1) for d in parts]
+    columns = np.concatenate(columns, axis=1) if columns else np.zeros((words + numbers, 0), U64)
+    return _summed(list(columns[:words]), list(columns[words:].astype(np.int64)))
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(SCHEMA)], schema=SCHEMA)
+
+
+def _stored(folder: str, kind: str, bin_: int, keys: np.ndarray, numbers: list[np.ndarray]) -> list[tuple]:
+    """Write a table sorted by its keys, and give the row that describes its file."""
+    if not len(keys):
+        return []
+    order = np.argsort(keys)
+    keys, numbers = keys[order], np.stack(numbers)[:, order]
+    usual = np.all(numbers == USUAL[: len(numbers)], axis=0)
+    others = numbers[:, ~usual]
+    others = others.astype(np.min_scalar_type(int(others.max(initial=0))))
+    store, path = located(folder)
+    store.create_dir(path)
+    name = f"{kind}-{bin_}-{np.random.default_rng().integers(1 << 62):x}"
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
+        for array in (keys[usual], keys[~usual], others):
+            out.write(np.ascontiguousarray(array).tobytes())
+    n = numbers[0]
+    about = [bin_, int(usual.sum()), others.shape[1], others.itemsize, int(n.sum()), *np.bincount(np.minimum(n, 5), minlength=5)[1:5].tolist()]
+    return [(-1, kind, None, f"{folder}/{name}", about)]
+
+
+@dataclass
+class LanguageModel:
+    """Where the model's tables lie, by kind and bin, and the figures that hold for all of them."""
+
+    bins: Bins
+    files: dict[str, dict[int, list[tuple]]]
     tokens: int
     vocabulary: int
     types: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    spread: np.ndarray
-
-    def found_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many different words each word follows, and how often it occurs."""
-        after, count = np.zeros(len(words)), np.zeros(len(words))
-        for at, (path, n, *_) in _binned(words, self.bins, self.words):
-            data = _open(path)
-            hit = _lookup(np.frombuffer(data, U64, n), words[at])
-            numbers = np.frombuffer(data, np.uint32, 2 * n, 8 * n)
-            after[at], count[at] = (np.where(hit >= 0, numbers[k * n + hit], 0) for k in (0, 1))
-        return after, count
-
-    def log10(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log10 probability after the one before it, and its count in training."""
+    left: float
+
+    def find(self, kind: str, bins: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The numbers stored for each key, zeros for those that were never met."""
+        result = np.zeros((COLUMNS[kind], len(keys)))
+        order = np.lexsort((keys, bins))
+        names, first = np.unique(bins[order], return_index=True)
+        for name, at in zip(names.tolist(), np.split(order, first[1:]) if len(names) else []):
+            for path, usual, others, size in self.files.get(kind, {}).get(name, ()):
+                data = _open(path)
+                hit = _lookup(np.frombuffer(data, U64, usual), keys[at]) >= 0
+                result[:, at[hit]] = USUAL[: len(result)]
+                hit = _lookup(np.frombuffer(data, U64, others, 8 * usual), keys[at])
+                numbers = np.frombuffer(data, f"u{size}", len(result) * others, 8 * (usual + others)).reshape(len(result), others)
+                result[:, at[hit >= 0]] = numbers[:, hit[hit >= 0]]
+        return result
+
+    def log10(self, tokens: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's log10 probability after the two before it, and its count in training."""
         words, at = np.unique(tokens, return_inverse=True)
-        after, count = self.found_words(words)
+        count = self.find("counts", self.bins.of(words), words)[0][at]
         if not self.types:
-            return np.full(len(tokens), -np.log10(self.vocabulary + 1)), count[at]
-        d = self.word_discounts
-        left = (d[1:] * self.spread).sum() / self.types
-        lower = ((after - d[np.minimum(after, 3).astype(int)]) / self.types + left / (self.vocabulary + 1))[at]
-        result = lower.copy()
-        for own, (path, n, once, more) in _binned(before, self.bins, self.pairs):
-            data, d = _open(path), self.pair_discounts
-            context = _lookup(np.frombuffer(data, U64, n), before[own])
-            own, context = own[context >= 0], context[context >= 0]
-            keys = _pair(before[own], tokens[own])
-            seen = np.zeros(len(own))
-            seen[_lookup(np.frombuffer(data, U64, once, 8 * n), keys) >= 0] = 1
-            hit = _lookup(np.frombuffer(data, U64, more, 8 * (n + once)), keys)
-            numbers = np.frombuffer(data, np.uint32, 4 * n + more, 8 * (n + once + more))
-            seen[hit >= 0] = numbers[4 * n :][hit[hit >= 0]]
-            total, *kinds = (numbers[k * n + context] for k in range(4))
-            rest = sum(d[k + 1] * kind for k, kind in enumerate(kinds))
-            result[own] = (seen - d[np.minimum(seen, 3).astype(int)] + rest * lower[own]) / total
-        return np.log10(result), count[at]
-
-
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * U64(3) + mix(second))
-
-
-def _binned(hashes: np.ndarray, bins: int, files: dict[int, tuple]) -> Iterator[tuple[np.ndarray, tuple]]:
-    """The places of the hashes of each bin, in the order of the hashes, with the bin's file."""
-    own = _bin(hashes, bins)
-    order = np.lexsort((hashes, own))
-    names, first = np.unique(own[order], return_index=True)
-    for name, at in zip(names.tolist(), np.split(order, first[1:]) if len(names) else []):
-        if name in files:
-            yield at, files[name]
+            return np.full(len(tokens), -np.log10(self.vocabulary + 1)), count
+        after = self.find("after", self.bins.of(words), words)[0]
+        chance = ((after - _taken(self.word_discounts, after)) / self.types + self.left / (self.vocabulary + 1))[at]
+        heads, at = np.unique(before, return_inverse=True)
+        heads = self.find("heads", self.bins.of(heads), heads)[:, at]
+        seen = self.find("pairs", self.bins.of(before, tokens), _key(before, tokens))[0]
+        chance = _interpolated(seen, heads, self.pair_discounts, chance)
+        contexts = self.find("contexts", self.bins.of(before, earlier), _key(earlier, before))
+        seen = self.find("triples", self.bins.of(before, _key(earlier, tokens)), _key(earlier, before, tokens))[0]
+        return np.log10(_interpolated(seen, contexts, self.triple_discounts, chance)), count
+
+
+def _taken(d: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return d[np.minimum(n, 3).astype(int)]
+
+
+def _interpolated(seen: np.ndarray, context: np.ndarray, d: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of the context's total, with what was taken off dealt out by the shorter context's chances."""
+    total, *kinds = context
+    rest = sum(d[k + 1] * kind for k, kind in enumerate(kinds))
+    return np.where(total > 0, (seen - _taken(d, seen) + rest * lower) / np.maximum(total, 1), lower)
 
 
 def _lookup(sorted_hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -148,80 +204,107 @@ def _open(path: str) -> memoryview:
     return memoryview(mapped(path))
 
 
-def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Count the words and word pairs of all texts and store them as files under the shared working folder.
+def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN_BYTES) -> LanguageModel:
+    """Count the words, pairs and triples of all texts and store them as files under the shared working folder.
 
     Words are separated by ASCII white space, with A-Z in lower case; every text,
     also a null or empty one, is closed by an end that counts as a token.
-    """
-    folder = new_folder(docs.sparkSession, "language-model")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bins = size // BIN_BYTES + 1
 
-    def packed(names: np.ndarray, arrays: list[np.ndarray]) -> Iterator[tuple]:
-        order = np.argsort(names, kind="stable")
-        found, first = np.unique(names[order], return_index=True)
-        for name, at in zip(found.tolist(), np.split(order, first[1:]) if len(found) else []):
-            yield (name, *(a[at].tobytes() for a in arrays))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A first pass counts words.  The second sends each block's different triples
+    to the bin of their middle word, which then knows all pairs that begin or
+    end with this word.  Words met more than ``bin_bytes / 8`` times have their
+    triples spread over several bins, and sums over these are made in one more
+    step.  There is at most one such word for every ``bin_bytes / 8`` tokens.
+    """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "language-model")
+    texts = docs.select(F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    often = max(1, bin_bytes // 8)
+    plain = Bins(size // bin_bytes + 1, np.zeros(0, U64), np.zeros(0, U64))
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
-                tokens, before, _ = text_tokens(data, offsets)
-                (first, second), (n,) = _summed([before, tokens], [np.ones(len(tokens), np.uint32)])
-                # A first word stands once for all its pairs.
-                new = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-                lengths = np.diff(np.append(new, len(first))).astype(np.uint32)
-                heads = {b: x for b, *x in packed(_bin(first[new], bins), [first[new], lengths])}
-                rows = [(b, *heads[b], *x) for b, *x in packed(_bin(first, bins), [second, n.astype(np.uint32)])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 4)], ["bin", "first", "lengths", "second", "n"])
-
-    def read(table: pa.Table, column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
-
-    def store_pairs(table: pa.Table) -> pa.Table:
-        bin_ = table.column("bin")[0].as_py()
-        first = np.repeat(read(table, "first", U64), read(table, "lengths", np.uint32))
-        (first, second), (n,) = _summed([first, read(table, "second", U64)], [read(table, "n", np.uint32).astype(np.int64)])
-        (contexts,), sums = _summed([first], [n, *((np.minimum(n, 3) == k).astype(np.int64) for k in (1, 2, 3))])
-        keys = _pair(first, second)
-        order = np.argsort(keys)
-        keys, counts = keys[order], n[order]
-        more = counts > 1
-        name = f"pairs-{bin_}-{np.random.default_rng().integers(1 << 62):x}"
-        _write(folder, name, [contexts, keys[~more], keys[more], *(x.astype(np.uint32) for x in sums), counts[more].astype(np.uint32)])
-        (words,), sums = _summed([second], [np.ones(len(second), np.int64), n])
-        rows = [(b, *x, None, None) for b, *x in packed(_bin(words, bins), [words, sums[0].astype(np.uint32), sums[1].astype(np.uint32)])]
-        about = [bin_, len(contexts), int((~more).sum()), int(more.sum()), len(n), *_spread(n)]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, (-1, None, None, None, f"{folder}/{name}", about)), PARTS.types)], schema=PARTS)
+                words, n = np.unique(text_tokens(data, offsets)[0], return_counts=True)
+                yield _batch(list(_dealt("counts", plain.of(words), [words, n])))
+
+    def store_counts(table: pa.Table) -> pa.Table:
+        (words,), (n,) = _gathered(table, "counts", 1, 1)
+        frequent = n > often
+        rows = _stored(folder, "counts", table.column("bin")[0].as_py(), words, [n])
+        return pa.Table.from_batches([_batch(rows + list(_dealt("frequent", np.zeros(frequent.sum(), U64), [words[frequent], n[frequent]])))])
+
+    counted = texts.mapInArrow(count_words, PARTS).groupBy("bin").applyInArrow(store_counts, PARTS).collect()
+    sent = [np.frombuffer(zstandard.decompress(bytes(r.data)), U64).reshape(2, -1) for r in counted if r.kind == "frequent"]
+    words, n = np.concatenate(sent, axis=1) if sent else np.zeros((2, 0), U64)
+    words, n = np.append(words, np.full((words == END).sum(), START)), np.append(n, n[words == END])  # texts start as often as they end
+    order = np.argsort(words)
+    bins = Bins(plain.number, words[order], n[order] // U64(often) + U64(1))
+    shared = spark.sparkContext.broadcast(bins)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
+                tokens, before, earlier, _ = text_tokens(data, offsets)
+                (b, a, c), (n,) = _summed([before, earlier, tokens], [np.ones(len(tokens), np.int64)])
+                yield _batch(list(_dealt("triples", shared.value.of(b, _key(a, c)), [b, a, c, n])))
+
+    def finished(bin_: int, contexts: tuple, pairs: tuple) -> list[tuple]:
+        """Store the contexts and pairs of middle words whose triples are all summed; tell their words' bins."""
+        ((b, a), sums), ((first, second), (n,)) = contexts, pairs
+        rows = _stored(folder, "contexts", bin_, _key(a, b), sums) + _stored(folder, "pairs", bin_, _key(first, second), [n])
+        (heads,), sums = _summed([first], _kinds(n))
+        (words,), (after,) = _summed([second], [np.ones(len(second), np.int64)])
+        return rows + list(_dealt("heads", plain.of(heads), [heads, *sums])) + list(_dealt("after", plain.of(words), [words, after]))
+
+    def store_triples(table: pa.Table) -> pa.Table:
+        bin_, known = table.column("bin")[0].as_py(), shared.value
+        (b, a, c), (n,) = _gathered(table, "triples", 3, 1)
+        rows = _stored(folder, "triples", bin_, _key(a, b, c), [n])
+        complete = []
+        for kind, other, values in (("part contexts", a, _kinds(n)), ("part pairs", c, [np.ones(len(b), np.int64)])):
+            (word, other), sums = _summed([b, other], values)
+            part = known.spread(word) > 1
+            rows += _dealt(kind, known.of(word[part], other[part]), [x[part] for x in (word, other, *sums)])
+            complete.append(([word[~part], other[~part]], [x[~part] for x in sums]))
+        return pa.Table.from_batches([_batch(rows + finished(bin_, *complete))])
+
+    def store_parts(table: pa.Table) -> pa.Table:
+        found = finished(table.column("bin")[0].as_py(), _gathered(table, "part contexts", 2, 4), _gathered(table, "part pairs", 2, 1))
+        return pa.Table.from_batches([_batch(found)])
 
     def store_words(table: pa.Table) -> pa.Table:
         bin_ = table.column("bin")[0].as_py()
-        if bin_ < 0:  # what is known of the files with pairs
-            return table.select(["bin", "path", "about"])
-        (words,), (after, n) = _summed([read(table, "words", U64)], [read(table, c, np.uint32).astype(np.int64) for c in ("after", "n")])
-        name = f"words-{bin_}-{np.random.default_rng().integers(1 << 62):x}"
-        _write(folder, name, [words, after.astype(np.uint32), n.astype(np.uint32)])
-        about = [bin_, len(words), int(n.sum()), int((after > 2).sum()), *_spread(after)]
-        return pa.table({"bin": pa.array([bin_], pa.int64()), "path": [f"{folder}/{name}"], "about": pa.array([about], pa.list_(pa.int64()))})
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "bin bigint, first binary, lengths binary, second binary, n binary")
-    parts = counted.groupBy("bin").applyInArrow(store_pairs, "bin bigint, words binary, after binary, n binary, path string, about array<bigint>")
-    files = parts.groupBy("bin").applyInArrow(store_words, "bin bigint, path string, about array<bigint>").collect()
-    pairs = [(f.path, *f.about) for f in files if f.bin < 0]
-    words = [(f.path, *f.about) for f in files if f.bin >= 0]
-    total = lambda rows, k: sum(r[k] for r in rows)
+        if bin_ < 0:  # what is known of the files written before
+            return table
+        (heads,), sums = _gathered(table, "heads", 1, 4)
+        (words,), after = _gathered(table, "after", 1, 1)
+        return pa.Table.from_batches([_batch(_stored(folder, "heads", bin_, heads, sums) + _stored(folder, "after", bin_, words, after))])
+
+    texts.mapInArrow(count_triples, PARTS).groupBy("bin").applyInArrow(store_triples, PARTS).write.parquet(f"{folder}/parts")
+    stored = spark.read.schema(PARTS).parquet(f"{folder}/parts")
+    in_parts = F.col("kind").startswith("part ")
+    summed = stored.where(in_parts).groupBy("bin").applyInArrow(store_parts, PARTS)
+    rest = stored.where(~in_parts).unionByName(summed).groupBy("bin").applyInArrow(store_words, PARTS).collect()
+
+    files: dict[str, dict[int, list[tuple]]] = {kind: {} for kind in COLUMNS}
+    sums = {kind: np.zeros(6, np.int64) for kind in COLUMNS}  # rows, their first number, how many of these are 1 to 4
+    for r in counted + rest:
+        if r.path:
+            bin_, usual, others, width, total, *spread = r.about
+            files[r.kind].setdefault(bin_, []).append((r.path, usual, others, width))
+            sums[r.kind] += [usual + others, total, *spread]
+    spread = {kind: s[2:].tolist() for kind, s in sums.items()}
+    d, types = discounts(spread["after"]), int(sums["after"][1])
+    once, twice = spread["after"][:2]
+    left = (d[1:] * [once, twice, sums["after"][0] - once - twice]).sum() / max(types, 1)
     return LanguageModel(
-        bins=bins, pairs={p[1]: (p[0], *p[2:5]) for p in pairs}, words={w[1]: (w[0], w[2]) for w in words},
-        tokens=total(words, 3), vocabulary=total(words, 2), types=total(pairs, 5),
-        pair_discounts=discounts([total(pairs, k) for k in range(6, 10)]), word_discounts=discounts([total(words, k) for k in range(5, 9)]),
-        spread=np.array([total(words, 5), total(words, 6), total(words, 4)]),
+        bins=bins, files=files, tokens=int(sums["counts"][1]), vocabulary=int(sums["counts"][0]), types=types,
+        triple_discounts=discounts(spread["triples"]), pair_discounts=discounts(spread["pairs"]), word_discounts=d, left=float(left),
     )
 
 
-PARTS = pa.schema([("bin", pa.int64()), ("words", pa.binary()), ("after", pa.binary()), ("n", pa.binary()), ("path", pa.string()), ("about", pa.list_(pa.int64()))])
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Score every text: ``key``, ``n_tokens``, ``n_known`` (tokens met in training), ``base_score`` and ``score``.
 
@@ -237,8 +320,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
         known = shared.value
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1), COUNTED_BYTES // 2):
-                tokens, before, closes = text_tokens(data, offsets)
-                logs, counts = known.log10(tokens, before)
+                tokens, before, earlier, closes = text_tokens(data, offsets)
+                logs, counts = known.log10(tokens, before, earlier)
                 base = np.log10((counts + 1) / (known.tokens + known.vocabulary + 1))
                 begins = np.append(0, closes[:-1])
                 sums = [np.add.reduceat(x, begins) for x in ((counts > 0).astype(np.int64), base, logs)]

@@ -176,32 +176,45 @@ def test_a_common_anchor_is_not_sorted_at_once(spark, monkeypatch):
     assert_equals_a_window_scan(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
-def test_language_model_equals_its_formula(documents, no_documents):
+@pytest.mark.parametrize("bin_bytes", [language_model.BIN_BYTES, 400])
+def test_language_model_equals_its_formula(documents, no_documents, bin_bytes):
+    """The small bins make many words frequent, so that their triples are spread and summed again."""
     train = documents.where("doc_id % 3 != 1")
-    model = language_model.fit_language_model(train)
+    model = language_model.fit_language_model(train, bin_bytes=bin_bytes)
+    assert (len(model.bins.frequent) > 3) == (bin_bytes == 400)
     tokens = {k: [*words(t), None] for k, t in texts_of(documents).items()}
-    pairs = Counter(p for k, w in tokens.items() if k % 3 != 1 for p in zip(["<s>", *w], w))
-    count, after, total, kinds = Counter(), Counter(), Counter(), defaultdict(Counter)
-    for (a, b), n in pairs.items():
-        count[b] += n
-        after[b] += 1
-        total[a] += n
-        kinds[a][min(n, 3)] += 1
+    triples = Counter(p for k, w in tokens.items() if k % 3 != 1 for p in zip(["<s>", "<s>", *w], ["<s>", *w], w))
+    pairs, after = Counter((b, c) for _, b, c in triples), Counter()
+    count = Counter()
+    for (_, _, c), n in triples.items():
+        count[c] += n
+    for _, c in pairs:
+        after[c] += 1
     spread = lambda values: [sum(v == i for v in values) for i in (1, 2, 3, 4)]
-    d, e = language_model.discounts(spread(pairs.values())), language_model.discounts(spread(after.values()))
+    levels = []
+    for counts in (pairs, triples):
+        total, kinds = Counter(), defaultdict(Counter)
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            kinds[gram[:-1]][min(n, 3)] += 1
+        levels.append((counts, total, kinds, language_model.discounts(spread(counts.values()))))
+    e = language_model.discounts(spread(after.values()))
     left = sum(e[min(n, 3)] for n in after.values()) / len(pairs)
 
-    def chance(a, b):
-        lower = (after[b] - e[min(after[b], 3)]) / len(pairs) + left / (len(count) + 1)
-        if a not in total:
-            return lower
-        return (pairs[a, b] - d[min(pairs[a, b], 3)] + sum(d[i] * kinds[a][i] for i in (1, 2, 3)) * lower) / total[a]
+    def chance(a, b, c):
+        p = (after[c] - e[min(after[c], 3)]) / len(pairs) + left / (len(count) + 1)
+        for context, (counts, total, kinds, d) in zip([(b,), (a, b)], levels):
+            if context in total:
+                n = counts[(*context, c)]
+                p = (n - d[min(n, 3)] + sum(d[i] * kinds[context][i] for i in (1, 2, 3)) * p) / total[context]
+        return p
 
-    assert sum(chance("the1", b) for b in [*count, "unseen"]) == pytest.approx(1)
+    a, b, _ = next(t for t in triples if "<s>" not in t)
+    assert sum(chance(a, b, c) for c in [*count, "unseen"]) == pytest.approx(1)
     for r in language_model.score_texts(documents, model).collect():
         w = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(w), sum(b in count for b in w))
-        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *w], w)))
+        assert r.score == pytest.approx(sum(math.log10(chance(*t)) for t in zip(["<s>", "<s>", *w], ["<s>", *w], w)))
         assert r.base_score == pytest.approx(sum(math.log10((count[b] + 1) / (sum(count.values()) + len(count) + 1)) for b in w))
     empty = language_model.fit_language_model(no_documents)
     assert language_model.score_texts(documents, empty).where("n_known > 0").count() == 0
