@@ -1,6 +1,6 @@
-"""A language model of word triples with interpolated modified Kneser-Ney smoothing.
+"""A language model of word pairs or triples with interpolated modified Kneser-Ney smoothing.
 
-Triples are counted by Spark and stored as sorted arrays of hashes, some files
+They are counted by Spark and stored as sorted arrays of hashes, some files
 for each bin of middle words.  Workers map the files into memory to score texts.
 """
 
@@ -30,16 +30,21 @@ PARTS = "bin bigint, kind string, data binary, path string, about array<bigint>"
 SCHEMA = pa.schema([("bin", pa.int64()), ("kind", pa.string()), ("data", pa.binary()), ("path", pa.string()), ("about", pa.list_(pa.int64()))])
 
 
-def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a block of texts, each text closed by an end; the one and the other token before; where each text ends."""
+def text_tokens(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a block of texts, each text closed by an end; the two tokens before each; where each text ends.
+
+    An order of 2 sees one token before; the other is then a start.
+    """
     starts, ends, texts = word_spans(data, offsets)
     closes = np.cumsum(np.bincount(texts, minlength=len(offsets) - 1) + 1)
     tokens = np.full(closes[-1], END)
     tokens[np.arange(len(starts)) + texts] = span_hashes(data, starts, ends)
     before = np.append(START, tokens[:-1])
     before[closes[:-1]] = START
-    earlier = np.append(START, before[:-1])
-    earlier[closes[:-1]] = START
+    earlier = np.full(len(tokens), START)
+    if order > 2:
+        earlier[1:] = before[:-1]
+        earlier[closes[:-1]] = START
     return tokens, before, earlier, closes
 
 
@@ -138,6 +143,7 @@ def _stored(folder: str, kind: str, bin_: int, keys: np.ndarray, numbers: list[n
 class LanguageModel:
     """Where the model's tables lie, by kind and bin, and the figures that hold for all of them."""
 
+    order: int
     bins: Bins
     files: dict[str, dict[int, list[tuple]]]
     tokens: int
@@ -171,10 +177,11 @@ class LanguageModel:
             return np.full(len(tokens), -np.log10(self.vocabulary + 1)), count
         after = self.find("after", self.bins.of(words), words)[0]
         chance = ((after - _taken(self.word_discounts, after)) / self.types + self.left / (self.vocabulary + 1))[at]
-        heads, at = np.unique(before, return_inverse=True)
-        heads = self.find("heads", self.bins.of(heads), heads)[:, at]
-        seen = self.find("pairs", self.bins.of(before, tokens), _key(before, tokens))[0]
-        chance = _interpolated(seen, heads, self.pair_discounts, chance)
+        if self.order > 2:
+            heads, at = np.unique(before, return_inverse=True)
+            heads = self.find("heads", self.bins.of(heads), heads)[:, at]
+            seen = self.find("pairs", self.bins.of(before, tokens), _key(before, tokens))[0]
+            chance = _interpolated(seen, heads, self.pair_discounts, chance)
         contexts = self.find("contexts", self.bins.of(before, earlier), _key(earlier, before))
         seen = self.find("triples", self.bins.of(before, _key(earlier, tokens)), _key(earlier, before, tokens))[0]
         return np.log10(_interpolated(seen, contexts, self.triple_discounts, chance)), count
@@ -204,8 +211,8 @@ def _open(path: str) -> memoryview:
     return memoryview(mapped(path))
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN_BYTES) -> LanguageModel:
-    """Count the words, pairs and triples of all texts and store them as files under the shared working folder.
+def fit_language_model(docs: DataFrame, text: str = "text", order: int = 3, bin_bytes: int = BIN_BYTES) -> LanguageModel:
+    """Count the words, pairs and, for an order of 3, triples of all texts; store them as files under the shared working folder.
 
     Words are separated by ASCII white space, with A-Z in lower case; every text,
     also a null or empty one, is closed by an end that counts as a token.
@@ -215,6 +222,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN
     end with this word.  Words met more than ``bin_bytes / 8`` times have their
     triples spread over several bins, and sums over these are made in one more
     step.  There is at most one such word for every ``bin_bytes / 8`` tokens.
+    With an order of 2 the first word of all triples is a start.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "language-model")
@@ -226,7 +234,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
-                words, n = np.unique(text_tokens(data, offsets)[0], return_counts=True)
+                words, n = np.unique(text_tokens(data, offsets, 2)[0], return_counts=True)
                 yield _batch(list(_dealt("counts", plain.of(words), [words, n])))
 
     def store_counts(table: pa.Table) -> pa.Table:
@@ -239,24 +247,27 @@ def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN
     sent = [np.frombuffer(zstandard.decompress(bytes(r.data)), U64).reshape(2, -1) for r in counted if r.kind == "frequent"]
     words, n = np.concatenate(sent, axis=1) if sent else np.zeros((2, 0), U64)
     words, n = np.append(words, np.full((words == END).sum(), START)), np.append(n, n[words == END])  # texts start as often as they end
-    order = np.argsort(words)
-    bins = Bins(plain.number, words[order], n[order] // U64(often) + U64(1))
+    sorted_ = np.argsort(words)
+    bins = Bins(plain.number, words[sorted_], n[sorted_] // U64(often) + U64(1))
     shared = spark.sparkContext.broadcast(bins)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
-                tokens, before, earlier, _ = text_tokens(data, offsets)
+                tokens, before, earlier, _ = text_tokens(data, offsets, order)
                 (b, a, c), (n,) = _summed([before, earlier, tokens], [np.ones(len(tokens), np.int64)])
                 yield _batch(list(_dealt("triples", shared.value.of(b, _key(a, c)), [b, a, c, n])))
 
     def finished(bin_: int, contexts: tuple, pairs: tuple) -> list[tuple]:
         """Store the contexts and pairs of middle words whose triples are all summed; tell their words' bins."""
         ((b, a), sums), ((first, second), (n,)) = contexts, pairs
-        rows = _stored(folder, "contexts", bin_, _key(a, b), sums) + _stored(folder, "pairs", bin_, _key(first, second), [n])
-        (heads,), sums = _summed([first], _kinds(n))
+        rows = _stored(folder, "contexts", bin_, _key(a, b), sums)
+        if order > 2:
+            rows += _stored(folder, "pairs", bin_, _key(first, second), [n])
+            (heads,), sums = _summed([first], _kinds(n))
+            rows += _dealt("heads", plain.of(heads), [heads, *sums])
         (words,), (after,) = _summed([second], [np.ones(len(second), np.int64)])
-        return rows + list(_dealt("heads", plain.of(heads), [heads, *sums])) + list(_dealt("after", plain.of(words), [words, after]))
+        return rows + list(_dealt("after", plain.of(words), [words, after]))
 
     def store_triples(table: pa.Table) -> pa.Table:
         bin_, known = table.column("bin")[0].as_py(), shared.value
@@ -300,7 +311,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", bin_bytes: int = BIN
     once, twice = spread["after"][:2]
     left = (d[1:] * [once, twice, sums["after"][0] - once - twice]).sum() / max(types, 1)
     return LanguageModel(
-        bins=bins, files=files, tokens=int(sums["counts"][1]), vocabulary=int(sums["counts"][0]), types=types,
+        order=order, bins=bins, files=files, tokens=int(sums["counts"][1]), vocabulary=int(sums["counts"][0]), types=types,
         triple_discounts=discounts(spread["triples"]), pair_discounts=discounts(spread["pairs"]), word_discounts=d, left=float(left),
     )
 
@@ -320,7 +331,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
         known = shared.value
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1), COUNTED_BYTES // 2):
-                tokens, before, earlier, closes = text_tokens(data, offsets)
+                tokens, before, earlier, closes = text_tokens(data, offsets, known.order)
                 logs, counts = known.log10(tokens, before, earlier)
                 base = np.log10((counts + 1) / (known.tokens + known.vocabulary + 1))
                 begins = np.append(0, closes[:-1])

@@ -91,10 +91,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document under a word model of six sevenths of them, beside a unigram base."""
+    """The log10 probability of every document under a word-pair model of six sevenths of them, beside a unigram base."""
     docs = table(spark, data_dir, "documents")
     held_out = fold("doc_id", 7) == 2
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs.where(~held_out), order=2)
     found = score_texts(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

@@ -176,23 +176,27 @@ def test_a_common_anchor_is_not_sorted_at_once(spark, monkeypatch):
     assert_equals_a_window_scan(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
-@pytest.mark.parametrize("bin_bytes", [language_model.BIN_BYTES, 400])
-def test_language_model_equals_its_formula(documents, no_documents, bin_bytes):
+@pytest.mark.parametrize("order, bin_bytes", [(3, language_model.BIN_BYTES), (3, 400), (2, 400)])
+def test_language_model_equals_its_formula(documents, no_documents, order, bin_bytes):
     """The small bins make many words frequent, so that their triples are spread and summed again."""
     train = documents.where("doc_id % 3 != 1")
-    model = language_model.fit_language_model(train, bin_bytes=bin_bytes)
+    model = language_model.fit_language_model(train, order=order, bin_bytes=bin_bytes)
     assert (len(model.bins.frequent) > 3) == (bin_bytes == 400)
     tokens = {k: [*words(t), None] for k, t in texts_of(documents).items()}
-    triples = Counter(p for k, w in tokens.items() if k % 3 != 1 for p in zip(["<s>", "<s>", *w], ["<s>", *w], w))
-    pairs, after = Counter((b, c) for _, b, c in triples), Counter()
-    count = Counter()
-    for (_, _, c), n in triples.items():
-        count[c] += n
+
+    def grams(w):
+        padded = ["<s>"] * (order - 1) + w
+        return list(zip(*(padded[k:] for k in range(order))))
+
+    longest = Counter(g for k, w in tokens.items() if k % 3 != 1 for g in grams(w))
+    pairs, after, count = Counter(g[-2:] for g in longest), Counter(), Counter()
+    for g, n in longest.items():
+        count[g[-1]] += n
     for _, c in pairs:
         after[c] += 1
     spread = lambda values: [sum(v == i for v in values) for i in (1, 2, 3, 4)]
     levels = []
-    for counts in (pairs, triples):
+    for counts in (pairs, longest)[3 - order :]:
         total, kinds = Counter(), defaultdict(Counter)
         for gram, n in counts.items():
             total[gram[:-1]] += n
@@ -201,20 +205,22 @@ def test_language_model_equals_its_formula(documents, no_documents, bin_bytes):
     e = language_model.discounts(spread(after.values()))
     left = sum(e[min(n, 3)] for n in after.values()) / len(pairs)
 
-    def chance(a, b, c):
+    def chance(*gram):
+        *_, c = gram
         p = (after[c] - e[min(after[c], 3)]) / len(pairs) + left / (len(count) + 1)
-        for context, (counts, total, kinds, d) in zip([(b,), (a, b)], levels):
+        for size, (counts, total, kinds, d) in enumerate(levels, 2):
+            context = gram[-size:-1]
             if context in total:
                 n = counts[(*context, c)]
                 p = (n - d[min(n, 3)] + sum(d[i] * kinds[context][i] for i in (1, 2, 3)) * p) / total[context]
         return p
 
-    a, b, _ = next(t for t in triples if "<s>" not in t)
-    assert sum(chance(a, b, c) for c in [*count, "unseen"]) == pytest.approx(1)
+    *context, _ = next(g for g in longest if "<s>" not in g)
+    assert sum(chance(*context, c) for c in [*count, "unseen"]) == pytest.approx(1)
     for r in language_model.score_texts(documents, model).collect():
         w = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(w), sum(b in count for b in w))
-        assert r.score == pytest.approx(sum(math.log10(chance(*t)) for t in zip(["<s>", "<s>", *w], ["<s>", *w], w)))
+        assert r.score == pytest.approx(sum(math.log10(chance(*g)) for g in grams(w)))
         assert r.base_score == pytest.approx(sum(math.log10((count[b] + 1) / (sum(count.values()) + len(count) + 1)) for b in w))
     empty = language_model.fit_language_model(no_documents)
     assert language_model.score_texts(documents, empty).where("n_known > 0").count() == 0
