@@ -21,7 +21,7 @@ from authlytics.llm.text import U64, mix, span_hashes, text_blocks, word_spans
 
 START, END = U64(1), U64(2)
 #: Text bytes counted at once, and text bytes for each bin of the model, about.
-COUNTED_BYTES, BIN_BYTES = 8 << 20, 16 << 20
+COUNTED_BYTES, BIN_BYTES = 4 << 20, 16 << 20
 #: The numbers of most rows, which are stored without them: a count of one, or a context with one such successor.
 USUAL = np.array([1, 1, 0, 0])[:, None]
 #: Numbers kept by each kind of table.  Contexts and heads have a total, and how many successors count 1, 2 and 3 or more.
@@ -232,6 +232,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", order: int = 3, bin_
     plain = Bins(size // bin_bytes + 1, np.zeros(0, U64), np.zeros(0, U64))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _open.cache_clear()  # a worker may still hold the files of an earlier model
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
                 words, n = np.unique(text_tokens(data, offsets, 2)[0], return_counts=True)
@@ -252,6 +253,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", order: int = 3, bin_
     shared = spark.sparkContext.broadcast(bins)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _open.cache_clear()
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), COUNTED_BYTES):
                 tokens, before, earlier, _ = text_tokens(data, offsets, order)
@@ -330,7 +332,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1), COUNTED_BYTES // 2):
+            for first, data, offsets in text_blocks(batch.column(1), COUNTED_BYTES):
                 tokens, before, earlier, closes = text_tokens(data, offsets, known.order)
                 logs, counts = known.log10(tokens, before, earlier)
                 base = np.log10((counts + 1) / (known.tokens + known.vocabulary + 1))
