@@ -2,28 +2,57 @@
 
 Each raw row is visible to the steps ``as_of`` with ``ingested_at <= as_of``
 (it had landed) and ``event_ts >= as_of - horizon`` (inside the serving
-horizon).  Those steps form a contiguous range, so every row is expanded
-into at most ``horizon / step + 1`` copies tagged with the step, then
-deduplicated and aggregated per step: one scan, one shuffle, and each step
-sees exactly the table the dashboard would have read then.
+horizon).  For each copy of an event the steps are found at which it is the
+latest visible one.  Copies are then summed by event minute and span of steps,
+and only these sums are dealt out to the steps.  So rows are never copied once
+per step, and each step sees exactly the table the dashboard would have read then.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlytics.functions.time import minus, ntz, to_datetime, trunc
-from authlytics.operators.dedup import latest_copy
+from authlytics.operators.dedup import landing_order, latest_copy
 from authlytics.operators.live import KPI_COLUMNS, equals_filter
-from authlytics.operators.serving import landed_by, rollup_input
+from authlytics.operators.serving import landed_by, rollup_input, since
 from authlytics.functions import measures as M
 
 _US = 1_000_000
 
 
+def spans_as_latest(rows: DataFrame) -> DataFrame:
+    """Each copy of an event with the spans of steps (``_from`` to ``_to``) at which it is the latest visible copy.
+
+    ``rows`` have the first and last step at which each is visible as ``_first``
+    and ``_last``.  Copies visible at the same steps are reduced to the newest
+    before an event's copies meet, so that an event sent over and over is as
+    cheap as any other.  A copy's span ends where the next one lands.  Only where
+    a later copy leaves the horizon first, because a correction has moved the
+    event back in time, the older copy shows again, and its steps are looked at
+    one by one.
+    """
+    copies = latest_copy(rows, keys=("env", "event_id", "_first", "_last"))
+    order = landing_order([c for c in copies.columns if c not in ("env", "event_id")])
+    newer = Window.partitionBy("env", "event_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    copies = copies.select(
+        "*", F.min("_first").over(newer).alias("_next"), F.min("_last").over(newer).alias("_ends"),
+        F.collect_list(F.struct("_first", "_last")).over(newer).alias("_newer"),
+    )
+
+    def span(first, last):
+        return F.struct(first.alias("_from"), last.alias("_to"))
+
+    first, last = F.col("_first"), F.col("_last")
+    shown = F.filter(F.sequence(first, last), lambda s: ~F.exists("_newer", lambda n: s.between(n["_first"], n["_last"])))
+    spans = F.when(F.col("_ends") < last, F.transform(shown, lambda s: span(s, s))).otherwise(
+        F.array(span(first, F.least(last, F.col("_next") - 1))))
+    return copies.select("*", F.inline(spans)).filter("_from <= _to").drop("_first", "_last", "_next", "_ends", "_newer")
+
+
 def kpi_summary_replay(raw: DataFrame, start, end, step_minutes: float = 15, minutes: float = 15, env=None,
                        merchant_id=None, region=None, card_brand=None, hours: float = 2) -> DataFrame:
     start, end = to_datetime(start), to_datetime(end)
@@ -33,31 +62,29 @@ def kpi_summary_replay(raw: DataFrame, start, end, step_minutes: float = 15, min
     if n_steps <= 0:
         raise ValueError("end precedes start")
     last = F.lit(n_steps - 1)
-    rows = rollup_input(raw).filter((F.col("ingested_at") <= ntz(end))
-                                    & (F.col("event_ts") >= ntz(minus(start, hours=hours))))
+    rows = since(landed_by(rollup_input(raw), end), minus(start, hours=hours))
+
     def since_start(c):
         return F.timestamp_diff("MICROSECOND", ntz(start), F.col(c))
 
     first_step = F.greatest(F.lit(0), F.ceil(since_start("ingested_at") / F.lit(step_us)).cast("int"))
     last_step = F.least(last, F.floor((since_start("event_ts") + F.lit(horizon_us)) / F.lit(step_us)).cast("int"))
-    tagged = rows.filter(first_step <= last_step).withColumn("_step", F.explode(F.sequence(first_step, last_step)))
-    latest = latest_copy(tagged, keys=("_step", "env", "event_id"))
-    as_of = F.timestamp_add("MICROSECOND", F.col("_step").cast("long") * step_us, ntz(start))
-    minute = trunc("minute", "event_ts")
+    visible = rows.withColumns({"_first": first_step, "_last": last_step}).filter("_first <= _last")
     keep = equals_filter(env=env, merchant_id=merchant_id, region=region, card_brand=card_brand)
+    sums = spans_as_latest(visible).groupBy(trunc("minute", "event_ts").alias("_minute"), "_from", "_to").agg(
+        F.count_if(keep).alias("_n"),
+        F.count_if(keep & (F.col("auth_status") == "APPROVED")).alias("_a"),
+        F.count_if(keep & (F.col("auth_status") == "DECLINED")).alias("_d"),
+        F.sum(F.when(keep, F.col("auth_latency_ms"))).alias("_l"),
+    )
+    as_of = F.timestamp_add("MICROSECOND", F.col("_step").cast("long") * step_us, ntz(start))
+    minute = F.col("_minute")
     cur = minute >= F.timestamp_add("MICROSECOND", F.lit(-int(minutes * 60 * _US)), as_of)
     prev = (minute >= F.timestamp_add("MICROSECOND", F.lit(-int(2 * minutes * 60 * _US)), as_of)) & ~cur
-
-    def sums(cond, p):
-        ok = keep & cond
-        return [
-            F.count_if(ok).alias(f"_{p}_n"),
-            F.count_if(ok & (F.col("auth_status") == "APPROVED")).alias(f"_{p}_a"),
-            F.count_if(ok & (F.col("auth_status") == "DECLINED")).alias(f"_{p}_d"),
-            F.sum(F.when(ok, F.col("auth_latency_ms"))).alias(f"_{p}_l"),
-        ]
-
-    per_step = latest.groupBy("_step").agg(*sums(cur, "c"), *sums(prev, "p"), F.max(minute).alias("last_serve_ts"))
+    per_step = sums.withColumn("_step", F.explode(F.sequence("_from", "_to"))).groupBy("_step").agg(
+        *[F.sum(F.when(cond, F.col(f"_{m}"))).alias(f"_{p}_{m}") for p, cond in (("c", cur), ("p", prev)) for m in "nadl"],
+        F.max(minute).alias("last_serve_ts"),
+    )
 
     def kpis(p, out):
         n = F.when(F.col(f"_{p}_n") > 0, F.col(f"_{p}_n"))

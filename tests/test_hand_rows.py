@@ -134,3 +134,22 @@ def test_replay_sees_only_rows_landed_at_each_step(spark):
     for as_of, row in got.items():
         expected = live.kpi_summary(serving.minute_metrics(raw, as_of), as_of).first()
         assert tuple(row)[1:] == tuple(expected)
+
+
+def test_replay_follows_corrections_that_move_events_in_time(spark):
+    """At one-minute steps and a short horizon, made-up copies appear, hide older ones and leave before them."""
+    from authlytics.operators.replay import kpi_summary_replay
+    clock = lambda m: f"2026-03-30 {10 + m // 60}:{m % 60:02d}:30"
+    copies = {
+        "later": [(60, 61), (75, 76)], "earlier": [(80, 81), (66, 84), (70, 88)], "again": [(70, 70 + i) for i in range(12)],
+        "gaps": [(95, 95), (70, 97), (76, 103)], "future": [(110, 90), (70, 91)],
+    }
+    raw = raw_rows(spark, [
+        dict(event_id=name, event_ts=clock(event), ingested_at=clock(landed), auth_latency_ms=10 * i + 1, auth_status=["APPROVED", "DECLINED"][i % 2])
+        for name, rows in copies.items() for i, (event, landed) in enumerate(rows)
+    ]).cache()
+    got = kpi_summary_replay(raw, "2026-03-30 11:00:00", "2026-03-30 12:10:00", 1, 10, hours=0.5).collect()
+    assert len(got) == 71
+    for row in got[::3]:
+        expected = live.kpi_summary(serving.minute_metrics(raw, row.as_of, hours=0.5), row.as_of, 10).first()
+        assert tuple(row)[1:] == tuple(expected), row.as_of
