@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from authlytics.functions import measures as M
 from authlytics.functions.classify import DECLINED
 from authlytics.functions.time import ntz, seconds_between, trunc
-from authlytics.operators.dedup import BUSINESS_KEY, TIE_BREAK, latest_copy
+from authlytics.operators.dedup import BUSINESS_KEY, TIE_BREAK, latest_copy, mark_repeated
 from authlytics.operators.serving import landed_by
 from authlytics.sources.schemas import EVENT_FIELDS
 
@@ -43,8 +43,21 @@ def event_history(raw: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _events(raw: DataFrame, as_of) -> DataFrame:
-    return latest_copy(landed_by(raw, as_of).select(*BUSINESS_KEY, *_LANDING, *TIE_BREAK)).drop(*_LANDING)
+def _copies(raw: DataFrame, as_of) -> DataFrame:
+    return landed_by(raw, as_of).select(*BUSINESS_KEY, *_LANDING, *TIE_BREAK)
+
+
+def _events_with_attempts(raw: DataFrame, as_of) -> DataFrame:
+    """The latest copy of every event, with the number of earlier events of its payment as ``prior_attempts``.
+
+    Most events have one copy and are their payment's only one; these stay where they are.
+    """
+    payment = ["env", "payment_id"]
+    copies = mark_repeated(mark_repeated(_copies(raw, as_of), BUSINESS_KEY, "copied"), payment, "retried")
+    several = F.col("copied") | F.col("retried")
+    once, others = (copies.where(rows).drop("copied", "retried") for rows in (~several, several))
+    earlier = F.rank().over(Window.partitionBy(*payment).orderBy("event_ts")) - 1
+    return once.withColumn("prior_attempts", F.lit(0)).union(latest_copy(others).withColumn("prior_attempts", earlier)).drop(*_LANDING)
 
 
 def _with_past(events: DataFrame, key: str, prefix: str, window_minutes: int) -> DataFrame:
@@ -53,13 +66,17 @@ def _with_past(events: DataFrame, key: str, prefix: str, window_minutes: int) ->
     Time is cut into spans as long as the window, so the past of an event lies
     in its own span and the one before.  Each event counts from its own moment
     in its span, and until it leaves the window in the next.  Running sums then
-    give every window in one pass, and a busy key is spread over all spans.
+    give every window in one pass, and a busy key is spread over all spans.  Only
+    in its own span does an event carry more than what is summed.
     """
     length = window_minutes * 60_000_000
-    span = F.floor(F.col("at") / length)
-    step = lambda later, shift, sign, own: F.struct((span + later).alias("span"), (F.col("at") + shift).alias("moment"), F.lit(sign).alias("sign"), F.lit(own).alias("own"))
+    at = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("event_ts"))
+    span = F.floor(at / length)
+    step = lambda later, shift, sign, own: F.struct((span + later).alias("span"), (at + shift).alias("moment"), F.lit(sign).alias("sign"), F.lit(own).alias("own"))
     steps = F.explode(F.array(step(0, 0, 1, True), step(1, 0, 1, False), step(1, length, -1, False)))
-    rows = events.withColumn("step", steps).select(*events.columns, "step.*")
+    summed_up = ("env", key, "is_declined", "amount")
+    carried = [c if c in summed_up else F.when(F.col("step.own"), F.col(c)).alias(c) for c in events.columns]
+    rows = events.withColumn("step", steps).select(*carried, "step.*")
     before = Window.partitionBy("env", key, "span").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
     summed = lambda value: F.coalesce(F.sum(F.when(F.col("sign") > 0, value).otherwise(-value)).over(before), F.lit(0))
     return rows.withColumns({
@@ -74,19 +91,17 @@ def decline_features(raw: DataFrame, as_of, window_minutes: int = 60) -> DataFra
 
     Only earlier moments count, so later events never change a row.
     """
-    events = _events(raw, as_of).select(
-        "env", "event_id", "event_ts", "region", "card_brand", "payment_method", "amount", "issuer_bin", "merchant_id", "payment_id",
-        F.when(F.col("auth_status") == DECLINED, 1).otherwise(0).alias("is_declined"),
-        F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("event_ts")).alias("at"),
+    events = _events_with_attempts(raw, as_of).select(
+        "env", "event_id", "event_ts", "region", "card_brand", "payment_method", "amount", "issuer_bin", "merchant_id",
+        F.when(F.col("auth_status") == DECLINED, 1).otherwise(0).alias("is_declined"), "prior_attempts",
     )
     rows = _with_past(_with_past(events, "issuer_bin", "issuer", window_minutes), "merchant_id", "merchant", window_minutes)
-    earlier = F.rank().over(Window.partitionBy("env", "payment_id").orderBy("at")) - 1
     return rows.select(
         "env", "event_id", "event_ts", "region", "card_brand", "payment_method", "amount",
         "issuer_events", M.rate("issuer_declines", "issuer_events").alias("issuer_decline_rate"),
         "merchant_events", M.rate("merchant_declines", "merchant_events").alias("merchant_decline_rate"),
         M.ratio("merchant_amount", "merchant_events").alias("merchant_avg_amount"),
-        earlier.cast("bigint").alias("prior_attempts"), "is_declined",
+        F.col("prior_attempts").cast("bigint").alias("prior_attempts"), "is_declined",
     )
 
 
@@ -103,7 +118,7 @@ def incident_episodes(raw: DataFrame, as_of, bucket_minutes: int = 5, min_events
     sides = F.array(*[F.struct(F.lit(c).alias(value[0]), F.col(c).alias(value[1])) for c in ("issuer_bin", "merchant_id", "region")])
     declined = F.col("auth_status") == DECLINED
     counts = (
-        _events(raw, as_of)
+        latest_copy(_copies(raw, as_of), in_place=True)
         .select(F.timestamp_add("MINUTE", bucket.cast("int"), day).alias("started_at"), declined.alias("declined"),
                 F.when(declined, F.col("decline_code")).alias("code"), "auth_latency_ms", F.explode(sides).alias("side"))
         .groupBy("side.dimension", "side.dimension_value", "started_at", "code")

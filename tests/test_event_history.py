@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from authlytics.operators import history
+from authlytics.operators import dedup, history
+from authlytics.operators.dedup import BUSINESS_KEY, mark_repeated
 from authlytics.plans import schedule
 from authlytics.sources.publish import published_versions
 from conftest import raw_rows, ts
@@ -47,6 +48,28 @@ def test_decline_features_count_only_the_hour_before(spark):
     }
 
 
+def test_events_without_copies_or_retries_are_not_shuffled_whole(spark):
+    raw = raw_rows(spark, [
+        event("once", "10:00:00", payment_id="P1"),
+        event("twice", "10:00:01", payment_id="P2"), event("twice", "10:00:01", "10:05:00", payment_id="P2", amount="20.00"),
+        event("first", "10:00:02", payment_id="P3"), event("retry", "10:00:03", payment_id="P3"),
+        event(None, "10:00:04", payment_id=None), event(None, "10:00:04", "10:06:00", payment_id=None, amount="30.00"),
+    ])
+    assert {r.event_id for r in mark_repeated(raw, BUSINESS_KEY, "copied").where("copied").collect()} == {"twice", None}
+    assert {r.event_id for r in mark_repeated(raw, ["env", "payment_id"], "retried").where("retried").collect()} == {"twice", "first", "retry", None}
+    rows = {r.event_id: (float(r.amount), r.prior_attempts) for r in history.decline_features(raw, AS_OF).collect()}
+    assert rows == {"once": (10, 0), "twice": (20, 0), "first": (10, 0), "retry": (10, 1), None: (30, 0)}
+
+
+def test_many_repeated_keys_share_few_marks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "MARKED_WORDS", 2)
+    raw = raw_rows(spark, [event(f"e{i}", "10:00:00", f"10:0{copy}:00", amount=f"{copy}.00") for i in range(300) for copy in range(1 + i % 3)])
+    marked = mark_repeated(raw, BUSINESS_KEY, "copied")
+    assert marked.count() == 600 and marked.where("not copied").groupBy("event_id").count().where("count > 1").count() == 0
+    assert sorted(map(tuple, dedup.latest_copy(raw, in_place=True).select("event_id", "amount").collect())) == sorted(
+        map(tuple, dedup.latest_copy(raw).select("event_id", "amount").collect()))
+
+
 def test_incident_episodes_join_adjacent_buckets(spark):
     declined = dict(auth_status="DECLINED", decline_code="ISSUER_UNAVAILABLE")
     buckets = [("10:00", {}), ("10:05", declined), ("10:10", declined), ("10:15", {}), ("10:20", declined), ("10:25", {})]
