@@ -50,7 +50,7 @@ def horizon_rows(raw: DataFrame, as_of, *, days: float = 0, hours: float = 0, mi
 
 def latest_in_horizon(raw: DataFrame, as_of, *, hours: float = 0, minutes: float = 0) -> DataFrame:
     """Horizon filter first, then the latest copy per ``(env, event_id)``."""
-    return latest_copy(horizon_rows(raw, as_of, hours=hours, minutes=minutes))
+    return latest_copy(horizon_rows(raw, as_of, hours=hours, minutes=minutes), in_place=True)
 
 
 # What the minute rollup reads of a raw row: keys, landing order and its own
