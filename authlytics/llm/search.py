@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from authlytics.llm.files import new_folder
 from authlytics.llm.vectors import first_of_each, matrix, products, row_blocks, stored_blocks, usable, whole_numbers
 
-#: The first phase lists the scores of one row in so many.
-LISTED = 16
 #: Parts into which a score is split for the uniform threshold.
 PARTS = 2
 NONE = -(1 << 62)
@@ -29,8 +27,9 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1
     filled up with zeros.  Of queries with one key, that with the least vector
     counts; repeated rows are matches of their own.  Other columns are left out.
 
-    1. Tasks list the best scores among one row in 16.  Any k scores of real rows
-       bound the k-th best from below, so the k-th best listed score is a safe cutoff.
+    1. Every row is looked at, and for each part of the vector, tasks list the k rows
+       that score best in it.  The k-th best whole score of the listed rows is the
+       cutoff: so many rows reach it, so nothing below it can count.
     2. The cutoffs go to all tasks.  A score is a sum over parts of the vector; a
        row can only reach the cutoff if at least one part reaches its equal share.
        These rows are collected.
@@ -45,7 +44,7 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1
     queries.write.parquet(f"{folder}/queries")
     queries = rows.sparkSession.read.schema(queries.schema).parquet(f"{folder}/queries")
 
-    listed = rows.where(F.pmod(F.xxhash64("id"), F.lit(LISTED)) == 0).mapInArrow(_lists(f"{folder}/queries", k), "query_id bigint, scores array<bigint>")
+    listed = rows.mapInArrow(_lists(f"{folder}/queries", k), "query_id bigint, scores array<bigint>")
     best = F.sort_array(F.flatten(F.collect_list("scores")), asc=False)
     cutoffs = listed.groupBy("query_id").agg(F.get(best, F.lit(k - 1)).alias("cutoff"))
     queries.join(cutoffs, "query_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(NONE))).write.parquet(f"{folder}/cutoffs")
@@ -61,14 +60,24 @@ def _others(ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return queries[:, None] != ids
 
 
+def _parts(wanted: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+    """The scores of all rows with all queries, split into those of each part of the vector."""
+    return [products(wanted[:, i::PARTS], vectors[:, i::PARTS]) for i in range(PARTS)]
+
+
 def _lists(folder: str, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "id"):
             ids, vectors = block["id"].to_numpy(), matrix(block["vector"].combine_chunks())
             for part in stored_blocks(folder):
-                scores = products(matrix(part["vector"]), vectors).astype(np.int64)
-                scores[~_others(ids, part["query_id"].to_numpy())] = NONE
-                best = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+                others, last = _others(ids, part["query_id"].to_numpy()), min(k, len(ids)) - 1
+                parts = _parts(matrix(part["vector"]), vectors)
+                rows = np.concatenate([np.argpartition(np.where(others, -p, -NONE), last, axis=1)[:, :k] for p in parts], axis=1)
+                rows.sort(axis=1)
+                scores = sum(np.take_along_axis(p, rows, axis=1) for p in parts).astype(np.int64)
+                again = np.diff(rows, axis=1, prepend=-1) == 0  # listed for more than one part
+                scores[again | ~np.take_along_axis(others, rows, axis=1)] = NONE
+                best = -np.partition(-scores, last, axis=1)[:, :k]
                 lists = pa.array([x[x != NONE] for x in best], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part["query_id"], lists], ["query_id", "scores"])
 
@@ -81,7 +90,7 @@ def _collect(folder: str, k: int):
             ids, vectors = block["id"].to_numpy(), matrix(block["vector"].combine_chunks())
             for part in stored_blocks(folder):
                 names, cutoffs, wanted = part["query_id"].to_numpy(), part["cutoff"].to_numpy(), matrix(part["vector"])
-                parts = [products(wanted[:, i::PARTS], vectors[:, i::PARTS]) for i in range(PARTS)]
+                parts = _parts(wanted, vectors)
                 enough = np.any([p * PARTS >= cutoffs[:, None] for p in parts], axis=0)
                 query, row = np.nonzero(enough & _others(ids, names))
                 scores = sum(p[query, row] for p in parts).astype(np.int64)

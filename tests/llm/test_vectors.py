@@ -60,6 +60,16 @@ def test_top_matches_equal_a_comparison_with_all_rows(made):
     assert search.top_matches(table, table.where("vec_id < 0")).count() == 0
 
 
+def test_cutoffs_of_a_search_come_from_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "new_folder", lambda spark, name: str(tmp_path / name))
+    # With one component, the best rows of a part are the best of all.
+    table = spark.range(1, 401).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double")).alias("embedding")).repartition(3)
+    found = search.top_matches(table, table.where("vec_id in (1, 399)"), k=5, scale=1)
+    cutoffs = spark.read.parquet(str(tmp_path / "search" / "cutoffs"))
+    assert {r.query_id: r.cutoff for r in cutoffs.collect()} == {1: 396, 399: 399 * 395}
+    assert [r.vec_id for r in found.where("query_id = 399").orderBy("rank").collect()] == [400, 398, 397, 396, 395]
+
+
 def test_hard_negatives_equal_a_comparison_with_all_rows(made, monkeypatch):
     table, rows = made
     monkeypatch.setattr(negatives, "ANCHORS_PER_CENTER", 20)
