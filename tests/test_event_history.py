@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from authlytics.operators import dedup, history
+from authlytics.operators import dedup, history, serving
 from authlytics.operators.dedup import BUSINESS_KEY, mark_repeated
 from authlytics.plans import schedule
 from authlytics.sources.publish import published_versions
@@ -61,6 +61,15 @@ def test_events_without_copies_or_retries_are_not_shuffled_whole(spark):
     assert rows == {"once": (10, 0), "twice": (20, 0), "first": (10, 0), "retry": (10, 1), None: (30, 0)}
 
 
+def test_a_refresh_looks_for_the_latest_copy_only_among_copies(spark, monkeypatch):
+    raw = raw_rows(spark, [event(f"e{i}", "23:30:00") for i in range(50)] + [event("e7", "23:30:00", "23:40:00", amount="20.00")])
+    compared, latest_copy = [], dedup.latest_copy
+    monkeypatch.setattr(dedup, "latest_copy", lambda df, *rest: compared.append(df.count()) or latest_copy(df, *rest))
+    found = serving.event_search(raw, AS_OF)
+    assert compared == [2]
+    assert found.count() == 50 and [float(r.amount) for r in found.where("event_id = 'e7'").collect()] == [20]
+
+
 def test_many_repeated_keys_share_few_marks(spark, monkeypatch):
     monkeypatch.setattr(dedup, "MARKED_WORDS", 2)
     raw = raw_rows(spark, [event(f"e{i}", "10:00:00", f"10:0{copy}:00", amount=f"{copy}.00") for i in range(300) for copy in range(1 + i % 3)])
