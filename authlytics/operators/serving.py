@@ -65,26 +65,35 @@ def rollup_input(raw: DataFrame) -> DataFrame:
     return raw.select(*ROLLUP_COLUMNS, *([EVENT_DATE] if EVENT_DATE in raw.columns else []))
 
 
-def minute_rollup(events: DataFrame) -> DataFrame:
-    """Aggregate deduplicated events to minute x dimension rows."""
-    agg = events.groupBy(trunc("minute", "event_ts").alias("event_minute"), *DIMS).agg(
+def minute_rollup(events: DataFrame, by_cluster: bool = False) -> DataFrame:
+    """Aggregate deduplicated events to minute x dimension rows.
+
+    With ``by_cluster``, the rows come in the order in which the table is stored.
+    The few columns that count are then dealt out by that order before they are
+    added up, so that the wider result needn't be shuffled again.
+    """
+    events = events.select(trunc("minute", "event_ts").alias("event_minute"), *DIMS, "auth_status", "auth_latency_ms", "amount")
+    if by_cluster:
+        events = events.repartitionByRange(*MINUTE_METRICS_CLUSTER)
+    agg = events.groupBy("event_minute", *DIMS).agg(
         *M.status_counts(),
         F.sum("auth_latency_ms").cast("long").alias("latency_sum_ms"),
         F.count(F.lit(1)).alias("latency_count"),
         *M.latency_buckets(),
         F.sum("amount").alias("total_amount"),
     )
-    return agg.select(
+    rollup = agg.select(
         "event_minute", *DIMS, *M.MEASURES,
         *[name for name, *_ in C.LATENCY_BUCKETS],
         F.col("total_amount").cast("decimal(18,2)").alias("total_amount"),
         M.avg_amount_half_up("total_amount", "event_count").alias("avg_amount"),
     )
+    return rollup.sortWithinPartitions(*MINUTE_METRICS_CLUSTER) if by_cluster else rollup
 
 
-def minute_metrics(raw: DataFrame, as_of, hours: float = 2) -> DataFrame:
-    """The minute metrics serving table at ``as_of`` over a ``hours`` horizon."""
-    return minute_rollup(latest_in_horizon(rollup_input(raw), as_of, hours=hours))
+def minute_metrics(raw: DataFrame, as_of, hours: float = 2, by_cluster: bool = False) -> DataFrame:
+    """The minute metrics serving table at ``as_of`` over a ``hours`` horizon; ``by_cluster`` in the order to store it."""
+    return minute_rollup(latest_in_horizon(rollup_input(raw), as_of, hours=hours), by_cluster)
 
 
 def event_search(raw: DataFrame, as_of, minutes: float = 60) -> DataFrame:

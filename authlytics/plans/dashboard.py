@@ -41,12 +41,11 @@ def refresh_minute_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     only computes it.  Minutes older than the horizon are absent from every
     version, so each refresh expires them.
     """
-    table = serving.minute_metrics(raw_table(spark, data_dir), as_of, hours)
+    table = serving.minute_metrics(raw_table(spark, data_dir), as_of, hours, by_cluster=publish)
     if not publish:
         return table
     publish_to = publish_to or default_publish_root(spark, "minute_metrics")
-    version = write_version(spark, publish_to, {"minute_metrics": clustered(table, serving.MINUTE_METRICS_CLUSTER)},
-                            version)
+    version = write_version(spark, publish_to, {"minute_metrics": table}, version)
     return read_version(spark, publish_to, version, "minute_metrics", table.schema)
 
 
@@ -468,7 +467,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Every panel of the dashboard at one moment, answered from one published version of both serving tables."""
     raw = raw_table(spark, data_dir)
     root = publish_to or default_publish_root(spark, "dashboard")
-    tables = {"minute_metrics": clustered(serving.minute_metrics(raw, as_of), serving.MINUTE_METRICS_CLUSTER),
+    tables = {"minute_metrics": serving.minute_metrics(raw, as_of, by_cluster=True),
               "event_search": clustered(serving.event_search(raw, as_of), serving.EVENT_SEARCH_CLUSTER)}
     version = write_version(spark, root, tables)
     return panel_values(*[read_version(spark, root, version, name, t.schema) for name, t in tables.items()],

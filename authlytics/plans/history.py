@@ -73,9 +73,9 @@ def refresh_all(spark: SparkSession, raw: DataFrame, as_of, root: str) -> dict[s
     curated.daily_rollup(stored).write.mode("overwrite").parquet(path("daily"))
     recent = serving.horizon_rows(raw, as_of, hours=2).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        mm = serving.minute_metrics(recent, as_of)
+        mm = serving.minute_metrics(recent, as_of, by_cluster=True)
         es = serving.event_search(recent, as_of)
-        clustered(mm, serving.MINUTE_METRICS_CLUSTER).write.mode("overwrite").parquet(path("minute_metrics"))
+        mm.write.mode("overwrite").parquet(path("minute_metrics"))
         clustered(es, serving.EVENT_SEARCH_CLUSTER).write.mode("overwrite").parquet(path("event_search"))
     finally:
         recent.unpersist()

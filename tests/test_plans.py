@@ -5,7 +5,10 @@ import io
 
 import pytest
 
+from authlytics import DEFAULT_AS_OF as AS_OF
+from authlytics.operators import serving
 from authlytics.plans import curated, dashboard, monitoring
+from authlytics.plans.common import raw_table
 
 
 def plan_of(df) -> str:
@@ -63,3 +66,12 @@ def test_landed_raw_tables_are_pruned_by_event_date(spark, data_root, tmp_path):
     partitions = plan_of(found).partition("PartitionFilters: ")[2].partition("\n")[0]
     assert ">= 2026-03-01" in partitions and "<= 2026-03-02" in partitions
     assert monitoring.latest_ingested(spark, str(tmp_path)).count() == 5
+
+
+def test_stored_minutes_are_shuffled_once_and_narrow(spark, data_root):
+    raw = raw_table(spark, f"{data_root}/sf0.001")
+    plan = plan_of(serving.minute_metrics(raw, AS_OF, by_cluster=True))
+    dealt = [part for part in plan.split("\n\n") if "Exchange" in part and "event_minute" in part]
+    assert len(dealt) == 1 and "rangepartitioning(event_minute" in dealt[0] and "latency_sum_ms" not in dealt[0]
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(serving.minute_metrics(raw, AS_OF, by_cluster=True)) == rows(serving.minute_metrics(raw, AS_OF))
