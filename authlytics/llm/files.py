@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import mmap
 import shutil
 import tempfile
 import uuid
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +53,15 @@ def mapped(address: str) -> mmap.mmap:
             shutil.copyfileobj(file, copy)
         copy.flush()
         return mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker outlives its tasks, and would keep what large arrays have
+    left behind while other steps need it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

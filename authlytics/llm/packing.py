@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from authlytics.llm.bpe import KEPT_LENGTH, byte_characters, small
+from authlytics.llm.files import give_back_memory
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 #: Parts whose ids a worker keeps by default.  It outlives its tasks, and so do these.
@@ -190,6 +191,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()  # of other steps
         tokens, rows, keys = _tokens(shared.value, kept_parts), [], None
         packer = Packer(size, TaskContext.get().partitionId() << 36)
         end = np.array([separator], "<u4").tobytes()
@@ -209,6 +211,8 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
                 rows = []
         if rows:
             yield table(rows, keys)
+        del packer, rows
+        give_back_memory()
 
     pairs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return pairs.mapInArrow(run, f"key {kind}, {PIECES}").withColumnRenamed("key", key)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authlytics.llm.files import give_back_memory
 from authlytics.llm.suffix_array import repeated_windows
 from authlytics.llm.text import U64, span_hashes, text_blocks
 
@@ -147,6 +148,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
         The last bit tells that two of its documents have it, the four before it how many different stretches do.
         """
+        give_back_memory()  # of the block before
         found, owner, hashes = [], [], []
         texts = table.column("text").combine_chunks()
         for first, data, offsets in text_blocks(texts, HASHED_BYTES):
@@ -186,6 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         The last bit of the anchor tells that other documents of the block have it too.
         The first row also names the block's common anchors.
         """
+        give_back_memory()
         shared = np.sort(_anchors(b"".join(told.column("anchors").to_pylist())))
         common, shared = shared[(shared & U64(1)).astype(bool)] & ~U64(1), shared & ~U64(1)
         columns: dict[str, list] = {"block": [], "bin": [], "anchors": [], "lows": [], "texts": [], "common": []}
@@ -217,6 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     def compare(table: pa.Table) -> pa.Table:
         """Sort the stretches of a bin; runs of windows go back with the least key that has them."""
+        give_back_memory()
         lists = table.column("texts").to_pylist()
         texts = [t for part in lists for t in part]
         anchors = _anchors(b"".join(table.column("anchors").to_pylist()))
@@ -264,6 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         return pa.table({"block": table.column("block"), "runs": pa.array(answers, pa.binary()), "common": table.column("common")})
 
     def remove(docs_: pa.Table, told: pa.Table) -> pa.Table:
+        give_back_memory()
         runs = np.frombuffer(b"".join(told.column("runs").to_pylist()), np.int64).reshape(-1, 4)
         common = _anchors(b"".join(told.column("common").to_pylist()))
         mark = runs[:, 0].view(U64) if len(runs) else np.zeros(0, U64)

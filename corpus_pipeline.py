@@ -7,6 +7,9 @@ never costs more than the stage at work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +20,48 @@ from authlytics.llm.packing import pack
 from authlytics.llm.passages import remove_repeats
 from authlytics.llm.queries import table, tokenizer_file
 from authlytics.llm.toxicity import fit_severity, without_toxic
+from authlytics.session import send_in_small_batches
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """All stages share their workers' memory, so none hands them many texts at once."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        return stage(send_in_small_batches(spark), docs, data_dir)
+
+    return run_stage
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with toxic language, as learned from the labelled ones."""
     return without_toxic(docs, fit_severity(docs, table(spark, data_dir, "labels")))
 
 
+@in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those in none of the collection's languages."""
     return in_known_language(docs, fit_languages(docs))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicate_groups(docs, percent=80)
     return docs.join(sent_if_small(groups.where("doc_id != component").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes and more that an earlier document has; characters cut in half go too."""
     found = remove_repeats(docs, length=50, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")), characters=True)
     return found.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@in_small_batches
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences; workers keep few tokens, since all stages share them."""
     return pack(docs, tokenizer_file("byte_bpe_50k.json"), kept_parts=200_000)

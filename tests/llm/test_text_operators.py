@@ -9,12 +9,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from authlytics.llm import bpe, fingerprints, language, language_model, near_duplicates, packing, passages, quality, suffix_array, toxicity, warc
+from authlytics.llm import bpe, files, fingerprints, language, language_model, near_duplicates, packing, passages, quality, suffix_array, toxicity, warc
 from authlytics.llm.components import components
 
 # Workers import the library as well.
@@ -111,6 +112,27 @@ def test_corpus_keeps_one_of_near_copies(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
 
 
+def test_corpus_stages_send_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long text "), 300).alias("text"))
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, data_dir: docs.mapInArrow(sizes, "size bigint"))
+    found = [r.size for r in stage(spark, docs, "").collect()]
+    assert sum(found) > 15_000_000 and max(found) < 5_000_000
+
+
+def test_freed_memory_goes_back_to_the_system():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    arrays = [np.ones(10_000, np.uint8) for _ in range(20_000)]
+    last = arrays[-1]  # lies behind the others, whose memory stays with the process without help
+    del arrays
+    before = resident()
+    files.give_back_memory()
+    assert before - resident() > 100_000_000 and last.all()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = {r.key: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
