@@ -9,6 +9,7 @@ import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,6 +29,58 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class ByteMerges:
+    """Applies the merges of a byte-level vocabulary to many short pieces of text at once.
+
+    Every round merges one pair of each piece, the one of lowest rank and leftmost
+    among equals, so that the ids are those of merging each piece on its own.
+    """
+
+    NONE = 1 << 30
+
+    def __init__(self, model: dict):
+        ids = model["vocab"]
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+        self.single = np.array([ids[c] for c in byte_characters()], np.int64)
+        self.merged = np.array([ids[left + right] for left, right in pairs], np.int64)
+        keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
+        self.ranks = np.argsort(keys, kind="stable")
+        self.keys = keys[self.ranks]
+        self.of_bytes = self.rank(np.repeat(self.single, 256), np.tile(self.single, 256))
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or ``NONE``."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], self.NONE)
+
+    def merge(self, text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Merge pieces of ``sizes`` bytes, none empty, that follow each other in ``text``.
+
+        Returns one number per byte: the id of the token that starts there, or -1.
+        """
+        ids = self.single[text]
+        symbols, at = ids.copy(), np.arange(len(ids))
+        ranks = np.full(len(ids), self.NONE)
+        ranks[:-1] = self.of_bytes[text[:-1].astype(np.int64) << 8 | text[1:]]
+        ranks[np.cumsum(sizes) - 1] = self.NONE
+        while len(sizes):
+            starts = np.cumsum(sizes) - sizes
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
+            more = lowest >> 32 < self.NONE
+            left, merged = lowest[more] & 0xFFFFFFFF, self.merged[lowest[more] >> 32]
+            ids[at[left]], ids[at[left + 1]], symbols[left] = merged, -1, merged
+            kept = np.repeat(more, sizes)
+            kept[left + 1] = False
+            symbols, at, ranks = symbols[kept], at[kept], ranks[kept]
+            inside, sizes = left - starts[more], sizes[more] - 1
+            here = np.cumsum(sizes) - sizes + inside
+            ranks[here] = self.NONE
+            for first in (here[inside < sizes - 1], here[inside > 0] - 1):
+                ranks[first] = self.rank(symbols[first], symbols[first + 1])
+        return ids
+
+
 class BpeCodec:
     """Encodes texts by a vocabulary file with word ends, and decodes ids.
 

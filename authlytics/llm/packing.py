@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from authlytics.llm.bpe import KEPT_LENGTH, byte_characters, small
+from authlytics.llm.bpe import KEPT_LENGTH, ByteMerges, byte_characters, small
 from authlytics.llm.files import give_back_memory
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 #: Parts whose ids a worker keeps by default.  It outlives its tasks, and so do these.
 KEPT_PARTS = 1_000_000
+#: Characters of text whose new parts are merged together.
+GROUP_LENGTH = 250_000
+#: Options of a vocabulary under which its merges alone don't give the ids.
+_OWN_RULES = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
 _SAFE_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,8 +35,9 @@ class TokenBytes:
     """Ids of a text as little-endian 32-bit numbers, by a byte-level vocabulary file.
 
     Such vocabularies never merge across a single space that stands between two
-    other characters, so the ids of the parts between such spaces are looked up
-    once and kept.
+    other characters, so the ids of the parts between such spaces are found once
+    and kept.  Many parts are rare words, so the new ones of a group of texts are
+    merged together instead of one by one.
     """
 
     def __init__(self, definition: str, kept_parts: int = KEPT_PARTS):
@@ -40,6 +47,8 @@ class TokenBytes:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = _Parts(self)
         self.pieces, self.bytes = regex.compile(PIECE).findall, byte_characters()
+        model = json.loads(definition)["model"]
+        self.merges = None if any(model.get(option) for option in _OWN_RULES) else ByteMerges(model)
 
     def part(self, text: str) -> bytes:
         """The ids of a text without white space at its end, piece by piece."""
@@ -50,15 +59,56 @@ class TokenBytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self.whole(text)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        group, length = [], 0
+        for text in texts:
+            group.append((text, *self._look_up(text)))
+            length += len(text)
+            if length >= GROUP_LENGTH:
+                yield from self._finish(group)
+                group, length = [], 0
+        yield from self._finish(group)
+
+    def _look_up(self, text: str) -> tuple[list[bytes | None], list[str]]:
+        """The known ids of each part after the first, and the parts that are not known."""
+        parts = text.split(" ")
+        del parts[0]
+        found = list(map(self.known.get, parts))
+        return found, [part for part, ids in zip(parts, found) if ids is None]
+
+    def _finish(self, group: list[tuple[str, list[bytes | None], list[str]]]) -> Iterator[bytes]:
         if len(self.known) > self.kept_parts:
             self.known.clear()
-        first, *rest = text.split(" ")
+        if self.merges:
+            self.learn({part for _, _, missing in group for part in missing})
+        for text, found, missing in group:
+            yield self._joined(text, found, iter(missing))
+
+    def learn(self, parts: set[str]) -> None:
+        """Keep the ids of new parts, which hold no space; long ones and those with white space at an end are left out."""
+        new = [p for p in parts if p and len(p) <= KEPT_LENGTH and p.strip() == p]
+        if not new:
+            return
+        pieces = [p.encode() for p in self.pieces(" " + " ".join(new))]
+        content = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = self.merges.merge(content, np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        tokens = ids >= 0
+        before = np.cumsum(tokens) - tokens
+        cuts = [*(4 * before[content == ord(" ")]).tolist(), None]  # each part starts with its only space
+        found = ids[tokens].astype("<u4").tobytes()
+        self.known.update(zip(new, [found[a:b] for a, b in pairwise(cuts)], strict=True))
+
+    def _joined(self, text: str, found: list[bytes | None], missing: Iterator[str]) -> bytes:
+        if any(s in text for s in self.special):
+            return self.whole(text)
+        first = text.partition(" ")[0]
         try:
-            if rest and (not first or first[-1].isspace()):
+            if found and (not first or first[-1].isspace()):
                 raise _Unsafe
-            return self.whole(first) + b"".join(map(self.known.__getitem__, rest))
+            return self.whole(first) + b"".join([ids or self.known[next(missing)] for ids in found])
         except _Unsafe:
             first, *rest = _SAFE_SPLIT(text)
             last = [self.whole(" " + rest.pop())] if rest else []
@@ -197,8 +247,9 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, separator: int = 1,
         end = np.array([separator], "<u4").tobytes()
         for batch in small(batches):
             keys = batch.column(0).type
-            for doc, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = tokens.encode(content or "") + end
+            texts = (content or "" for content in batch.column(1).to_pylist())
+            for doc, ids in zip(batch.column(0).to_pylist(), tokens.encode_all(texts)):
+                ids += end
                 for start in range(0, len(ids) // 4, size):
                     rows += packer.add(doc, start, ids[4 * start : 4 * (start + size)], len(ids) // 4)
                 if len(rows) > 1000:

@@ -91,6 +91,23 @@ def test_packed_pieces_restore_every_document(documents, no_documents):
     assert packing.pack(no_documents, BYTE_BPE).count() == 0
 
 
+def test_new_words_of_a_text_are_merged_together(monkeypatch):
+    """One call of the library for each rare word takes most of the time over texts that are full of them."""
+    reference, tokens = Tokenizer.from_file(BYTE_BPE), packing.TokenBytes(Path(BYTE_BPE).read_text())
+    monkeypatch.setattr(tokens, "part", lambda part: pytest.fail(f"{part!r} was merged alone"))
+    chance = random.Random(5)
+    # Made-up words for the test.
+    text = " ".join("".join(chance.choices(["th", "ing", "aaa", "É", "日本", "'s", ".\n", "42", "-"], k=chance.randint(1, 9))) + "," for _ in range(3000))
+    assert np.frombuffer(tokens.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_grouped_texts_keep_their_ids_when_the_store_is_emptied():
+    reference, tokens = Tokenizer.from_file(BYTE_BPE), packing.TokenBytes(Path(BYTE_BPE).read_text(), kept_parts=10)
+    texts = [t or "" for t in TEXTS] + [" a  b ", "a \n b", " x" * 200_000, "y " * 200_000, *map(str, range(50))]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode_all(texts)]
+    assert found == [reference.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_near_duplicates_equal_all_pairs(documents, no_documents):
     sets = {k: shingles(t) for k, t in texts_of(documents).items()}
     group = {k: k for k in sets}
