@@ -65,54 +65,32 @@ class TokenBytes:
         """The ids of each text, in order."""
         group, length = [], 0
         for text in texts:
-            group.append((text, *self._look_up(text)))
+            group.append(self._parts(text))
             length += len(text)
             if length >= GROUP_LENGTH:
                 yield from self._finish(group)
                 group, length = [], 0
         yield from self._finish(group)
 
-    def _look_up(self, text: str) -> tuple[list[bytes | None], list[str]]:
-        """The known ids of each part after the first, and the parts that are not known."""
-        parts = text.split(" ")
-        del parts[0]
-        found = list(map(self.known.get, parts))
-        return found, [part for part, ids in zip(parts, found) if ids is None]
-
-    def _finish(self, group: list[tuple[str, list[bytes | None], list[str]]]) -> Iterator[bytes]:
+    def _finish(self, group: list[list[bytes | bytearray]]) -> Iterator[bytes]:
+        self.known.fill()
         if len(self.known) > self.kept_parts:
             self.known.clear()
-        if self.merges:
-            self.learn({part for _, _, missing in group for part in missing})
-        for text, found, missing in group:
-            yield self._joined(text, found, iter(missing))
-
-    def learn(self, parts: set[str]) -> None:
-        """Keep the ids of new parts, which hold no space; long ones and those with white space at an end are left out."""
-        new = [p for p in parts if p and len(p) <= KEPT_LENGTH and p.strip() == p]
-        if not new:
-            return
-        pieces = [p.encode() for p in self.pieces(" " + " ".join(new))]
-        content = np.frombuffer(b"".join(pieces), np.uint8)
-        ids = self.merges.merge(content, np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        tokens = ids >= 0
-        before = np.cumsum(tokens) - tokens
-        cuts = [*(4 * before[content == ord(" ")]).tolist(), None]  # each part starts with its only space
-        found = ids[tokens].astype("<u4").tobytes()
-        self.known.update(zip(new, [found[a:b] for a, b in pairwise(cuts)], strict=True))
+        return map(b"".join, group)
 
-    def _joined(self, text: str, found: list[bytes | None], missing: Iterator[str]) -> bytes:
+    def _parts(self, text: str) -> list[bytes | bytearray]:
+        """The ids of the parts of a text; those of new parts are filled in later."""
         if any(s in text for s in self.special):
-            return self.whole(text)
-        first = text.partition(" ")[0]
+            return [self.whole(text)]
+        first, *rest = text.split(" ")
         try:
-            if found and (not first or first[-1].isspace()):
+            if rest and (not first or first[-1].isspace()):
                 raise _Unsafe
-            return self.whole(first) + b"".join([ids or self.known[next(missing)] for ids in found])
+            return [self.whole(first), *map(self.known.__getitem__, rest)]
         except _Unsafe:
             first, *rest = _SAFE_SPLIT(text)
             last = [self.whole(" " + rest.pop())] if rest else []
-            return b"".join([self.whole(first), *map(self.known.__getitem__, rest), *last])
+            return [self.whole(first), *map(self.known.__getitem__, rest), *last]
 
 
 class _Unsafe(Exception):
@@ -120,16 +98,37 @@ class _Unsafe(Exception):
 
 
 class _Parts(dict):
+    """Ids of parts.  A new part gets an empty place, which ``fill`` fills."""
+
     def __init__(self, owner: TokenBytes):
-        self.owner = owner
+        self.owner, self.new = owner, {}
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, part: str) -> bytes | bytearray:
         if not part or part[0].isspace() or part[-1].isspace():
             raise _Unsafe
-        ids = self.owner.part(" " + part)
-        if len(part) <= KEPT_LENGTH:
-            self[part] = ids
-        return ids
+        if len(part) > KEPT_LENGTH:
+            return self.owner.part(" " + part)
+        if " " in part or not self.owner.merges:
+            ids = self[part] = self.owner.part(" " + part)
+            return ids
+        place = self[part] = self.new[part] = bytearray()
+        return place
+
+    def fill(self) -> None:
+        """Merge all new parts together."""
+        if not self.new:
+            return
+        pieces = [p.encode() for p in self.owner.pieces(" " + " ".join(self.new))]
+        content = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = self.owner.merges.merge(content, np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        tokens = ids >= 0
+        before = np.cumsum(tokens) - tokens
+        cuts = [*(4 * before[content == ord(" ")]).tolist(), None]  # each part starts with its only space
+        found = ids[tokens].astype("<u4").tobytes()
+        for (part, place), (start, end) in zip(self.new.items(), pairwise(cuts), strict=True):
+            place += found[start:end]
+            self[part] = bytes(place)
+        self.new = {}
 
 
 class Packer:
